@@ -35,7 +35,7 @@ def open_jobs(
 ) -> DataFrame:
     """Add a running ``process`` row for every batch scene the processor does not hold yet.
 
-    New ids are dense above the current largest id. Running it again with the same batch
+    New ids are dense above the current largest id, in scene id order. Running it again with the same batch
     adds nothing, because pairs already in the ledger are skipped.
     """
     held = executions.where(F.col("processor_id") == F.lit(processor_id)).select("src_product_id")
@@ -46,7 +46,8 @@ def open_jobs(
         .join(held, "src_product_id", "left_anti")
     )
     now_c = _ts(now)
-    new_rows = with_fresh_ids(wanted, "id", max_id(executions)).select(
+    ordered = [F.col("src_product_id").asc()]
+    new_rows = with_fresh_ids(wanted, "id", max_id(executions), ordered).select(
         "id",
         F.lit(processor_id).cast("int").alias("processor_id"),
         F.lit(worker_id).cast("string").alias("worker_id"),
@@ -208,7 +209,10 @@ def new_log_rows(logs: DataFrame, lines: DataFrame, now: dt.datetime) -> tuple[D
     rejected = lines.where(~ok).withColumn(
         "reason", F.when(F.col("job_id").isNull(), F.lit("no job")).otherwise(F.lit("no message"))
     )
-    rows = with_fresh_ids(accepted, "id", max_id(logs)).select("id", "job_id", "message", _ts(now).alias("ts"))
+    ordered = [F.col("job_id").asc(), F.col("message").asc()]
+    rows = with_fresh_ids(accepted, "id", max_id(logs), ordered).select(
+        "id", "job_id", "message", _ts(now).alias("ts")
+    )
     return rows, rejected
 
 

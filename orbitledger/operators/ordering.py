@@ -77,9 +77,18 @@ def with_rank_within(
     )
 
 
-def with_fresh_ids(df: DataFrame, id_col: str, above: int) -> DataFrame:
-    """Add ``id_col`` holding distinct ids ``above + 1 .. above + N`` (no particular order)."""
-    return _number_in_partitions(df, id_col, above).withColumn(id_col, F.col(id_col).cast("long"))
+def with_fresh_ids(df: DataFrame, id_col: str, above: int, order: list[Column] | None = None) -> DataFrame:
+    """Add ``id_col`` holding distinct ids ``above + 1 .. above + N``.
+
+    With ``order`` the ids follow that order (range-partitioned numbering); without it rows
+    are numbered where they are, with no shuffle.
+    """
+    if order:
+        ranged = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
+        numbered = _number_in_partitions(ranged, id_col, above)
+    else:
+        numbered = _number_in_partitions(df, id_col, above)
+    return numbered.withColumn(id_col, F.col(id_col).cast("long"))
 
 
 def top_n_ranked(df: DataFrame, order: list[Column], n: int | None, rank_col: str = "rank") -> DataFrame:
