@@ -84,11 +84,14 @@ def _judged_outcomes(executions: DataFrame, outcomes: DataFrame) -> DataFrame:
     return judged.select(*OUTCOME_COLUMNS, valid.alias("_valid"), reason.alias("_reason"))
 
 
-def winning_outcomes(executions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per job, the valid report first by ``ts`` then ``seq``: the one that is applied."""
+def winning_outcomes(executions: DataFrame, outcomes: DataFrame, order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:
+    """Per job, the valid report first by ``order`` (by default ``ts``, then ``seq``): the one applied.
+
+    A streamed ledger orders by ``seq`` alone, the order in which reports arrive.
+    """
     judged = _judged_outcomes(executions, outcomes).where(F.col("_valid"))
     first = judged.groupBy("job_id").agg(
-        F.min_by(F.struct(*OUTCOME_COLUMNS), F.struct("ts", "seq")).alias("o")
+        F.min_by(F.struct(*OUTCOME_COLUMNS), F.struct(*order)).alias("o")
     )
     return first.select(*[F.col(f"o.{c}").alias(c) for c in OUTCOME_COLUMNS])
 
@@ -119,10 +122,10 @@ def apply_outcomes(executions: DataFrame, outcomes: DataFrame) -> DataFrame:
     return apply_winners(executions, winning_outcomes(executions, outcomes))
 
 
-def rejected_outcomes(executions: DataFrame, outcomes: DataFrame) -> DataFrame:
+def rejected_outcomes(executions: DataFrame, outcomes: DataFrame, order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:
     """Every distinct report that is not applied, with the reason the guard gives."""
     judged = _judged_outcomes(executions, outcomes)
-    winners = winning_outcomes(executions, outcomes).select("seq")
+    winners = winning_outcomes(executions, outcomes, order).select("seq")
     return judged.join(winners, "seq", "left_anti").select(*OUTCOME_COLUMNS, F.col("_reason").alias("reason"))
 
 

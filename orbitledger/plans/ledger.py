@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitledger import schemas
 from orbitledger.operators import ledger as lg
 from orbitledger.operators import worksets as w
 from orbitledger.operators.ordering import with_fresh_ids
@@ -241,25 +242,36 @@ def apply_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nxt
 
 
-WINNING_OUTCOMES_SQL = """
+def winning_outcomes_sql(order: str = "o.ts, o.seq") -> str:
+    """Reference SQL of the report applied per job, first valid one by ``order``."""
+    return f"""
 SELECT * FROM (
-  SELECT o.*, row_number() OVER (PARTITION BY o.job_id ORDER BY o.ts, o.seq) AS pick
+  SELECT o.*, row_number() OVER (PARTITION BY o.job_id ORDER BY {order}) AS pick
   FROM (SELECT DISTINCT seq, job_id, processor_id, status, detail, ts FROM outcomes) o
   JOIN executions e ON e.id = o.job_id AND e.processor_id = o.processor_id AND e.status = 'running') v
 WHERE pick = 1
 """
 
-APPLY_OUTCOMES_SQL = f"""
+
+WINNING_OUTCOMES_SQL = winning_outcomes_sql()
+
+
+def apply_outcomes_sql(order: str = "o.ts, o.seq") -> str:
+    """Reference SQL of the ledger after applying the reports, first valid one by ``order``."""
+    return f"""
 SELECT e.id, e.processor_id, e.worker_id, e.action, e.src_product_id,
   CASE WHEN w.seq IS NOT NULL AND w.status = 'finished' THEN w.detail ELSE e.dst_path END AS dst_path,
   coalesce(w.status, e.status) AS status, e.attempts, e.start_time,
   CASE WHEN w.seq IS NOT NULL THEN w.ts ELSE e.finished_time END AS finished_time,
   CASE WHEN w.seq IS NOT NULL THEN w.ts ELSE e.updated_at END AS updated_at,
   CASE WHEN w.seq IS NOT NULL AND w.status <> 'finished' THEN coalesce(w.detail, '') ELSE e.err_msg END AS err_msg
-FROM executions e LEFT JOIN ({WINNING_OUTCOMES_SQL}) w ON w.job_id = e.id
+FROM executions e LEFT JOIN ({winning_outcomes_sql(order)}) w ON w.job_id = e.id
 """
 
 
+APPLY_OUTCOMES_SQL = apply_outcomes_sql()
+
+
 def rejected_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every worker report the guard refuses, with the reason."""
     t = Tables(spark, tables_dir)
@@ -303,3 +315,19 @@ UNION ALL SELECT id, 'duplicate product' FROM executions e
 UNION ALL SELECT id, 'missing location' FROM executions e
   WHERE NOT EXISTS (SELECT 1 FROM scene_locations l WHERE l.id = e.src_product_id)
 """
+
+
+def append_logs(spark: SparkSession, log_paths: list[str], lines: DataFrame, now, append_dir: str | None = None):
+    """Append new lines (``job_id, message``) to a log table made of ``log_paths``.
+
+    Lines without a job id or message are rejected. Accepted lines get fresh ids above the
+    table's largest id and ``ts = now``, and are written as new files under ``append_dir``
+    (existing files are never rewritten). Returns ``(log table, rejected lines)``; the log
+    table reads ``log_paths`` plus the appended folder.
+    """
+    logs = spark.read.schema(schemas.LOG_LINES).parquet(*log_paths)
+    rows, rejected = lg.new_log_rows(logs, lines, now)
+    target = append_dir or fresh_location(spark, "log_lines")
+    rows.write.mode("append").parquet(target)
+    table = spark.read.schema(schemas.LOG_LINES).parquet(*log_paths, target)
+    return table, rejected
