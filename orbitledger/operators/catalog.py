@@ -64,7 +64,8 @@ def select_region(locations: DataFrame, tiles: Iterable[str], after: dt.date) ->
 
 def stage_locations(staged: DataFrame, rows: DataFrame) -> DataFrame:
     """Insert-if-absent by id: staged rows win, so running it again changes nothing."""
-    current = staged.select(*LOCATION_COLUMNS).dropDuplicates(["id"])
+    # Staged rows with one id are copies, so distinct keeps exactly one per id.
+    current = staged.select(*LOCATION_COLUMNS).distinct()
     additions = rows.select(*LOCATION_COLUMNS).dropDuplicates(["id"]).join(
         current.select("id"), "id", "left_anti"
     )

@@ -43,11 +43,12 @@ def cloud_skips(logs: DataFrame, executions: DataFrame, staged: DataFrame) -> Da
     """One row per skip line with coverage figures, with the staged scene's time and tile."""
     lines = extract_metrics(skip_lines(logs).select(F.col("id").alias("log_id"), "job_id", "message"))
     jobs = executions.select(F.col("id").alias("job_id"), "src_product_id")
-    scenes = staged.select(
-        F.col("id").alias("scene_id"),
+    # Staged rows with one id are copies: dedupe the two source columns, then parse.
+    scenes = staged.select(F.col("id").alias("scene_id"), "uri_body").distinct().select(
+        "scene_id",
         uri.acquisition_time("uri_body").alias("acquisition_time"),
         uri.tile_name("uri_body").alias("tile_name"),
-    ).dropDuplicates(["scene_id"])
+    )
     joined = lines.join(jobs, "job_id").join(scenes, F.col("src_product_id") == F.col("scene_id"))
     return joined.select("log_id", "job_id", *METRICS, "acquisition_time", "tile_name")
 

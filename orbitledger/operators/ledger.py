@@ -66,7 +66,8 @@ def open_jobs(
 
 def _judged_outcomes(executions: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Distinct reports with the guard verdict and, for valid ones, whether they win their job."""
-    reports = outcomes.select(*OUTCOME_COLUMNS).dropDuplicates(["seq"])
+    # Rows with one seq are copies of one report, so a plain distinct keeps one of each.
+    reports = outcomes.select(*OUTCOME_COLUMNS).distinct()
     jobs = executions.select(
         F.col("id").alias("_job"), F.col("processor_id").alias("_proc"), F.col("status").alias("_status")
     )

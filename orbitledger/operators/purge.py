@@ -62,9 +62,15 @@ def purge_since(
     spatial: DataFrame,
     summaries: DataFrame,
     day: dt.date,
+    purged: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Remove datasets added on or after ``day`` with their locations, edges and spatial rows."""
-    purged = purged_since(datasets, day)
+    """Remove datasets added on or after ``day`` with their locations, edges and spatial rows.
+
+    ``purged`` may pass in the already materialised purged datasets (``id``,
+    ``dataset_type_ref``), so the five anti joins read them instead of rescanning ``datasets``.
+    """
+    if purged is None:
+        purged = purged_since(datasets, day)
     reset = reset_product_extents(summaries, purged)
     return {
         "datasets": datasets.join(purged.select("id"), "id", "left_anti").select(*datasets.columns),
@@ -110,14 +116,17 @@ def purge_product(
     summaries: DataFrame,
     name: str,
     side_tables: dict[str, tuple[DataFrame, str]] | None = None,
+    purged: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Remove a whole dataset type by name with everything that refers to it.
 
-    ``side_tables`` maps a per-type cache table name to ``(table, type key column)``.
+    ``side_tables`` maps a per-type cache table name to ``(table, type key column)``;
+    ``purged`` may pass in the materialised datasets of the type (see :func:`purged_of_type`).
     """
     type_id = resolve_type(dataset_types, name)
     of_type = F.col("dataset_type_ref") == F.lit(type_id)
-    purged = datasets.where(of_type)
+    if purged is None:
+        purged = datasets.where(of_type)
     out = {
         "dataset_types": dataset_types.where(F.col("id") != F.lit(type_id)),
         "datasets": datasets.where(~F.coalesce(of_type, F.lit(False))),
@@ -134,3 +143,9 @@ def purge_product(
 def purge_side_table(table: DataFrame, key: str, type_id: int) -> DataFrame:
     """Rows of a per-type cache table that do not belong to ``type_id``."""
     return table.where(~F.coalesce(F.col(key).cast("int") == F.lit(type_id), F.lit(False)))
+
+
+def purged_of_type(dataset_types: DataFrame, datasets: DataFrame, name: str) -> DataFrame:
+    """Datasets of the dataset type called ``name`` (an unknown name is an error)."""
+    type_id = resolve_type(dataset_types, name)
+    return datasets.where(F.col("dataset_type_ref") == F.lit(type_id))

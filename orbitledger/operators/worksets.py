@@ -18,9 +18,13 @@ from orbitledger.operators.ordering import top_n_ranked
 BACKLOG_COLUMNS = ["src_product_id", "product_uri", "tile_name", "acquisition_time"]
 
 
-def distinct_staged(staged: DataFrame) -> DataFrame:
-    """Staged rows once per id (rows with one id are identical copies)."""
-    return staged.dropDuplicates(["id"])
+def staged_bodies(staged: DataFrame) -> DataFrame:
+    """Staged ``id, uri_body`` once per id.
+
+    Staged rows with one id are identical copies, so a distinct over the two columns is
+    exact, and it stays a hash aggregation with map-side combining.
+    """
+    return staged.select("id", "uri_body").distinct()
 
 
 def _scene_columns(body: Column) -> list[Column]:
@@ -33,8 +37,7 @@ def _scene_columns(body: Column) -> list[Column]:
 
 def matching_staged(staged: DataFrame, pattern: str) -> DataFrame:
     """Distinct staged scenes whose body matches ``%pattern%`` (``_`` and ``%`` are wildcards)."""
-    rows = staged.where(F.col("uri_body").like(f"%{pattern}%")).select("id", "uri_body")
-    return rows.dropDuplicates(["id"])
+    return staged_bodies(staged.where(F.col("uri_body").like(f"%{pattern}%")))
 
 
 def backlog(staged: DataFrame, executions: DataFrame, pattern: str = "MSIL1C") -> DataFrame:
@@ -120,7 +123,7 @@ def retry_pool(
     )
     if retry_limit is not None:
         failed = failed.where(F.coalesce(F.col("attempts"), F.lit(0)) < F.lit(retry_limit))
-    scenes = distinct_staged(staged).select(F.col("id").alias("scene_id"), "uri_body")
+    scenes = staged_bodies(staged).withColumnRenamed("id", "scene_id")
     joined = failed.join(scenes, F.col("src_product_id") == F.col("scene_id"))
     return joined.select(
         F.col("id").alias("job_id"), "src_product_id", uri.product_uri("uri_body").alias("product_uri"), "attempts"
@@ -144,7 +147,7 @@ def reprocess_pool(executions: DataFrame, staged: DataFrame, old_id: int, new_id
     """Old-processor jobs on staged scenes whose scene the new processor does not hold."""
     old = executions.where(F.col("processor_id") == F.lit(old_id))
     held = executions.where(F.col("processor_id") == F.lit(new_id)).select("src_product_id")
-    scenes = distinct_staged(staged).select(F.col("id").alias("scene_id"), "uri_body")
+    scenes = staged_bodies(staged).withColumnRenamed("id", "scene_id")
     joined = old.join(held, "src_product_id", "left_anti").join(
         scenes, F.col("src_product_id") == F.col("scene_id")
     )
@@ -223,11 +226,8 @@ def backlog_by_tile(backlog_rows: DataFrame) -> DataFrame:
 
 def tile_progress(staged: DataFrame, executions: DataFrame, processor_id: int) -> DataFrame:
     """Per tile: staged Level-1C scenes, how many this processor has not started, and its statuses."""
-    scenes = (
-        staged.where(F.instr(F.col("uri_body"), uri.L1C_MARKER) > 0)
-        .select("id", "uri_body")
-        .dropDuplicates(["id"])
-        .select("id", uri.tile_name("uri_body").alias("tile_name"))
+    scenes = staged_bodies(staged.where(F.instr(F.col("uri_body"), uri.L1C_MARKER) > 0)).select(
+        "id", uri.tile_name("uri_body").alias("tile_name")
     )
     mine = executions.where(F.col("processor_id") == F.lit(processor_id)).select(
         F.col("src_product_id").alias("id"), F.col("status").alias("job_status")

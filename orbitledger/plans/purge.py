@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orbitledger import schemas
 from orbitledger.operators import purge as pg
 from orbitledger.plans.common import Tables
-from orbitledger.sources.tables import read_table_set, write_table_set
+from orbitledger.sources.tables import read_table_set, write_snapshot, write_table_set
 
 PURGE_DAY = dt.date(2025, 6, 1)
 PURGE_TYPE = "s2_l2a_cog"
@@ -32,8 +32,10 @@ def _catalog(t: Tables) -> dict[str, DataFrame]:
 def run_purge_since(spark: SparkSession, tables_dir: str, day: dt.date = PURGE_DAY) -> dict[str, DataFrame]:
     """Purge datasets added on or after ``day``; returns the surviving tables as written."""
     c = _catalog(Tables(spark, tables_dir))
+    # The purged ids are read by five anti joins: write them once instead of rescanning.
+    purged = write_snapshot(pg.purged_since(c["datasets"], day).select("id", "dataset_type_ref"), "purged_datasets")
     out = pg.purge_since(c["datasets"], c["scene_locations"], c["dataset_lineage"], c["dataset_spatial"],
-                         c["product_summaries"], day)
+                         c["product_summaries"], day, purged)
     return write_table_set(spark, out, "purge_since")
 
 
@@ -126,9 +128,10 @@ def run_purge_product(
 ) -> dict[str, DataFrame]:
     """Purge dataset type ``name`` (unknown names fail before anything is written)."""
     t = Tables(spark, tables_dir)
+    purged = write_snapshot(pg.purged_of_type(t.dataset_types, t.datasets, name).select("id"), "purged_datasets")
     out = pg.purge_product(
         t.dataset_types, t.datasets, t.scene_locations, t.dataset_lineage, t.dataset_spatial,
-        t.product_summaries, name, side_tables,
+        t.product_summaries, name, side_tables, purged,
     )
     return write_table_set(spark, out, "purge_product")
 

@@ -53,8 +53,8 @@ def write_table_set(spark: SparkSession, tables: dict[str, DataFrame], kind: str
     for name, df in tables.items():
         path = f"{location}/{name}"
         written[name] = write_table(df, path)
-        entries.append((name, path, written[name].count()))
-    manifest = spark.createDataFrame(entries, "table_name string, path string, rows bigint")
+        entries.append((name, path))
+    manifest = spark.createDataFrame(entries, "table_name string, path string")
     manifest.coalesce(1).write.parquet(f"{location}/_manifest")
     return written
 
