@@ -94,12 +94,15 @@ def start_backlog(staged_stream: DataFrame, executions: DataFrame, run: StreamRu
 
 
 class OutcomeApplier:
-    """``foreachBatch`` writer that applies each batch of reports to the latest ledger.
-
-    Batch ``k`` reads the snapshot batch ``k - 1`` wrote (or the starting ledger) and writes
-    ``ledger/batch=k``, ``rejected/batch=k``, ``log_lines/batch=k`` and
-    ``status_counts/batch=k``, overwriting them if the batch is replayed. A batch is
-    recorded in ``commits`` only after all its outputs are written.
+    """``foreachBatch`` writer that applies each batch of reports to the current ledger.
+
+    A batch reads only the current rows of the jobs its reports name (the starting ledger
+    overlaid with the latest committed change of each job), and writes only what it
+    changes: ``changes/batch_id=k`` (the changed ledger rows), ``rejected/batch_id=k``,
+    ``log_lines/batch_id=k`` and ``status_counts/batch_id=k`` (the previous counts plus
+    this batch's delta). Outputs are overwritten when a batch is replayed, and a batch is
+    recorded in ``commits`` only after all of them are written, so readers and later
+    batches see committed batches only.
     """
 
     def __init__(self, spark: SparkSession, base_ledger_path: str, output: str):
@@ -107,54 +110,77 @@ class OutcomeApplier:
         self.base_ledger_path = base_ledger_path
         self.output = output
 
-    def ledger_path(self, batch_id: int) -> str:
-        return self.base_ledger_path if batch_id < 0 else f"{self.output}/ledger/batch={batch_id}"
+    def _base(self) -> DataFrame:
+        return self.spark.read.schema(schemas.EXECUTIONS).parquet(self.base_ledger_path)
 
-    def committed(self) -> int:
-        """Last batch whose outputs are complete, or -1."""
+    def _committed_ids(self, before: int | None = None) -> list[int]:
         try:
-            rows = self.spark.read.parquet(f"{self.output}/commits").agg(F.max("batch_id")).first()
+            commits = self.spark.read.parquet(f"{self.output}/commits")
         except AnalysisException:
-            return -1
-        return -1 if rows is None or rows[0] is None else int(rows[0])
+            return []
+        if before is not None:
+            commits = commits.where(F.col("batch_id") < F.lit(before))
+        # One row per batch: the list stays as small as the number of batches run.
+        return sorted({int(r.batch_id) for r in commits.select("batch_id").distinct().collect()})
+
+    def _latest_changes(self, batch_ids: list[int]) -> DataFrame | None:
+        if not batch_ids:
+            return None
+        changes = self.spark.read.parquet(f"{self.output}/changes").where(F.col("batch_id").isin(batch_ids))
+        latest = changes.groupBy("id").agg(
+            F.max_by(F.struct(*ledger.LEDGER_COLUMNS), "batch_id").alias("row")
+        )
+        return latest.select(*[F.col(f"row.{c}").alias(c) for c in ledger.LEDGER_COLUMNS])
+
+    def ledger_as_of(self, before: int | None = None) -> DataFrame:
+        """The ledger after every committed batch (before batch ``before`` if given)."""
+        base = self._base()
+        changes = self._latest_changes(self._committed_ids(before))
+        if changes is None:
+            return base
+        return base.join(changes.select("id"), "id", "left_anti").unionByName(changes)
 
     def current_ledger(self) -> DataFrame:
-        return self.spark.read.schema(schemas.EXECUTIONS).parquet(self.ledger_path(self.committed()))
+        return self.ledger_as_of(None)
+
+    def _counts_before(self, batch_id: int) -> DataFrame:
+        earlier = self._committed_ids(batch_id)
+        if not earlier:
+            return reports.status_counts(self._base()).select("status", "count")
+        return self.spark.read.parquet(f"{self.output}/status_counts/batch_id={earlier[-1]}").select("status", "count")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        previous = spark.read.schema(schemas.EXECUTIONS).parquet(self.ledger_path(self.committed_before(batch_id)))
+        out = self.output
         reports_ = batch.select(*ledger.OUTCOME_COLUMNS).persist()
-        winners = ledger.winning_outcomes(previous, reports_, order=("seq",))
-        nxt = ledger.apply_winners(previous, winners)
-        nxt.write.mode("overwrite").parquet(f"{self.output}/ledger/batch={batch_id}")
-        written = spark.read.schema(schemas.EXECUTIONS).parquet(f"{self.output}/ledger/batch={batch_id}")
-        ledger.rejected_outcomes(previous, reports_, order=("seq",)).write.mode("overwrite").parquet(
-            f"{self.output}/rejected/batch={batch_id}"
+        named = reports_.select(F.col("job_id").alias("id")).distinct()
+        current = self.ledger_as_of(batch_id).join(named, "id", "left_semi").persist()
+        winners = ledger.winning_outcomes(current, reports_, order=("seq",)).persist()
+        won = winners.select(F.col("job_id").alias("id"))
+        changed = ledger.apply_winners(current, winners).join(won, "id", "left_semi")
+        changed.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        ledger.rejected_outcomes(current, reports_, order=("seq",)).write.mode("overwrite").parquet(
+            f"{out}/rejected/batch_id={batch_id}"
         )
-        ledger.outcome_log_lines(winners).write.mode("overwrite").parquet(f"{self.output}/log_lines/batch={batch_id}")
-        reports.status_counts(written).write.mode("overwrite").parquet(f"{self.output}/status_counts/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{self.output}/commits")
-        reports_.unpersist()
-
-    def committed_before(self, batch_id: int) -> int:
-        """The latest committed batch before ``batch_id`` (a replayed batch reads its predecessor)."""
-        try:
-            rows = (
-                self.spark.read.parquet(f"{self.output}/commits")
-                .where(F.col("batch_id") < F.lit(batch_id))
-                .agg(F.max("batch_id"))
-                .first()
-            )
-        except AnalysisException:
-            return -1
-        return -1 if rows is None or rows[0] is None else int(rows[0])
+        ledger.outcome_log_lines(winners).write.mode("overwrite").parquet(f"{out}/log_lines/batch_id={batch_id}")
+        before = current.join(won, "id", "left_semi").select("status", F.lit(-1).cast("long").alias("count"))
+        after = winners.select("status", F.lit(1).cast("long").alias("count"))
+        counts = (
+            self._counts_before(batch_id).unionByName(before).unionByName(after)
+            .groupBy("status").agg(F.sum("count").alias("count"))
+            .where(F.col("count") > 0)
+            .withColumn("rank", reports.status_rank(F.col("status")))
+        )
+        counts.write.mode("overwrite").parquet(f"{out}/status_counts/batch_id={batch_id}")
+        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{out}/commits")
+        for df in (winners, current, reports_):
+            df.unpersist()
 
     def status_counts(self) -> DataFrame:
-        last = self.committed()
-        if last < 0:
-            return reports.status_counts(self.current_ledger())
-        return self.spark.read.parquet(f"{self.output}/status_counts/batch={last}")
+        """Status counts published by the last committed batch."""
+        done = self._committed_ids()
+        if not done:
+            return reports.status_counts(self._base())
+        return self.spark.read.parquet(f"{self.output}/status_counts/batch_id={done[-1]}")
 
 
 def start_outcomes(outcome_stream: DataFrame, applier: OutcomeApplier, checkpoint: str, once: bool = True,
