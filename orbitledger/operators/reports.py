@@ -272,3 +272,51 @@ def failure_reasons(executions: DataFrame) -> DataFrame:
 
 def job_ids_with_status(executions: DataFrame, statuses: Iterable[str]) -> DataFrame:
     return executions.where(F.col("status").isin(list(statuses))).select(F.col("id").alias("job_id"))
+
+
+# A failed step timer line with its reason: `<Type>,<text>` after `Reason: `.
+FAILED_STEP_LINE = r"^Step '([^']+)' failed after [0-9]+\.[0-9]{2} seconds\. Reason: ([^,]*)"
+
+
+def step_failure_reasons(logs: DataFrame) -> DataFrame:
+    """Failed step timer lines per step and error type: lines and distinct jobs."""
+    msg = F.col("message")
+    failed = logs.where(msg.rlike(FAILED_STEP_LINE)).select(
+        "job_id",
+        F.regexp_extract(msg, FAILED_STEP_LINE, 1).alias("step"),
+        F.regexp_extract(msg, FAILED_STEP_LINE, 2).alias("error_type"),
+    )
+    return failed.groupBy("step", "error_type").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("job_id").alias("jobs")
+    )
+
+
+def worker_throughput(executions: DataFrame) -> DataFrame:
+    """Jobs each worker ended per UTC day, by final status (from the ledger's finish times)."""
+    ended = executions.where(
+        F.col("worker_id").isNotNull()
+        & F.col("finished_time").isNotNull()
+        & F.col("status").isin("finished", "failed", "skipped")
+    ).select("worker_id", F.to_date("finished_time").alias("day"), "status")
+
+    def n(status: str) -> Column:
+        return F.count_if(F.col("status") == F.lit(status)).alias(status)
+
+    return ended.groupBy("worker_id", "day").agg(n("finished"), n("failed"), n("skipped"))
+
+
+def tile_turnaround(executions: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per tile: finished jobs and hours from indexing the scene to finishing its job."""
+    locs = locations.select(
+        F.col("id").alias("loc_id"), "added", uri.tile_name("uri_body").alias("tile_name")
+    )
+    done = executions.where(
+        (F.col("status") == F.lit("finished")) & F.col("finished_time").isNotNull()
+    ).select("src_product_id", "finished_time")
+    joined = done.join(locs, F.col("src_product_id") == F.col("loc_id")).where(F.col("added").isNotNull())
+    hours = F.timestamp_diff("MICROSECOND", F.col("added"), F.col("finished_time")) / F.lit(3_600_000_000.0)
+    return joined.select("tile_name", hours.alias("h")).groupBy("tile_name").agg(
+        F.count(F.lit(1)).alias("finished_jobs"),
+        F.avg("h").alias("mean_hours"),
+        F.max("h").alias("max_hours"),
+    )

@@ -239,3 +239,50 @@ FROM wanted JOIN loc ON loc.product_uri = wanted.product_uri
 JOIN executions e ON e.src_product_id = loc.id
 JOIN log_lines g ON g.job_id = e.id
 """
+
+
+def step_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed step lines per step and error type."""
+    return reports.step_failure_reasons(Tables(spark, tables_dir).log_lines)
+
+
+STEP_FAILURE_REASONS_SQL = r"""
+SELECT regexp_extract(message, '^Step ''([^'']+)'' failed after [0-9]+\.[0-9]{2} seconds\. Reason: ([^,]*)', 1) AS step,
+  regexp_extract(message, '^Step ''([^'']+)'' failed after [0-9]+\.[0-9]{2} seconds\. Reason: ([^,]*)', 2) AS error_type,
+  CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT job_id) AS BIGINT) AS jobs
+FROM log_lines
+WHERE regexp_matches(message, '^Step ''([^'']+)'' failed after [0-9]+\.[0-9]{2} seconds\. Reason: ([^,]*)')
+GROUP BY 1, 2
+"""
+
+
+def worker_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs each worker ended per day, by final status."""
+    return reports.worker_throughput(Tables(spark, tables_dir).executions)
+
+
+WORKER_THROUGHPUT_SQL = """
+SELECT worker_id, CAST(finished_time AS DATE) AS day,
+  CAST(count(*) FILTER (WHERE status = 'finished') AS BIGINT) AS finished,
+  CAST(count(*) FILTER (WHERE status = 'failed') AS BIGINT) AS failed,
+  CAST(count(*) FILTER (WHERE status = 'skipped') AS BIGINT) AS skipped
+FROM executions
+WHERE worker_id IS NOT NULL AND finished_time IS NOT NULL AND status IN ('finished', 'failed', 'skipped')
+GROUP BY 1, 2
+"""
+
+
+def tile_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished jobs per tile and hours from indexing to finishing."""
+    t = Tables(spark, tables_dir)
+    return reports.tile_turnaround(t.executions, t.scene_locations)
+
+
+TILE_TURNAROUND_SQL = f"""
+SELECT {q.tile('l.uri_body')} AS tile_name, CAST(count(*) AS BIGINT) AS finished_jobs,
+  avg((epoch_us(e.finished_time) - epoch_us(l.added)) / 3600000000.0) AS mean_hours,
+  max((epoch_us(e.finished_time) - epoch_us(l.added)) / 3600000000.0) AS max_hours
+FROM executions e JOIN scene_locations l ON l.id = e.src_product_id
+WHERE e.status = 'finished' AND e.finished_time IS NOT NULL AND l.added IS NOT NULL
+GROUP BY 1
+"""
