@@ -11,9 +11,10 @@ number rows with work spread over all tasks:
 * :func:`with_fresh_ids` gives dense new ids above a start value in the rows' existing
   partitions, with no shuffle at all.
 
-The numbered rows are checkpointed to the session's checkpoint folder before their
-numbers are used twice, so a task that is rerun after an executor loss cannot renumber
-rows that were already counted.
+The numbered rows are written once as a table in the shared checkpoint folder before
+their numbers are used twice (once to size the partitions, once to offset them), so a task
+that is rerun after an executor loss cannot renumber rows that were already counted, and
+the input is computed only once.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orbitledger.sources.storage import work_root
+from orbitledger.sources.tables import write_snapshot
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 _MASK = (1 << _POSITION_BITS) - 1
@@ -33,8 +34,7 @@ def _partitions(df: DataFrame) -> int:
 
 def _number_in_partitions(df: DataFrame, rank_col: str, base: int) -> DataFrame:
     """Number rows 1..N in partition order, then by row order inside each partition."""
-    work_root(df.sparkSession)
-    tagged = df.withColumn("_mono", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = write_snapshot(df.withColumn("_mono", F.monotonically_increasing_id()), "numbered_rows")
     part = F.shiftrightunsigned(F.col("_mono"), _POSITION_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per input partition: bounded by the partition count, safe to broadcast.

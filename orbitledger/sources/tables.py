@@ -68,3 +68,35 @@ def read_table_set(spark: SparkSession, location: str, schemas_by_name: dict) ->
 
 def empty_like(df: DataFrame) -> DataFrame:
     return df.where(F.lit(False))
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    lower_id: int,
+    upper_id: int,
+    partitions: int,
+    properties: dict[str, str] | None = None,
+    db_table: str | None = None,
+) -> DataFrame:
+    """Load a campaign table from a live database, in ``partitions`` parallel id ranges.
+
+    Each task reads one range of the ``id`` column (every ledger and catalog table has
+    one), so a large table is not pulled through a single connection. The declared
+    schema's column types are applied to the result.
+    """
+    if name not in schemas.TABLES:
+        raise KeyError(f"unknown table {name!r}")
+    if partitions < 1:
+        raise ValueError("partitions must be at least 1")
+    raw = spark.read.jdbc(
+        url,
+        db_table or name,
+        column="id",
+        lowerBound=lower_id,
+        upperBound=upper_id,
+        numPartitions=partitions,
+        properties=properties or {},
+    )
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.TABLES[name].fields])
