@@ -79,12 +79,13 @@ def read_jdbc_table(
     partitions: int,
     properties: dict[str, str] | None = None,
     db_table: str | None = None,
+    partition_column: str = "id",
 ) -> DataFrame:
-    """Load a campaign table from a live database, in ``partitions`` parallel id ranges.
+    """Load a campaign table from a live database, in ``partitions`` parallel ranges.
 
-    Each task reads one range of the ``id`` column (every ledger and catalog table has
-    one), so a large table is not pulled through a single connection. The declared
-    schema's column types are applied to the result.
+    Each task reads one range of ``partition_column`` (a numeric column such as the
+    ledger's or the index's ``id``), so a large table is not pulled through a single
+    connection. The declared schema's column types are applied to the result.
     """
     if name not in schemas.TABLES:
         raise KeyError(f"unknown table {name!r}")
@@ -93,7 +94,7 @@ def read_jdbc_table(
     raw = spark.read.jdbc(
         url,
         db_table or name,
-        column="id",
+        column=partition_column,
         lowerBound=lower_id,
         upperBound=upper_id,
         numPartitions=partitions,
