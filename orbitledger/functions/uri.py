@@ -17,7 +17,6 @@ STAC_SUFFIX = r"\.stac(_item)?\.json\z"
 # Level-1C product marker and the sensing-stamp layout that follows it.
 L1C_MARKER = "MSIL1C_"
 L2A_MARKER = "MSIL2A_"
-STAMP_FORMAT = "yyyyMMdd'T'HHmmss"
 STAMP_SHAPE = r"^[0-9]{8}T[0-9]{6}\z"
 DIRECTORY_ITEM = "/stac_item.json"
 
@@ -42,13 +41,32 @@ def stamp_after(body: Column | str, marker: str) -> Column:
     return F.when(F.length(rest) >= 15, F.substring(rest, 1, 15))
 
 
+def _part(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).try_cast("int")
+
+
 def parse_stamp(stamp: Column) -> Column:
-    """``yyyyMMddTHHmmss`` text as a UTC ``timestamp_ntz``; NULL unless it is a real time."""
-    valid = stamp.rlike(STAMP_SHAPE)
-    parsed = F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT)).cast("timestamp_ntz")
+    """``yyyyMMddTHHmmss`` text as a ``timestamp_ntz``; NULL unless it is a real time.
+
+    Built from its fields without any time zone, so the session's zone (and its daylight
+    saving gaps) never shifts a stamp; second 60 is not a real time.
+    """
+    valid = stamp.rlike(STAMP_SHAPE) & (_part(stamp, 14, 2) < 60)
+    parsed = F.try_make_timestamp_ntz(
+        _part(stamp, 1, 4), _part(stamp, 5, 2), _part(stamp, 7, 2),
+        _part(stamp, 10, 2), _part(stamp, 12, 2), _part(stamp, 14, 2),
+    )
     return F.when(valid, parsed)
 
 
+def parse_day(digits: Column) -> Column:
+    """``yyyyMMdd`` text as a date; NULL unless it is a real day."""
+    midnight = F.try_make_timestamp_ntz(
+        _part(digits, 1, 4), _part(digits, 5, 2), _part(digits, 7, 2), F.lit(0), F.lit(0), F.lit(0)
+    )
+    return F.when(digits.rlike(r"^[0-9]{8}\z"), midnight.cast("date"))
+
+
 def baseline(body: Column | str) -> Column:
     """Processing baseline: the four digits of the last ``_Ndddd_`` group, as an int."""
     digits = F.regexp_extract(_col(body), r"^(?s).*_N([0-9]{4})_", 1)

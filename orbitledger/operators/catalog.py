@@ -46,7 +46,7 @@ def sensing_day(body: F.Column) -> F.Column:
     """The date of the eight digits right after the last ``MSIL1C_``, when a ``T`` follows."""
     rest = uri.after_last(body, uri.L1C_MARKER)
     digits = F.when(rest.rlike(r"^[0-9]{8}T"), F.substring(rest, 1, 8))
-    return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
+    return uri.parse_day(digits)
 
 
 def select_region(locations: DataFrame, tiles: Iterable[str], after: dt.date) -> DataFrame:

@@ -156,3 +156,18 @@ def test_stage_locations_is_insert_if_absent(spark, locations):
     assert sorted(r.id for r in once.collect()) == [1, 2, 3]
     twice = catalog.stage_locations(once, locations.where("id IN (2, 3)"))
     assert sorted(r.id for r in twice.collect()) == [1, 2, 3]
+
+
+def test_stamps_ignore_the_session_time_zone(spark):
+    # Made-up stamps: a daylight-saving gap in Oslo, a leap second, a leap day.
+    rows = spark.createDataFrame(
+        [("a_MSIL1C_20230326T023000_x",), ("a_MSIL1C_20230101T101060_x",), ("a_MSIL1C_20240229T000000_x",)],
+        "uri_body string",
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Oslo")
+    try:
+        got = [r.t for r in rows.select(catalog.uri.acquisition_time("uri_body").alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.datetime(2023, 3, 26, 2, 30), None, dt.datetime(2024, 2, 29)]
