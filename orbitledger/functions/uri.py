@@ -41,6 +41,14 @@ def stamp_after(body: Column | str, marker: str) -> Column:
     return F.when(F.length(rest) >= 15, F.substring(rest, 1, 15))
 
 
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal holding the wall-clock time of a naive ``datetime``.
+
+    Cast from text, so neither the machine's nor the session's time zone shifts it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _part(text: Column, start: int, length: int) -> Column:
     return F.substring(text, start, length).try_cast("int")
 

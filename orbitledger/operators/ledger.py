@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitledger import schemas
+from orbitledger.functions import uri
 from orbitledger.operators.ordering import with_fresh_ids
 
 LEDGER_COLUMNS = [f.name for f in schemas.EXECUTIONS.fields]
@@ -21,7 +22,7 @@ LOG_LINE_COLUMNS = ["job_id", "ts", "message"]
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return uri.wall_clock(value)
 
 
 def max_id(df: DataFrame, column: str = "id") -> int:

@@ -249,8 +249,8 @@ def stale_running_jobs(executions: DataFrame, logs: DataFrame, now: dt.datetime,
     ).agg(F.max("ts").alias("last_log"))
     joined = running.join(last_log, running["id"] == last_log["job_id"], "left")
     activity = F.greatest(F.col("updated_at"), F.col("last_log"))
-    now_lit = F.lit(now).cast("timestamp_ntz")
-    cutoff = F.lit(now - idle).cast("timestamp_ntz")
+    now_lit = uri.wall_clock(now)
+    cutoff = uri.wall_clock(now - idle)
     return joined.where(activity < cutoff).select(
         F.col("id").alias("job_id"), "worker_id", "processor_id", "attempts",
         activity.alias("last_activity"),

@@ -155,3 +155,14 @@ def test_ledger_audit_lists_every_problem(spark, executions, ):
     assert (20, "bad status") in got and (20, "bad action") in got
     assert {(1, "duplicate product"), (20, "duplicate product"), (21, "duplicate product")} <= got
     assert (2, "missing location") in got and (1, "missing location") not in got
+
+
+def test_clock_values_ignore_the_session_time_zone(spark, executions):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        cands = spark.createDataFrame([(4,)], "job_id bigint")
+        row = ledger.requeue_failed(executions, cands, "w9", NOW).where("id = 4").collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.updated_at == NOW
