@@ -79,7 +79,7 @@ def with_scene_name(locations: DataFrame) -> DataFrame:
 def match_scene_names(locations: DataFrame, names: DataFrame) -> DataFrame:
     """One row per requested scene name with the lowest-id index row of that scene, or NULLs.
 
-    ``names`` has a ``name`` column. The substring search of the original lookup becomes an
+    ``names`` has a ``name`` column. Instead of a substring search over the index this is an
     equi-join on the parsed scene name, and ``min_by`` keeps one row per scene with partial
     aggregation before the shuffle.
     """
