@@ -103,12 +103,16 @@ class OutcomeApplier:
     this batch's delta). Outputs are overwritten when a batch is replayed, and a batch is
     recorded in ``commits`` only after all of them are written, so readers and later
     batches see committed batches only.
+
+    Every ``compact_every`` batches the ledger is folded into a new base
+    (``base/upto=k``), so reading the current rows touches only the changes since then.
     """
 
-    def __init__(self, spark: SparkSession, base_ledger_path: str, output: str):
+    def __init__(self, spark: SparkSession, base_ledger_path: str, output: str, compact_every: int | None = 100):
         self.spark = spark
         self.base_ledger_path = base_ledger_path
         self.output = output
+        self.compact_every = compact_every
 
     def _base(self) -> DataFrame:
         return self.spark.read.schema(schemas.EXECUTIONS).parquet(self.base_ledger_path)
@@ -132,14 +136,37 @@ class OutcomeApplier:
         )
         return latest.select(*[F.col(f"row.{c}").alias(c) for c in ledger.LEDGER_COLUMNS])
 
+    def _compactions(self) -> list[int]:
+        try:
+            rows = self.spark.read.parquet(f"{self.output}/compactions").select("upto").distinct().collect()
+        except AnalysisException:
+            return []
+        return sorted(int(r.upto) for r in rows)
+
+    def _base_for(self, before: int | None) -> tuple[DataFrame, int]:
+        done = [u for u in self._compactions() if before is None or u < before]
+        if not done:
+            return self._base(), -1
+        path = f"{self.output}/base/upto={done[-1]}"
+        return self.spark.read.schema(schemas.EXECUTIONS).parquet(path), done[-1]
+
     def ledger_as_of(self, before: int | None = None) -> DataFrame:
         """The ledger after every committed batch (before batch ``before`` if given)."""
-        base = self._base()
-        changes = self._latest_changes(self._committed_ids(before))
+        base, upto = self._base_for(before)
+        changes = self._latest_changes([b for b in self._committed_ids(before) if b > upto])
         if changes is None:
             return base
         return base.join(changes.select("id"), "id", "left_anti").unionByName(changes)
 
+    def compact(self) -> None:
+        """Fold every committed change into a new base ledger."""
+        done = self._committed_ids()
+        if not done or done[-1] in self._compactions():
+            return
+        upto = done[-1]
+        self.ledger_as_of(None).write.mode("overwrite").parquet(f"{self.output}/base/upto={upto}")
+        self.spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{self.output}/compactions")
+
     def current_ledger(self) -> DataFrame:
         return self.ledger_as_of(None)
 
@@ -174,6 +201,8 @@ class OutcomeApplier:
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{out}/commits")
         for df in (winners, current, reports_):
             df.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
 
     def status_counts(self) -> DataFrame:
         """Status counts published by the last committed batch."""
@@ -207,31 +236,69 @@ def activity_stream(log_stream: DataFrame) -> DataFrame:
 
 
 class ActivityWriter:
-    """``foreachBatch`` writer of the changed job rows of each batch, keyed by batch id."""
+    """``foreachBatch`` writer of the changed job rows of each batch, keyed by batch id.
+
+    The current view is the latest row per job; every ``compact_every`` batches it is
+    written as a new base (``base/upto=k``) so later reads only merge the updates since.
+    """
+
+    COLUMNS = ["job_id", "first_ts", "last_ts", "lines"]
 
-    def __init__(self, output: str):
+    def __init__(self, output: str, compact_every: int | None = 100):
         self.output = output
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{self.output}/updates/batch={batch_id}"
-        )
+        batch.select(*self.COLUMNS).write.mode("overwrite").parquet(f"{self.output}/updates/batch_id={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch_id)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """Latest row per job across all batches written so far."""
-        schema = "job_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, lines bigint, batch_id bigint"
+    def _compactions(self, spark: SparkSession) -> list[int]:
+        try:
+            rows = spark.read.parquet(f"{self.output}/compactions").select("upto").distinct().collect()
+        except AnalysisException:
+            return []
+        return sorted(int(r.upto) for r in rows)
+
+    def _latest(self, spark: SparkSession, upto_max: int | None = None) -> DataFrame | None:
+        ups = [u for u in self._compactions(spark) if upto_max is None or u <= upto_max]
+        parts = []
+        after = -1
+        if ups:
+            after = ups[-1]
+            base = spark.read.parquet(f"{self.output}/base/upto={after}").select(*self.COLUMNS)
+            parts.append(base.withColumn("batch_id", F.lit(after).cast("long")))
         try:
-            updates = spark.read.schema(schema).parquet(f"{self.output}/updates")
+            updates = spark.read.parquet(f"{self.output}/updates").where(F.col("batch_id") > F.lit(after))
+            if upto_max is not None:
+                updates = updates.where(F.col("batch_id") <= F.lit(upto_max))
+            parts.append(updates.select(*self.COLUMNS, F.col("batch_id").cast("long")))
         except AnalysisException:
+            pass
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        latest = rows.groupBy("job_id").agg(F.max_by(F.struct("first_ts", "last_ts", "lines"), "batch_id").alias("s"))
+        return latest.select("job_id", "s.first_ts", "s.last_ts", "s.lines")
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the view as of batch ``upto`` as a new base."""
+        view = self._latest(spark, upto)
+        if view is None:
+            return
+        view.write.mode("overwrite").parquet(f"{self.output}/base/upto={upto}")
+        spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{self.output}/compactions")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """Latest row per job across all batches written so far."""
+        view = self._latest(spark)
+        if view is None:
             return spark.createDataFrame([], "job_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, "
                                              "elapsed_us bigint, lines bigint")
-        latest = updates.groupBy("job_id").agg(
-            F.max_by(F.struct("first_ts", "last_ts", "lines"), "batch_id").alias("s")
-        )
-        return latest.select(
-            "job_id", "s.first_ts", "s.last_ts",
-            F.timestamp_diff("MICROSECOND", F.col("s.first_ts"), F.col("s.last_ts")).alias("elapsed_us"),
-            "s.lines",
+        return view.select(
+            "job_id", "first_ts", "last_ts",
+            F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col("last_ts")).alias("elapsed_us"),
+            "lines",
         )
 
 

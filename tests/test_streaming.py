@@ -65,10 +65,11 @@ def test_log_ingest_exactly_once_across_restart_and_redelivery(spark, small_dir,
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
-def test_job_activity_equals_batch_after_restart(spark, small_dir, landing):
+@pytest.mark.parametrize("compact_every", [None, 1, 2])
+def test_job_activity_equals_batch_after_restart(spark, small_dir, landing, compact_every):
     parts = _split(f"{small_dir}/log_lines.parquet", "ts", 3, landing, "logs")
     run = jobs.StreamRun.fresh(spark, "test-activity")
-    writer = jobs.ActivityWriter(run.output)
+    writer = jobs.ActivityWriter(run.output, compact_every)
 
     def start(stream):
         return jobs.start_activity(stream, writer, run.checkpoint)
@@ -84,11 +85,12 @@ def test_job_activity_equals_batch_after_restart(spark, small_dir, landing):
     assert rows_of(writer.current(spark).collect()) == rows_of(batch.collect())
 
 
-def test_outcomes_stream_applies_first_valid_report_by_seq(spark, small_dir, landing):
+@pytest.mark.parametrize("compact_every", [None, 1, 2])
+def test_outcomes_stream_applies_first_valid_report_by_seq(spark, small_dir, landing, compact_every):
     parts = _split(f"{small_dir}/outcomes.parquet", "seq", 3, landing, "outcomes")
     t = Tables(spark, small_dir)
     run = jobs.StreamRun.fresh(spark, "test-outcomes")
-    applier = jobs.OutcomeApplier(spark, f"{small_dir}/executions.parquet", run.output)
+    applier = jobs.OutcomeApplier(spark, f"{small_dir}/executions.parquet", run.output, compact_every)
 
     def start(stream):
         return jobs.start_outcomes(stream, applier, run.checkpoint)
