@@ -11,6 +11,7 @@ tables equal the batch jobs' results.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -90,6 +91,43 @@ def start_backlog(staged_stream: DataFrame, executions: DataFrame, run: StreamRu
     return _finish(q, wait and once)
 
 
+class LiveBacklogWriter:
+    """``foreachBatch`` writer of the backlog against a ledger that changes while it runs.
+
+    Each batch of newly staged scenes (already deduplicated by id in the stream's state) is
+    checked against the ledger as ``ledger()`` returns it at that moment, for example
+    :meth:`OutcomeApplier.current_ledger` of a running report stream, and written to
+    ``batch_id=k`` (overwritten when the batch is replayed).
+    """
+
+    def __init__(self, ledger: Callable[[], DataFrame], output: str):
+        self.ledger = ledger
+        self.output = output
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        held = self.ledger().select(F.col("src_product_id").alias("id")).distinct()
+        rows = batch.join(held, "id", "left_anti").select(
+            F.col("id").alias("src_product_id"), *worksets._scene_columns(F.col("uri_body"))
+        )
+        rows.write.mode("overwrite").parquet(f"{self.output}/batch_id={batch_id}")
+
+    def emitted(self, spark: SparkSession) -> DataFrame:
+        try:
+            return spark.read.parquet(self.output).drop("batch_id")
+        except AnalysisException:
+            return spark.createDataFrame([], "src_product_id bigint, product_uri string, tile_name string, "
+                                             "acquisition_time timestamp_ntz")
+
+
+def start_live_backlog(staged_stream: DataFrame, writer_: LiveBacklogWriter, checkpoint: str, once: bool = True,
+                       pattern: str = "MSIL1C", wait: bool = True) -> StreamingQuery:
+    """Emit newly staged scenes that the ledger does not hold at the time they arrive."""
+    rows = staged_stream.where(F.col("uri_body").like(f"%{pattern}%")).select("id", "uri_body").dropDuplicates(["id"])
+    writer = rows.writeStream.foreachBatch(writer_).option("checkpointLocation", checkpoint).queryName("live_backlog")
+    writer = writer.trigger(availableNow=True) if once else writer
+    return _finish(writer.start(), wait and once)
+
+
 # ---------------------------------------------------------------- outcomes
 
 

@@ -9,6 +9,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orbitledger import schemas
 from orbitledger.operators import clouds, ledger, reports, worksets
@@ -140,3 +141,35 @@ def test_cloud_skips_stream_equals_batch(spark, small_dir, landing):
     _run(spark, start, landing, schemas.LOG_LINES)
     want = clouds.cloud_skips(t.log_lines, t.executions, t.staged_locations)
     assert rows_of(spark.read.parquet(run.output).collect()) == rows_of(want.collect())
+
+
+def test_live_backlog_sees_ledger_changes_between_batches(spark, small_dir, landing):
+    parts = _split(f"{small_dir}/staged_locations.parquet", "id", 2, landing, "staged")
+    t = Tables(spark, small_dir)
+    run = jobs.StreamRun.fresh(spark, "test-live-backlog")
+    current = {"ledger": t.executions}
+    writer = jobs.LiveBacklogWriter(lambda: current["ledger"], run.output)
+
+    def start(stream):
+        return jobs.start_live_backlog(stream, writer, run.checkpoint)
+
+    _land(parts[0], landing)
+    _run(spark, start, landing, schemas.LOCATIONS)
+    first = writer.emitted(spark)
+    assert rows_of(first.collect()) == rows_of(
+        worksets.backlog(spark.read.parquet(parts[0]), t.executions).collect()
+    )
+    # Claim everything in the second file before it arrives: nothing of it may be emitted.
+    second_ids = spark.read.parquet(parts[1]).select(F.col("id").alias("src_product_id"))
+    claimed = second_ids.join(t.executions.select("src_product_id"), "src_product_id", "left_anti")
+    current["ledger"] = t.executions.unionByName(
+        claimed.select(
+            (F.col("src_product_id") + 10_000_000).alias("id"), F.lit(9).cast("int").alias("processor_id"),
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.EXECUTIONS.fields[2:4]],
+            "src_product_id",
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.EXECUTIONS.fields[5:]],
+        ).withColumn("status", F.lit("running"))
+    )
+    _land(parts[1], landing)
+    _run(spark, start, landing, schemas.LOCATIONS)
+    assert rows_of(writer.emitted(spark).collect()) == rows_of(first.collect())
