@@ -18,7 +18,6 @@ from orbitledger.operators.ordering import with_fresh_ids
 
 LEDGER_COLUMNS = [f.name for f in schemas.EXECUTIONS.fields]
 OUTCOME_COLUMNS = [f.name for f in schemas.OUTCOMES.fields]
-LOG_LINE_COLUMNS = ["job_id", "ts", "message"]
 
 
 def _ts(value: dt.datetime) -> Column:

@@ -36,7 +36,7 @@ def run_purge_since(spark: SparkSession, tables_dir: str, day: dt.date = PURGE_D
     purged = write_snapshot(pg.purged_since(c["datasets"], day).select("id", "dataset_type_ref"), "purged_datasets")
     out = pg.purge_since(c["datasets"], c["scene_locations"], c["dataset_lineage"], c["dataset_spatial"],
                          c["product_summaries"], day, purged)
-    return write_table_set(spark, out, "purge_since")
+    return write_table_set(spark, out, "purge_since")[1]
 
 
 def purge_since_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def run_purge_product(
         t.dataset_types, t.datasets, t.scene_locations, t.dataset_lineage, t.dataset_spatial,
         t.product_summaries, name, side_tables, purged,
     )
-    return write_table_set(spark, out, "purge_product")
+    return write_table_set(spark, out, "purge_product")[1]
 
 
 def purge_product_types(spark: SparkSession, tables_dir: str) -> DataFrame:
