@@ -155,64 +155,66 @@ class OutcomeApplier:
     def _base(self) -> DataFrame:
         return self.spark.read.schema(schemas.EXECUTIONS).parquet(self.base_ledger_path)
 
-    def _committed_ids(self, before: int | None = None) -> list[int]:
+    def _last(self, table: str, column: str, before: int | None = None) -> int:
+        """Largest ``column`` in a bookkeeping table (below ``before`` if given), or -1."""
         try:
-            commits = self.spark.read.parquet(f"{self.output}/commits")
+            rows = self.spark.read.parquet(f"{self.output}/{table}")
         except AnalysisException:
-            return []
+            return -1
         if before is not None:
-            commits = commits.where(F.col("batch_id") < F.lit(before))
-        # One row per batch: the list stays as small as the number of batches run.
-        return sorted({int(r.batch_id) for r in commits.select("batch_id").distinct().collect()})
+            rows = rows.where(F.col(column) < F.lit(before))
+        value = rows.agg(F.max(column)).first()[0]
+        return -1 if value is None else int(value)
 
-    def _latest_changes(self, batch_ids: list[int]) -> DataFrame | None:
-        if not batch_ids:
+    def _last_committed(self, before: int | None = None) -> int:
+        # Micro-batches commit in order, so every batch up to this one is committed.
+        return self._last("commits", "batch_id", before)
+
+    def _last_compaction(self, before: int | None = None) -> int:
+        return self._last("compactions", "upto", before)
+
+    def _latest_changes(self, after: int, upto: int) -> DataFrame | None:
+        if upto <= after:
             return None
-        changes = self.spark.read.parquet(f"{self.output}/changes").where(F.col("batch_id").isin(batch_ids))
+        changes = self.spark.read.parquet(f"{self.output}/changes").where(
+            (F.col("batch_id") > F.lit(after)) & (F.col("batch_id") <= F.lit(upto))
+        )
         latest = changes.groupBy("id").agg(
             F.max_by(F.struct(*ledger.LEDGER_COLUMNS), "batch_id").alias("row")
         )
         return latest.select(*[F.col(f"row.{c}").alias(c) for c in ledger.LEDGER_COLUMNS])
 
-    def _compactions(self) -> list[int]:
-        try:
-            rows = self.spark.read.parquet(f"{self.output}/compactions").select("upto").distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(int(r.upto) for r in rows)
-
     def _base_for(self, before: int | None) -> tuple[DataFrame, int]:
-        done = [u for u in self._compactions() if before is None or u < before]
-        if not done:
+        upto = self._last_compaction(before)
+        if upto < 0:
             return self._base(), -1
-        path = f"{self.output}/base/upto={done[-1]}"
-        return self.spark.read.schema(schemas.EXECUTIONS).parquet(path), done[-1]
+        path = f"{self.output}/base/upto={upto}"
+        return self.spark.read.schema(schemas.EXECUTIONS).parquet(path), upto
 
     def ledger_as_of(self, before: int | None = None) -> DataFrame:
         """The ledger after every committed batch (before batch ``before`` if given)."""
         base, upto = self._base_for(before)
-        changes = self._latest_changes([b for b in self._committed_ids(before) if b > upto])
+        changes = self._latest_changes(upto, self._last_committed(before))
         if changes is None:
             return base
         return base.join(changes.select("id"), "id", "left_anti").unionByName(changes)
 
     def compact(self) -> None:
         """Fold every committed change into a new base ledger."""
-        done = self._committed_ids()
-        if not done or done[-1] in self._compactions():
+        last = self._last_committed()
+        if last < 0 or last == self._last_compaction():
             return
-        upto = done[-1]
-        self.ledger_as_of(None).write.mode("overwrite").parquet(f"{self.output}/base/upto={upto}")
-        self.spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{self.output}/compactions")
+        self.ledger_as_of(None).write.mode("overwrite").parquet(f"{self.output}/base/upto={last}")
+        self.spark.createDataFrame([(last,)], "upto long").write.mode("append").parquet(f"{self.output}/compactions")
 
     def current_ledger(self) -> DataFrame:
         return self.ledger_as_of(None)
 
     def _counts_before(self, batch_id: int) -> DataFrame:
-        earlier = self._committed_ids(batch_id)
-        if not earlier:
+        earlier = self._last_committed(batch_id)
+        if earlier < 0:
             return reports.status_counts(self._base()).select("status", "count")
-        return self.spark.read.parquet(f"{self.output}/status_counts/batch_id={earlier[-1]}").select("status", "count")
+        return self.spark.read.parquet(f"{self.output}/status_counts/batch_id={earlier}").select("status", "count")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = self.output
@@ -244,10 +246,10 @@ class OutcomeApplier:
 
     def status_counts(self) -> DataFrame:
         """Status counts published by the last committed batch."""
-        done = self._committed_ids()
-        if not done:
+        last = self._last_committed()
+        if last < 0:
             return reports.status_counts(self._base())
-        return self.spark.read.parquet(f"{self.output}/status_counts/batch_id={done[-1]}")
+        return self.spark.read.parquet(f"{self.output}/status_counts/batch_id={last}")
 
 
 def start_outcomes(outcome_stream: DataFrame, applier: OutcomeApplier, checkpoint: str, once: bool = True,
@@ -291,19 +293,20 @@ class ActivityWriter:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch.sparkSession, batch_id)
 
-    def _compactions(self, spark: SparkSession) -> list[int]:
+    def _last_compaction(self, spark: SparkSession, upto_max: int | None = None) -> int:
         try:
-            rows = spark.read.parquet(f"{self.output}/compactions").select("upto").distinct().collect()
+            rows = spark.read.parquet(f"{self.output}/compactions")
         except AnalysisException:
-            return []
-        return sorted(int(r.upto) for r in rows)
+            return -1
+        if upto_max is not None:
+            rows = rows.where(F.col("upto") <= F.lit(upto_max))
+        value = rows.agg(F.max("upto")).first()[0]
+        return -1 if value is None else int(value)
 
     def _latest(self, spark: SparkSession, upto_max: int | None = None) -> DataFrame | None:
-        ups = [u for u in self._compactions(spark) if upto_max is None or u <= upto_max]
+        after = self._last_compaction(spark, upto_max)
         parts = []
-        after = -1
-        if ups:
-            after = ups[-1]
+        if after >= 0:
             base = spark.read.parquet(f"{self.output}/base/upto={after}").select(*self.COLUMNS)
             parts.append(base.withColumn("batch_id", F.lit(after).cast("long")))
         try:
