@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -59,7 +59,7 @@ def _display(b):
     return re.sub(r"\.SAFE\Z", "", _strip(b.split("/")[-1])) if "MSIL1C_" in b else b
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5, deadline=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
 @given(st.lists(bodies, min_size=300, max_size=300))
 def test_parsing_matches_plain_python(spark, generated):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(generated)], "i int, b string")
