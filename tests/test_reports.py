@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
 
 from orbitledger import schemas
 from orbitledger.operators import reports
@@ -88,3 +91,17 @@ def test_stale_running_jobs_use_latest_activity(spark):
     now = T0 + dt.timedelta(days=10)
     got = {r.job_id: r.idle_us for r in reports.stale_running_jobs(ex, logs, now, dt.timedelta(days=2)).collect()}
     assert got == {1: 10 * 86400 * 1_000_000}
+
+
+@settings(max_examples=10, deadline=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@given(st.lists(st.integers(0, 100_000), min_size=1, max_size=80), st.integers(1, 60))
+def test_histogram_matches_brute_force(spark, values, bins):
+    rows = reports.duration_histogram(_report(spark, values), bins).orderBy("bin").collect()
+    lo, hi = min(values), max(values)
+    a, b = (lo - 0.5, lo + 0.5) if hi == lo else (float(lo), float(hi))
+    width = (b - a) / bins
+    assert [r["count"] for r in rows] == _numpy_like(values, bins)
+    for r in rows:
+        assert r.lo == pytest.approx(a + r.bin * width) and r.hi == pytest.approx(a + (r.bin + 1) * width)
+        s = math.floor(a + r.bin * width)
+        assert r.label == f"{s // 60}:{s % 60:02d}"
