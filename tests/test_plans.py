@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from orbitledger.functions import uri
 from orbitledger.operators import catalog, clouds, quicklooks, reports, worksets
 from orbitledger.plans.common import Tables
 
@@ -27,7 +28,7 @@ def _jobs(t):
         "counterparts": quicklooks.counterpart_quicklooks(t.executions, t.scene_locations),
         "next_batch": worksets.next_batch(worksets.gate_feed(worksets.backlog(t.staged_locations, t.executions), t.settings), 5),
         "match": catalog.match_scene_names(t.scene_locations, t.staged_locations.select(
-            catalog.uri.scene_name("uri_body").alias("name"))),
+            uri.scene_name("uri_body").alias("name"))),
     }
 
 

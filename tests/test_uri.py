@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from orbitledger.functions import uri
 from orbitledger.operators import catalog
 
 SCENE = "S2C_MSIL1C_20210424T095343_N0213_R059_T31WVB_20210424T143655"
@@ -167,7 +168,7 @@ def test_stamps_ignore_the_session_time_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Europe/Oslo")
     try:
-        got = [r.t for r in rows.select(catalog.uri.acquisition_time("uri_body").alias("t")).collect()]
+        got = [r.t for r in rows.select(uri.acquisition_time("uri_body").alias("t")).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [dt.datetime(2023, 3, 26, 2, 30), None, dt.datetime(2024, 2, 29)]
