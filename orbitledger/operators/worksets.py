@@ -27,7 +27,8 @@ def staged_bodies(staged: DataFrame) -> DataFrame:
     return staged.select("id", "uri_body").distinct()
 
 
-def _scene_columns(body: Column) -> list[Column]:
+def scene_columns(body: Column) -> list[Column]:
+    """Product URI, tile and sensing time of a staged body, as the work sets show them."""
     return [
         uri.product_uri(body).alias("product_uri"),
         uri.tile_name(body).alias("tile_name"),
@@ -44,7 +45,7 @@ def backlog(staged: DataFrame, executions: DataFrame, pattern: str = "MSIL1C") -
     """Staged scenes matching ``pattern`` that no ledger row names, whatever the processor."""
     held = executions.select(F.col("src_product_id").alias("id"))
     fresh = matching_staged(staged, pattern).join(held, "id", "left_anti")
-    return fresh.select(F.col("id").alias("src_product_id"), *_scene_columns(F.col("uri_body")))
+    return fresh.select(F.col("id").alias("src_product_id"), *scene_columns(F.col("uri_body")))
 
 
 def backlog_by_processor(
@@ -59,7 +60,7 @@ def backlog_by_processor(
     )
     held = executions.select("processor_id", "src_product_id")
     fresh = scenes.join(held, ["processor_id", "src_product_id"], "left_anti")
-    return fresh.select("processor_id", "src_product_id", *_scene_columns(F.col("uri_body")))
+    return fresh.select("processor_id", "src_product_id", *scene_columns(F.col("uri_body")))
 
 
 def feed_is_on(settings: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def backlog_stream(staged_stream: DataFrame, executions: DataFrame, pattern: str
     new = fresh.join(held, "id", "left_anti")
     return new.select(
         F.col("id").alias("src_product_id"),
-        *[c for c in worksets._scene_columns(F.col("uri_body"))],
+        *worksets.scene_columns(F.col("uri_body")),
     )
 
 
@@ -107,7 +107,7 @@ class LiveBacklogWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         held = self.ledger().select(F.col("src_product_id").alias("id")).distinct()
         rows = batch.join(held, "id", "left_anti").select(
-            F.col("id").alias("src_product_id"), *worksets._scene_columns(F.col("uri_body"))
+            F.col("id").alias("src_product_id"), *worksets.scene_columns(F.col("uri_body"))
         )
         rows.write.mode("overwrite").parquet(f"{self.output}/batch_id={batch_id}")
 
