@@ -105,3 +105,19 @@ def test_histogram_matches_brute_force(spark, values, bins):
         assert r.lo == pytest.approx(a + r.bin * width) and r.hi == pytest.approx(a + (r.bin + 1) * width)
         s = math.floor(a + r.bin * width)
         assert r.label == f"{s // 60}:{s % 60:02d}"
+
+
+def test_worker_summary_edge_cases(spark):
+    ex = spark.createDataFrame([
+        (1, 1, "w1", "process", 1, None, "running", 1, T0, None, T0, None),
+        (2, 1, "w1", "process", 2, None, "canceled", 1, T0, None, T0 + dt.timedelta(hours=1), None),
+        (3, 1, "w2", "process", 3, None, "finished", 1, T0, T0, T0, None),
+        (4, 1, None, "process", 4, None, "failed", 1, T0, T0, T0 + dt.timedelta(days=5), None),
+    ], schemas.EXECUTIONS)
+    logs = _logs(spark, [(1, 3, "x", T0 + dt.timedelta(days=2)), (2, 3, "y", None), (3, 4, "z", T0)])
+    got = {r.worker_id: r for r in reports.worker_summary(ex, logs).collect()}
+    assert set(got) == {"w1", "w2"}
+    w1 = got["w1"]
+    assert (w1.total_jobs, w1.running_jobs, w1.finished_jobs, w1.failed_jobs, w1.skipped_jobs) == (2, 1, 0, 0, 0)
+    assert w1.last_seen == T0 + dt.timedelta(hours=1)
+    assert got["w2"].last_seen == T0 + dt.timedelta(days=2)

@@ -119,3 +119,11 @@ def test_tile_progress_adds_up(staged, executions):
     for row in w.tile_progress(staged, executions, 1).collect():
         total = row.not_started + row.running + row.canceled + row.failed + row.finished + row.skipped
         assert total == row.staged
+
+
+def test_empty_ledger_leaves_every_matching_scene(spark, staged):
+    empty = spark.createDataFrame([], schemas.EXECUTIONS)
+    ids = sorted(r.src_product_id for r in w.backlog(staged, empty).collect())
+    assert ids == [1, 2, 3, 4, 5, 6, 7]
+    first = w.next_batch(w.backlog(staged, empty), 3).orderBy("rank").collect()
+    assert [r.src_product_id for r in first] == [1, 3, 2]
