@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orbitledger.operators import catalog
 from orbitledger.plans import sql_parts as q
 from orbitledger.plans.common import Tables
+from orbitledger.sources.storage import fresh_location
 from orbitledger.sources.tables import write_snapshot
 
 # The example campaign's region: its tiles (the index spells one in lower case) and start day.
@@ -17,14 +18,32 @@ REGION_TILES = ("32VNM", "33wxq")
 REGION_AFTER = dt.date(2024, 6, 30)
 
 
-def scene_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the whole location index into typed scenes and store it as the scene catalog.
+CATALOG_COLUMNS = [*catalog.LOCATION_COLUMNS, "baseline", "acquisition_time", "tile_name", "product_uri"]
+
 
-    The catalog is written sorted by tile and sensing time inside each file, so Parquet
-    min/max statistics let tile and time filters skip row groups.
+def write_scene_catalog(typed: DataFrame, location: str) -> None:
+    """Store a typed catalog partitioned by sensing year, sorted by tile and time in each file.
+
+    Readers that filter on ``acquisition_year`` skip whole folders, and Parquet min/max
+    statistics let tile and time filters skip row groups. Sorting on the year first means
+    each task writes one year's file at a time; no shuffle is needed.
     """
+    with_year = typed.withColumn("acquisition_year", F.year("acquisition_time"))
+    ordered = with_year.sortWithinPartitions("acquisition_year", "tile_name", "acquisition_time")
+    ordered.write.mode("errorifexists").partitionBy("acquisition_year").parquet(location)
+
+
+def read_scene_catalog(spark: SparkSession, location: str) -> DataFrame:
+    """A stored catalog with its ``acquisition_year`` partition column (NULL for untimed scenes)."""
+    return spark.read.parquet(location)
+
+
+def scene_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the whole location index into typed scenes and store it as the scene catalog."""
     typed = catalog.scene_catalog(Tables(spark, tables_dir).scene_locations)
-    return write_snapshot(typed, "scene_catalog", sort_within=["tile_name", "acquisition_time"])
+    location = fresh_location(spark, "scene_catalog")
+    write_scene_catalog(typed, location)
+    return read_scene_catalog(spark, location).select(*CATALOG_COLUMNS)
 
 
 SCENE_CATALOG_SQL = f"""
