@@ -70,12 +70,16 @@ def feed_is_on(settings: DataFrame) -> DataFrame:
         & (F.get_json_object(F.col("value"), "$") == F.lit("on"))
         & F.col("value").rlike(r'^\s*"')
     )
-    return power.select(F.lit(True).alias("on")).limit(1)
+    return power.select(F.lit(True).alias("_feed_on")).limit(1)
 
 
 def gate_feed(work: DataFrame, settings: DataFrame) -> DataFrame:
-    """Pass ``work`` through only while the feed switch is on (missing or invalid means off)."""
-    # The flag side holds at most one row, so broadcasting it is always safe.
+    """Pass ``work`` through only while the feed switch is on (missing or invalid means off).
+
+    A semi join without a key against the flag, which holds at most one row (``limit(1)``):
+    broadcasting it is always safe, and each work row is checked against that single row,
+    which amounts to a filter. No shuffle of the work side is needed.
+    """
     return work.join(F.broadcast(feed_is_on(settings)), how="left_semi")
 
 

@@ -55,6 +55,12 @@ def test_next_batch_is_a_top_n(plans):
     assert "TakeOrderedAndProject" in plans["next_batch"]
 
 
+def test_feed_gate_broadcasts_at_most_one_row(plans):
+    plan = plans["next_batch"]
+    assert "BroadcastNestedLoopJoin BuildRight, LeftSemi" in plan
+    assert "GlobalLimit 1" in plan
+
+
 def test_lookups_are_equi_joins(plans):
     for name in ("counterparts", "match"):
         assert "NestedLoopJoin" not in plans[name]
