@@ -57,8 +57,9 @@ def test_next_batch_is_a_top_n(plans):
 
 def test_feed_gate_broadcasts_at_most_one_row(plans):
     plan = plans["next_batch"]
-    assert "BroadcastNestedLoopJoin BuildRight, LeftSemi" in plan
-    assert "GlobalLimit 1" in plan
+    assert "BroadcastNestedLoopJoin LeftSemi BuildRight" in plan
+    # The broadcast side is the settings flag cut to one row.
+    assert "GlobalLimit" in plan and "Arguments: 1" in plan
 
 
 def test_lookups_are_equi_joins(plans):
