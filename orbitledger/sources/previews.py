@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 PREVIEW_NAME = "overview.jpg"
 
 
-def _mapped(path: Column, prefix_map: dict[str, str]) -> Column:
-    out = path
+def map_uri(path: Column, prefix_map: dict[str, str]) -> Column:
+    """Rewrite the first matching prefix of ``prefix_map`` (list more specific prefixes first)."""
+    out = None
     for src, dst in prefix_map.items():
-        out = F.when(out.startswith(src), F.concat(F.lit(dst), F.substring(out, len(src) + 1, 1 << 30))).otherwise(out)
-    return out
+        rewritten = F.concat(F.lit(dst), F.substring(path, len(src) + 1, 1 << 30))
+        out = F.when(path.startswith(src), rewritten) if out is None else out.when(path.startswith(src), rewritten)
+    return path if out is None else out.otherwise(path)
 
 
 def _normalised(path: Column) -> Column:
@@ -42,7 +44,7 @@ def read_images(spark: SparkSession, roots: list[str], pattern: str = "*.jpg") -
 
 def attach_previews(wanted: DataFrame, images: DataFrame, prefix_map: dict[str, str] | None = None) -> DataFrame:
     """Join wanted preview paths (``job_id, kind, uri``) to image bytes and base64 text."""
-    mapped = wanted.withColumn("path", _normalised(_mapped(F.col("uri"), prefix_map or {})))
+    mapped = wanted.withColumn("path", _normalised(map_uri(F.col("uri"), prefix_map or {})))
     joined = mapped.join(images, "path", "left")
     return joined.select(
         "job_id", "kind", "uri", "content",
