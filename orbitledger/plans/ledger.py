@@ -8,6 +8,8 @@ an append-only log folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -317,7 +319,9 @@ UNION ALL SELECT id, 'missing location' FROM executions e
 """
 
 
-def append_logs(spark: SparkSession, log_paths: list[str], lines: DataFrame, now, append_dir: str | None = None):
+def append_logs(
+    spark: SparkSession, log_paths: list[str], lines: DataFrame, now: dt.datetime, append_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Append new lines (``job_id, message``) to a log table made of ``log_paths``.
 
     Lines without a job id or message are rejected. Accepted lines get fresh ids above the
