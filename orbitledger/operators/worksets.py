@@ -237,14 +237,15 @@ def tile_progress(staged: DataFrame, executions: DataFrame, processor_id: int) -
     mine = executions.where(F.col("processor_id") == F.lit(processor_id)).select(
         F.col("src_product_id").alias("id"), F.col("status").alias("job_status")
     )
-    joined = scenes.join(mine, "id", "left")
+    # Scenes are counted, not ledger rows, so a pair the ledger holds twice counts once.
+    joined = scenes.join(mine, "id", "left").select("tile_name", "id", "job_status").distinct()
     st = F.col("job_status")
 
-    def n(status: str) -> Column:
-        return F.count_if(st == F.lit(status)).alias(status)
+    def scenes_where(cond: Column, name: str) -> Column:
+        return F.count_distinct(F.when(cond, F.col("id"))).alias(name)
 
     return joined.groupBy("tile_name").agg(
-        F.count(F.lit(1)).alias("staged"),
-        F.count_if(st.isNull()).alias("not_started"),
-        n("running"), n("canceled"), n("failed"), n("finished"), n("skipped"),
+        F.count_distinct("id").alias("staged"),
+        scenes_where(st.isNull(), "not_started"),
+        *[scenes_where(st == F.lit(s), s) for s in ("running", "canceled", "failed", "finished", "skipped")],
     )

@@ -204,11 +204,12 @@ def tile_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tile_progress_sql(processor_id: int) -> str:
     """Reference SQL of the per-tile progress of a processor."""
     counts = ", ".join(
-        f"CAST(count(*) FILTER (WHERE e.status = '{s}') AS BIGINT) AS {s}"
+        f"CAST(count(DISTINCT s.id) FILTER (WHERE e.status = '{s}') AS BIGINT) AS {s}"
         for s in ("running", "canceled", "failed", "finished", "skipped")
     )
     return f"""
-SELECT s.tile_name, CAST(count(*) AS BIGINT) AS staged, CAST(count(*) FILTER (WHERE e.id IS NULL) AS BIGINT) AS not_started,
+SELECT s.tile_name, CAST(count(DISTINCT s.id) AS BIGINT) AS staged,
+  CAST(count(DISTINCT s.id) FILTER (WHERE e.id IS NULL) AS BIGINT) AS not_started,
   {counts}
 FROM (SELECT DISTINCT id, {q.tile('uri_body')} AS tile_name FROM staged_locations WHERE strpos(uri_body, 'MSIL1C_') > 0) s
 LEFT JOIN executions e ON e.src_product_id = s.id AND e.processor_id = {processor_id}

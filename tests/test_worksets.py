@@ -127,3 +127,13 @@ def test_empty_ledger_leaves_every_matching_scene(spark, staged):
     assert ids == [1, 2, 3, 4, 5, 6, 7]
     first = w.next_batch(w.backlog(staged, empty), 3).orderBy("rank").collect()
     assert [r.src_product_id for r in first] == [1, 3, 2]
+
+
+def test_tile_progress_counts_scenes_not_ledger_rows(spark, staged, executions):
+    doubled = executions.unionByName(
+        spark.createDataFrame([(104, 1, "w", "process", 6, None, "running", 1, T, T, T, None)], schemas.EXECUTIONS)
+    )
+    rows = {r.tile_name: r for r in w.tile_progress(staged, doubled, 1).collect()}
+    vuc = rows["33VUC"]
+    assert vuc.staged == 4
+    assert (vuc.failed, vuc.running, vuc.not_started) == (3, 1, 1)
