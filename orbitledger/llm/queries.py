@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orbitledger.llm import quality, toxicity
+from orbitledger.llm import quality, simhash, toxicity
 from orbitledger.sources.tables import table_path
 
 
@@ -22,3 +23,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the toxicity labels."""
     docs = table(spark, tables_dir, "documents")
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, table(spark, tables_dir, "labels")))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near copies it belongs to."""
+    found = simhash.near_duplicates(table(spark, tables_dir, "documents"))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
