@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitledger.llm import quality, simhash, toxicity
+from orbitledger.llm import decontamination, quality, simhash, toxicity
 from orbitledger.sources.tables import table_path
 
 
@@ -30,3 +30,18 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, tables_dir, "documents"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is verbatim benchmark text, and from how many items."""
+    docs, benchmark = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
+    found = decontamination.find_contamination(docs, benchmark)
+    names = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", names).cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
