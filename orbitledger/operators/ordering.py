@@ -61,9 +61,12 @@ def with_global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank")
 
 
 def with_rank_within(
-    df: DataFrame, group: list[str], order: list[Column], rank_col: str = "rank"
+    df: DataFrame, group: list[str], order: list[Column], rank_col: str = "rank", rank_type: str = "int"
 ) -> DataFrame:
-    """Add ``rank_col``: the 1-based position of each row inside its ``group`` under ``order``."""
+    """Add ``rank_col``: the 1-based position of each row inside its ``group`` under ``order``.
+
+    Use ``rank_type="bigint"`` where a group can have more than two billion rows.
+    """
     full_order = [F.col(g).asc_nulls_first() for g in group] + list(order)
     ranked = df.repartitionByRange(_partitions(df), *full_order).sortWithinPartitions(*full_order)
     ranked = _number_in_partitions(ranked, "_global", 0)
@@ -73,7 +76,7 @@ def with_rank_within(
     )
     joined = ranked.join(starts, [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)])
     return joined.select(
-        *df.columns, (F.col("_global") - F.col("_start") + 1).cast("int").alias(rank_col)
+        *df.columns, (F.col("_global") - F.col("_start") + 1).cast(rank_type).alias(rank_col)
     )
 
 
