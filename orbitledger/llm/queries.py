@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitledger.llm import decontamination, quality, simhash, toxicity
+from orbitledger.llm import decontamination, packing, quality, simhash, toxicity
 from orbitledger.sources.tables import table_path
 
 
@@ -45,3 +47,15 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", names).cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The JSON text of a tokenizer file; ``folder`` defaults to the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training sequence and place of every tokenised piece of every document."""
+    docs = table(spark, tables_dir, "documents")
+    return packing.pack(packing.token_pieces(docs, tokenizer_definition(), keep_ids=False))
