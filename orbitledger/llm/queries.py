@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitledger.llm import decontamination, packing, quality, simhash, toxicity
+from orbitledger.llm import decontamination, nearest, packing, quality, simhash, toxicity
 from orbitledger.sources.tables import table_path
 
 
@@ -59,3 +59,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training sequence and place of every tokenised piece of every document."""
     docs = table(spark, tables_dir, "documents")
     return packing.pack(packing.token_pieces(docs, tokenizer_definition(), keep_ids=False))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector (ids divisible by 20), among all vectors."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
