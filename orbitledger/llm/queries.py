@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitledger.llm import decontamination, nearest, packing, quality, simhash, toxicity
+from orbitledger.llm import decontamination, nearest, packing, quality, simhash, toxicity, warc
 from orbitledger.sources.tables import table_path
 
 
@@ -65,3 +65,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector (ids divisible by 20), among all vectors."""
     vectors = table(spark, tables_dir, "embeddings")
     return nearest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to web archives and report each record as read back from them."""
+    records = warc.read_archives(warc.write_archives(table(spark, tables_dir, "pages")))
+    return records.where(F.col("record_type") != "warcinfo").select(
+        warc.page_id_of(F.col("record_id")).cast("bigint").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_id_of(F.col("refers_to")).cast("bigint").alias("refers_to"),
+    )
