@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitledger.llm import decontamination, nearest, packing, quality, simhash, toxicity, warc
+from orbitledger.llm import chat, decontamination, nearest, packing, quality, simhash, toxicity, warc
 from orbitledger.sources.tables import table_path
 
 
@@ -77,3 +77,20 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         warc.page_id_of(F.col("refers_to")).cast("bigint").alias("refers_to"),
     )
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format plain-text conversations and describe each as read back from its formatted text."""
+    turns = conversations.select("conv_id", "turn", "role", chat.text_part(F.col("text")).alias("content"))
+    found = chat.format_conversations(turns).select(
+        "conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns"), chat.learned_text(F.col("pieces")).alias("learned")
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return found.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines).cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
