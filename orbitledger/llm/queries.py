@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitledger.llm import chat, decontamination, nearest, packing, quality, simhash, toxicity, warc
+from orbitledger.llm import chat, decontamination, language_model, nearest, packing, quality, simhash, toxicity, warc
 from orbitledger.sources.tables import table_path
 
 
@@ -94,3 +94,8 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned from nine tenths of them."""
+    return language_model.score_texts(table(spark, tables_dir, "documents"))
