@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitledger.llm import chat, decontamination, language_model, nearest, packing, quality, simhash, toxicity, warc
+from orbitledger.llm import chat, decontamination, language_model, main_text, nearest, packing, quality, simhash, toxicity, warc
 from orbitledger.sources.tables import table_path
 
 
@@ -99,3 +99,9 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a model learned from nine tenths of them."""
     return language_model.score_texts(table(spark, tables_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    found = main_text.extract_pages(table(spark, tables_dir, "pages"), main_text.fit_main_text())
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
