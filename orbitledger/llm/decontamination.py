@@ -88,6 +88,8 @@ class BenchmarkIndex:
         keys, suffixes = keys[order], suffixes[order]
         first = np.searchsorted(keys, self.low, side="left")
         count = np.searchsorted(keys, self.high, side="right") - first
+        if not count.any():
+            return
         suffix = np.repeat(np.arange(len(self.item)), count)
         at = suffixes[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)]
         # Hits of one item that advance together in both texts are one longer match.
