@@ -15,6 +15,7 @@ pieces are read once more at the end to look their ranks up in the list of runs.
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left, insort
 from collections import deque
 from collections.abc import Iterator
@@ -34,20 +35,26 @@ from orbitledger.sources.tables import write_snapshot
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-# Words remembered per worker process: about 200 MB when full, then started afresh.
-REMEMBERED_WORDS = 1_000_000
+# Words remembered per worker process: about 120 MB when full, then started afresh.
+REMEMBERED_WORDS = 600_000
+# The characters that stand for single bytes in a byte-level vocabulary: printable Latin-1
+# characters stand for themselves, the other bytes for the characters from 256 on, in order.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+_BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(_OTHERS)}
 
 
 class WordTokenizer:
     """Token ids of whole texts, remembering the ids of words seen before.
 
-    The tokenizer splits at white space before anything else, so the ids of a text are the
-    ids of its words one after another. A text that spells one of the special tokens is
-    given to the tokenizer as a whole.
+    Meant for byte-level tokenizers that lower-case and split at white space and between
+    letters and punctuation: the ids of a text are then the ids of its words one after
+    another. A text that spells one of the special tokens is given to the tokenizer whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
@@ -55,11 +62,7 @@ class WordTokenizer:
         words = [t.lower().split() for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list(set(chain.from_iterable(words)) - self.known.keys())
-        for n in range(0, len(new), 10_000):
-            part = new[n : n + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, found))
+        self._learn(set(chain.from_iterable(words)) - self.known.keys())
         ids = [np.frombuffer(b"".join(map(self.known.__getitem__, w)), dtype="<u4") for w in words]
         for n, text in enumerate(texts):
             if any(s in text for s in self.special):
@@ -67,6 +70,30 @@ class WordTokenizer:
                 ids[n] = np.array(whole.ids, dtype="<u4")
         return ids
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of new words.
+
+        Most new words are Latin letters with punctuation behind them. Letters go straight
+        to the vocabulary's merges, a third of the work of the whole tokenizer.
+        """
+        others, latin = set(), []
+        for word in words:
+            letters = word.rstrip(b".,!?;:")
+            text = letters.decode("utf-8", "replace")
+            if text.isalpha() and max(text) < "\u0180":
+                latin.append((word, text, word[len(letters) :]))
+                others.add(word[len(letters) :])
+            else:
+                others.add(word)
+        others = sorted(others - self.known.keys())
+        for n in range(0, len(others), 10_000):
+            part = others[n : n + 10_000]
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
+        for word, text, behind in latin:
+            spelled = text.lower().encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            self.known[word] = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes() + self.known[behind]
+
 
 @cache
 def _tokenizer(definition: str) -> WordTokenizer:
