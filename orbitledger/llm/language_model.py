@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from orbitledger.llm.labels import fold_of
 from orbitledger.sources.storage import fresh_location
 
-KEYS_PER_GROUP = 4_000_000
+KEYS_PER_GROUP = 1_000_000
+SHARD_TOKENS = 500_000  # a shard is closed once it has so many
 BUCKETS = 48  # contexts are grouped by the number of binary digits of their count
 BINS_PER_OCTAVE = 2
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
@@ -41,26 +43,33 @@ def _stored(df: DataFrame, kind: str) -> DataFrame:
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the words of each batch of documents; 0 is the end of a text."""
+    """Number the words of some hundred documents at a time; 0 is the end of a text."""
     for batch in batches:
-        numbers, tokens, sizes = {b"": 0}, [], []
-        number = numbers.setdefault
-        for text in batch.column("text").to_pylist():
-            words = (text or b"").lower().split()
-            tokens += [number(w, len(numbers)) for w in words]
-            tokens.append(0)
-            sizes.append(len(words) + 1)
-        # The last bit tells words (0) from pairs (1).
-        hashes = np.array([xxhash.xxh64_intdigest(w) for w in numbers], dtype=np.uint64) & ~np.uint64(1)
-        row = [
-            pa.array([uuid.uuid4().hex]),
-            _one(batch.column("doc_id")),
-            _one(batch.column("held_out")),
-            _one(pa.array(sizes, pa.int32())),
-            _one(pa.array(tokens, pa.int32())),
-            _one(pa.array(hashes.view(np.int64))),
-        ]
-        yield pa.RecordBatch.from_arrays(row, names=["shard", "doc_ids", "held_out", "sizes", "tokens", "words"])
+        start = 0
+        while start < batch.num_rows:
+            numbers, tokens, sizes = {b"": 0}, array("i"), []
+            number = numbers.setdefault
+            while start + len(sizes) < batch.num_rows and len(tokens) < SHARD_TOKENS:
+                words = (batch.column("text")[start + len(sizes)].as_py() or b"").lower().split()
+                tokens.extend([number(w, len(numbers)) for w in words])
+                tokens.append(0)
+                sizes.append(len(words) + 1)
+            # The last bit tells words (0) from pairs (1).
+            hashes = np.array([xxhash.xxh64_intdigest(w) for w in numbers], dtype=np.uint64) & ~np.uint64(1)
+            ids, held_out = (_one(pa.concat_arrays([batch.column(c).slice(start, len(sizes))])) for c in ("doc_id", "held_out"))
+            numbered = (np.array(sizes, dtype=np.int32), *_halves(np.asarray(tokens)), hashes.view(np.int64))
+            columns = [pa.array([uuid.uuid4().hex]), ids, held_out, *(_one(pa.array(v)) for v in numbered)]
+            yield pa.RecordBatch.from_arrays(columns, names=["shard", "doc_ids", "held_out", "sizes", "low", "high", "words"])
+            start += len(sizes)
+
+
+def _halves(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The low and high 16 bits; the high ones are nearly all 0, so they compress to nothing."""
+    return (numbers & 0xFFFF).astype(np.uint16).view(np.int16), (numbers >> 16).astype(np.int16)
+
+
+def _joined(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return low.view(np.uint16).astype(np.int64) | high.astype(np.int64) << 16
 
 
 def _one(values: pa.Array) -> pa.Array:
@@ -75,7 +84,7 @@ class _Shard:
         def values(name: str) -> np.ndarray:
             return row.column(name)[n].values.to_numpy(zero_copy_only=False)
 
-        self.sizes, self.tokens = values("sizes").astype(np.int64), values("tokens").astype(np.int64)
+        self.sizes, self.tokens = values("sizes").astype(np.int64), _joined(values("low"), values("high"))
         self.words = values("words").view(np.uint64)
         self.learned = ~np.repeat(values("held_out").astype(bool), self.sizes)
         # The word before the first one is the end of a text, which is also the last token of the one before.
@@ -109,18 +118,21 @@ def _with_totals(shards: DataFrame, groups: int) -> tuple[DataFrame, int]:
                 group = _groups(keys, groups)
                 order = np.argsort(group, kind="stable")
                 bounds = np.searchsorted(group[order], np.arange(groups + 1)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(bounds, pa.array(v[order])) for v in (keys.view(np.int64), seen)]
+                # Within a group of about a million keys, 48 bits tell them apart.
+                low, high = keys.astype(np.uint32).view(np.int32), (keys >> np.uint64(32)).astype(np.uint16).view(np.int16)
+                lists = [pa.ListArray.from_arrays(bounds, pa.array(v[order])) for v in (low, high, seen)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(groups)), pa.array([batch.column("shard")[n].as_py()] * groups), *lists],
-                    names=["group", "shard", "keys", "seen"],
+                    names=["group", "shard", "low", "high", "seen"],
                 )
 
     def add_up(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        keys, seen = (np.concatenate([v.values.to_numpy() for v in table[name]]) for name in ("keys", "seen"))
+        low, high, seen = (np.concatenate([v.values.to_numpy() for v in table[name]]) for name in ("low", "high", "seen"))
+        keys = low.view(np.uint32).astype(np.int64) | high.view(np.uint16).astype(np.int64) << 32
         distinct, place = np.unique(keys, return_inverse=True)
         totals = np.bincount(place, seen, len(distinct)).astype(np.int64)
-        bounds = np.cumsum([0, *(len(v) for v in table["keys"])]).astype(np.int32)
+        bounds = np.cumsum([0, *(len(v) for v in table["low"])]).astype(np.int32)
         known = np.zeros(table.num_rows, dtype=np.int64)
         known[0] = np.count_nonzero(totals[distinct & 1 == 0])
         columns = [table["shard"], table["group"], pa.array(known), pa.ListArray.from_arrays(bounds, pa.array(totals[place]))]
@@ -132,16 +144,16 @@ def _with_totals(shards: DataFrame, groups: int) -> tuple[DataFrame, int]:
         parts = parts.sort_by("group").combine_chunks()
         totals = np.empty(len(group), dtype=np.int64)
         totals[np.argsort(group, kind="stable")] = np.concatenate([v.values.to_numpy() for v in parts["totals"]])
-        columns = [*(shard[c].combine_chunks() for c in ("doc_ids", "held_out", "sizes", "tokens"))]
+        columns = [*(shard[c].combine_chunks() for c in ("doc_ids", "held_out", "sizes", "low", "high"))]
         columns += [_one(pa.array(totals[: len(own.words)])), _one(pa.array(totals[len(own.words) :][own.pair_of]))]
-        return pa.table(columns, names=["doc_ids", "held_out", "sizes", "tokens", "word_totals", "pair_totals"])
+        return pa.table(columns, names=["doc_ids", "held_out", "sizes", "low", "high", "word_totals", "pair_totals"])
 
     kinds = dict(shards.dtypes)
-    sent = shards.mapInArrow(send, "group bigint, shard string, keys array<bigint>, seen array<int>")
+    sent = shards.mapInArrow(send, "group bigint, shard string, low array<int>, high array<smallint>, seen array<int>")
     summed = sent.groupBy("group").applyInArrow(add_up, "shard string, group bigint, known_words bigint, totals array<bigint>")
     summed = _stored(summed, "ngram_totals")
     result = (
-        f"doc_ids {kinds['doc_ids']}, held_out array<boolean>, sizes array<int>, tokens array<int>, "
+        f"doc_ids {kinds['doc_ids']}, held_out array<boolean>, sizes array<int>, low array<smallint>, high array<smallint>, "
         "word_totals array<bigint>, pair_totals array<bigint>"
     )
     joined = shards.groupBy("shard").cogroup(summed.drop("known_words").groupBy("shard")).applyInArrow(attach, result)
@@ -156,9 +168,9 @@ class _Counted:
             return batch.column(name)[n].values.to_numpy(zero_copy_only=False)
 
         self.ids, self.held_out = batch.column("doc_ids")[n].values, batch.column("held_out")[n].values
-        self.sizes, tokens, words = values("sizes").astype(np.int64), values("tokens"), values("word_totals")
+        self.sizes, tokens, words = values("sizes").astype(np.int64), _joined(values("low"), values("high")), values("word_totals")
         self.pair, self.word = values("pair_totals"), words[tokens]
-        self.context = words[np.concatenate([[0], tokens[:-1]]).astype(np.int64)]
+        self.context = words[np.concatenate([[0], tokens[:-1]])]
 
 
 def _bucket(count: np.ndarray) -> np.ndarray:
@@ -215,10 +227,11 @@ def score_texts(docs: DataFrame, held_out_folds: int = 10) -> DataFrame:
     held_out = F.coalesce(fold_of(F.col("doc_id"), held_out_folds) == 0, F.lit(False)).alias("held_out")
     kind = dict(docs.dtypes)["doc_id"]
     texts = docs.select("doc_id", held_out, F.col("text").cast("binary").alias("text"))
-    schema = f"shard string, doc_ids array<{kind}>, held_out array<boolean>, sizes array<int>, tokens array<int>, words array<bigint>"
+    numbers = "sizes array<int>, low array<smallint>, high array<smallint>, words array<bigint>"
+    schema = f"shard string, doc_ids array<{kind}>, held_out array<boolean>, {numbers}"
     shards = _stored(texts.mapInArrow(_shards, schema), "numbered_texts")
     learned = F.zip_with("sizes", "held_out", lambda n, h: F.when(h, 0).otherwise(n))
-    sums = shards.select(F.size("tokens").alias("n"), F.aggregate(learned, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("l"))
+    sums = shards.select(F.size("low").alias("n"), F.aggregate(learned, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("l"))
     everything, tokens = (x or 0 for x in sums.agg(F.sum("n"), F.sum("l")).first())
     counted, words = _with_totals(shards, groups=1 + everything // KEYS_PER_GROUP)
     weights = _learn_weights(counted, tokens, words)

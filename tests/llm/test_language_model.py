@@ -22,8 +22,9 @@ def _chained(draw: random.Random) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("shard_tokens", [1_500_000, 50])
+@pytest.mark.parametrize("shard_tokens", [500_000, 50])
 def test_counts_are_exact_and_pairs_help(spark, monkeypatch, shard_tokens):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", shard_tokens)
     draw = random.Random(4)
     rows = ODD_ROWS + [(n, _chained(draw)) for n in range(100, 500)]
     got = language_model.score_texts(documents(spark, rows)).collect()
