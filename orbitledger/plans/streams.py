@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitledger import schemas
+from orbitledger.operators import worksets
 from orbitledger.plans.clouds import CLOUD_SKIPS_SQL
 from orbitledger.plans.common import Tables
 from orbitledger.plans.ledger import apply_outcomes_sql
@@ -20,7 +21,8 @@ from orbitledger.streaming import jobs
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return jobs.read_stream(spark, tables_dir, schemas.TABLES[name], file_glob=f"{name}.parquet")
+    # As a pattern the path may be a single file as well as a folder of part files.
+    return jobs.read_stream(spark, f"{tables_dir.rstrip('/')}/{{{name}.parquet}}", schemas.TABLES[name])
 
 
 def stream_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def stream_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     run = jobs.StreamRun.fresh(spark, "backlog")
     jobs.start_backlog(_stream(spark, tables_dir, "staged_locations"), t.executions, run)
-    return spark.read.parquet(run.output)
+    return spark.read.schema(worksets.BACKLOG_SCHEMA).parquet(run.output)
 
 
 def _apply_stream(spark: SparkSession, tables_dir: str) -> jobs.OutcomeApplier:
