@@ -16,6 +16,9 @@ from orbitledger.functions import uri
 from orbitledger.operators.ordering import top_n_ranked
 
 BACKLOG_COLUMNS = ["src_product_id", "product_uri", "tile_name", "acquisition_time"]
+BACKLOG_SCHEMA = "src_product_id bigint, product_uri string, tile_name string, acquisition_time timestamp_ntz"
+# A whole value that is one JSON string; Spark's own JSON functions ignore text behind it.
+JSON_STRING = r'^\s*"([^"\\]|\\.)*"\s*\z'
 
 
 def staged_bodies(staged: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def feed_is_on(settings: DataFrame) -> DataFrame:
     power = settings.where(
         (F.col("variable_name") == F.lit("power"))
         & (F.get_json_object(F.col("value"), "$") == F.lit("on"))
-        & F.col("value").rlike(r'^\s*"')
+        & F.col("value").rlike(JSON_STRING)
     )
     return power.select(F.lit(True).alias("_feed_on")).limit(1)
 
@@ -237,15 +240,13 @@ def tile_progress(staged: DataFrame, executions: DataFrame, processor_id: int) -
     mine = executions.where(F.col("processor_id") == F.lit(processor_id)).select(
         F.col("src_product_id").alias("id"), F.col("status").alias("job_status")
     )
-    # Scenes are counted, not ledger rows, so a pair the ledger holds twice counts once.
-    joined = scenes.join(mine, "id", "left").select("tile_name", "id", "job_status").distinct()
-    st = F.col("job_status")
-
-    def scenes_where(cond: Column, name: str) -> Column:
-        return F.count_distinct(F.when(cond, F.col("id"))).alias(name)
-
-    return joined.groupBy("tile_name").agg(
-        F.count_distinct("id").alias("staged"),
-        scenes_where(st.isNull(), "not_started"),
-        *[scenes_where(st == F.lit(s), s) for s in ("running", "canceled", "failed", "finished", "skipped")],
+    # A scene may have several jobs: bring them to one row per scene, then count plainly.
+    statuses = ("running", "canceled", "failed", "finished", "skipped")
+    per_scene = scenes.join(mine, "id", "left").groupBy("tile_name", "id").agg(
+        (F.count("job_status") == 0).alias("not_started"),
+        *[F.coalesce(F.bool_or(F.col("job_status") == s), F.lit(False)).alias(s) for s in statuses],
+    )
+    return per_scene.groupBy("tile_name").agg(
+        F.count(F.lit(1)).alias("staged"),
+        *[F.count_if(F.col(c)).alias(c) for c in ("not_started", *statuses)],
     )

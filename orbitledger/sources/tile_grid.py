@@ -27,13 +27,18 @@ class TileGridError(ValueError):
 def read_tile_grid(docs: DataFrame, doc_name: str) -> DataFrame:
     """One row per tile name of a grid document, with the geometry of its last occurrence.
 
-    Fails when no document has that name or its body is not a valid JSON array.
+    Fails when no document has that name, or when its body is anything but one valid JSON
+    array of objects with a geometry.
     """
+    body = F.trim(F.translate("body", "\t\r\n", "   "))
+    # Spark ignores text behind a value. As the only element of an outer array it is noticed.
+    outer = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{GRID_SCHEMA}>", {"allowSingleQuotes": "false"})
     doc = docs.where(F.col("doc_name") == F.lit(doc_name)).select(
-        F.from_json(F.col("body"), GRID_SCHEMA).alias("tiles")
+        F.when(body.startswith("[") & (F.size(outer) == 1), F.get(outer, F.lit(0))).alias("tiles")
     )
+    complete = F.forall("tiles", lambda tile: tile["geometry"].isNotNull())
     # doc_name is unique, so this check reads at most one row.
-    check = doc.select(F.col("tiles").isNotNull().alias("ok")).limit(1).collect()
+    check = doc.select(F.coalesce(complete, F.lit(False)).alias("ok")).limit(1).collect()
     if not check:
         raise TileGridError(f"no tile grid document named {doc_name!r}")
     if not check[0]["ok"]:

@@ -58,3 +58,27 @@ def test_invalid_or_unknown_document_fails(docs):
         tile_grid.read_tile_grid(docs, "broken.json")
     with pytest.raises(tile_grid.TileGridError):
         tile_grid.read_tile_grid(docs, "missing.json")
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        '{"name": "A", "geometry": "[1, 2]"}',
+        '[{"name": "A", "geometry": "[1, 2]"}] trailing',
+        '[{"name": "A", "geometry": "[1, 2]"}], "x": [1]',
+        "[{'name': 'A', 'geometry': '[1, 2]'}]",
+        '[{"name": "A"}]',
+        '[{"name": "A", "geometry": null}]',
+        "[1]",
+        "",
+    ],
+)
+def test_other_json_and_bad_json_are_refused(spark, body):
+    docs = spark.createDataFrame([("x", body)], schemas.TILE_GRID_DOCS)
+    with pytest.raises(tile_grid.TileGridError):
+        tile_grid.read_tile_grid(docs, "x")
+
+
+def test_white_space_around_the_array_is_fine(spark):
+    docs = spark.createDataFrame([("x", '\n [{"name": "A", "geometry": "[1, 2]"}]\r\n')], schemas.TILE_GRID_DOCS)
+    assert [r.name for r in tile_grid.read_tile_grid(docs, "x").collect()] == ["A"]

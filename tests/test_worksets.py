@@ -19,9 +19,13 @@ def _body(tile: str, stamp: str, n: int) -> str:
 
 # Made-up staged scenes: id -> (tile, sensing stamp); 4 appears twice, 7 has no tile.
 SCENES = {
-    1: ("33VUC", "20230819T101609"), 2: ("33VUC", "20230708T102601"), 3: ("33VUC", "20230819T101609"),
-    4: ("33VUD", "20230819T101609"), 5: ("33VUD", "20220720T101611"), 6: ("33VUC", "20220720T101611"),
-    7: ("3VUX", "20230101T000000"),
+    1: ("18LVK", "20250611T143702"),
+    2: ("18LVK", "20250611T143702"),
+    3: ("18LVK", "20251002T150119"),
+    4: ("52TEN", "20240127T021955"),
+    5: ("18LVK", "20230914T144210"),
+    6: ("52TEN", "20241220T020838"),
+    7: ("9QZ", "20220505T120000"),
 }
 
 
@@ -66,7 +70,8 @@ def test_pattern_wildcards(staged, executions):
 
 
 @pytest.mark.parametrize("value, on", [('"on"', True), ('"off"', False), ("on", False), ('"ON"', False),
-                                       (None, False), ('{"on": 1}', False), ('["on"]', False)])
+                                       (None, False), ('{"on": 1}', False), ('["on"]', False),
+                                       ('"on" junk', False), ('"on""on"', False), (' "on" ', True), ("'on'", False)])
 def test_feed_switch(spark, staged, executions, value, on):
     gated = w.gate_feed(w.backlog(staged, executions), _settings(spark, value))
     assert (gated.count() > 0) == on
@@ -75,8 +80,8 @@ def test_feed_switch(spark, staged, executions, value, on):
 def test_next_batch_order_and_tie_break(spark, staged, executions):
     feed = w.backlog(staged.where("id <> 7"), executions.where("id = 101"))
     ranked = [(r.rank, r.src_product_id) for r in w.next_batch(feed, 5).orderBy("rank").collect()]
-    # Tiles in order, newest first, equal times by id; ties between 1 and 3 go to 1.
-    assert ranked == [(1, 1), (2, 3), (3, 2), (4, 6), (5, 4)]
+    # Tiles in order, newest first; 1 and 2 were sensed together, so the lower id goes first.
+    assert ranked == [(1, 3), (2, 1), (3, 2), (4, 6), (5, 4)]
 
 
 def test_next_batch_does_not_depend_on_partitioning(spark, staged, executions):
@@ -92,7 +97,7 @@ def test_next_batch_does_not_depend_on_partitioning(spark, staged, executions):
 def test_caller_priority(spark, staged, executions):
     feed = w.backlog(staged, executions.where("id = 101"))
     by_time = w.next_batch(feed, 2, w.priority_from([("acquisition_time", "asc")])).orderBy("rank").collect()
-    assert [r.src_product_id for r in by_time] == [6, 7]
+    assert [r.src_product_id for r in by_time] == [7, 4]
     by_fn = w.next_batch(feed, 1, lambda df: df.withColumn("priority", -F.col("src_product_id")))
     assert [r.src_product_id for r in by_fn.collect()] == [7]
 
@@ -126,7 +131,7 @@ def test_empty_ledger_leaves_every_matching_scene(spark, staged):
     ids = sorted(r.src_product_id for r in w.backlog(staged, empty).collect())
     assert ids == [1, 2, 3, 4, 5, 6, 7]
     first = w.next_batch(w.backlog(staged, empty), 3).orderBy("rank").collect()
-    assert [r.src_product_id for r in first] == [1, 3, 2]
+    assert [r.src_product_id for r in first] == [3, 1, 2]
 
 
 def test_tile_progress_counts_scenes_not_ledger_rows(spark, staged, executions):
@@ -134,6 +139,6 @@ def test_tile_progress_counts_scenes_not_ledger_rows(spark, staged, executions):
         spark.createDataFrame([(104, 1, "w", "process", 6, None, "running", 1, T, T, T, None)], schemas.EXECUTIONS)
     )
     rows = {r.tile_name: r for r in w.tile_progress(staged, doubled, 1).collect()}
-    vuc = rows["33VUC"]
-    assert vuc.staged == 4
-    assert (vuc.failed, vuc.running, vuc.not_started) == (3, 1, 1)
+    doubled_tile, other = rows["52TEN"], rows["18LVK"]
+    assert (doubled_tile.staged, doubled_tile.failed, doubled_tile.running, doubled_tile.not_started) == (2, 1, 1, 1)
+    assert (other.staged, other.failed, other.running, other.not_started) == (4, 2, 0, 2)
