@@ -3,21 +3,26 @@
     python -m orbitledger list
     python -m orbitledger run product_report --tables /data/campaign --out /data/reports/product_report
     python -m orbitledger run status_counts --tables /data/campaign --show 20
+    python -m orbitledger run claim_new_work --tables /data/campaign --out /data/claims/today \\
+        --set processor_id=2 --set worker_id=night-1 --set n=500 --set now=2026-09-01T06:00:00 --set state_dir=/data/state
 
 A job reads the tables of ``--tables`` (one ``<name>.parquet`` per table) and either writes
 its result as Parquet to ``--out`` (a new folder) or prints the first rows. Jobs that change
-tables write their new snapshots under ``spark.checkpoint.dir``; pass it with ``--conf``.
+tables write new versions of them to ``state_dir``, where the next job finds them; without
+one, changes stay in a private folder under ``spark.checkpoint.dir`` (pass it with ``--conf``).
+``--set`` gives a job's own parameters; ``list`` shows them with their defaults.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 import inspect
 import sys
 from collections.abc import Callable
 
-PLAN_MODULES = ("catalog", "tiles", "worksets", "ledger", "reports", "clouds", "purge", "streams")
+PLAN_MODULES = ("catalog", "tiles", "worksets", "ledger", "workers", "reports", "history", "clouds", "purge", "rebuild", "streams")
 
 
 def jobs() -> dict[str, Callable]:
@@ -36,6 +41,20 @@ def jobs() -> dict[str, Callable]:
     return found
 
 
+def parameters(job: Callable, given: list[str]) -> dict[str, object]:
+    """``name=value`` texts as arguments of ``job``, converted to the types it declares."""
+    kinds = {"int": int, "float": float, "str": str, "dt.date": dt.date.fromisoformat, "dt.datetime": dt.datetime.fromisoformat}
+    known = list(inspect.signature(job).parameters.values())[2:]
+    declared = {p.name: str(p.annotation).removesuffix(" | None") for p in known}
+    found = {}
+    for item in given:
+        name, _, value = item.partition("=")
+        if declared.get(name) not in kinds:
+            raise ValueError(f"{job.__name__} has no parameter {name!r}; it takes {', '.join(declared) or 'none'}")
+        found[name] = kinds[declared[name]](value)
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="orbitledger", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -47,6 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--master", help="Spark master, when not set by the launcher")
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
+    run.add_argument("--set", action="append", default=[], help="a parameter of the job, name=value", dest="given")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -54,16 +74,24 @@ def main(argv: list[str] | None = None) -> int:
         for name in sorted(registry):
             doc = (inspect.getdoc(registry[name]) or "").splitlines()
             print(f"{name:28s} {doc[0] if doc else ''}")
+            for p in list(inspect.signature(registry[name]).parameters.values())[2:]:
+                print(f"{'':30s}{p.name} = {p.default}")
         return 0
     if args.job not in registry:
         print(f"unknown job {args.job!r}; see `python -m orbitledger list`", file=sys.stderr)
         return 2
 
+    try:
+        given = parameters(registry[args.job], args.given)
+    except ValueError as error:
+        print(error, file=sys.stderr)
+        return 2
+
     from orbitledger.session import build_session
 
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, app_name=f"orbitledger-{args.job}", conf=conf)
-    result = registry[args.job](spark, args.tables)
+    result = registry[args.job](spark, args.tables, **given)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

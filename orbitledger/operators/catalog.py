@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitledger.functions import uri
@@ -117,10 +117,50 @@ def scene_coverage_by_tile(locations: DataFrame, staged: DataFrame) -> DataFrame
     ).where(F.col("tile_name").isNotNull())
     staged_ids = staged.select(F.col("id").alias("staged_id")).distinct()
     flagged = scenes.join(staged_ids, scenes["id"] == staged_ids["staged_id"], "left")
-    return flagged.groupBy("tile_name").agg(
+    # Index ids are unique, so scenes are counted plainly; grouping by day first gives the days.
+    by_day = flagged.groupBy("tile_name", F.to_date("t").alias("day")).agg(
         F.count(F.lit(1)).alias("scenes"),
-        F.count_distinct("staged_id").alias("staged"),
-        F.count_distinct(F.to_date("t")).alias("days"),
+        F.count("staged_id").alias("staged"),
         F.min("t").alias("first_time"),
         F.max("t").alias("last_time"),
     )
+    return by_day.groupBy("tile_name").agg(
+        F.sum("scenes").alias("scenes"),
+        F.sum("staged").alias("staged"),
+        F.count("day").alias("days"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    )
+
+
+def _sensed_scenes(locations: DataFrame) -> DataFrame:
+    """Level-1C index rows with a tile."""
+    body = F.col("uri_body")
+    rows = locations.where(F.instr(body, uri.L1C_MARKER) > 0).select(
+        "id", uri.tile_name(body).alias("tile_name"), uri.acquisition_time(body).alias("acquisition_time"), uri.product_uri(body).alias("product_uri")
+    )
+    return rows.where(F.col("tile_name").isNotNull())
+
+
+def sensing_gaps(locations: DataFrame, min_days: int) -> DataFrame:
+    """Per tile, pairs of neighbouring sensing days more than ``min_days`` apart.
+
+    Scenes are reduced to distinct days first, so a tile has some thousand rows at most.
+    """
+    days = _sensed_scenes(locations).select("tile_name", F.to_date("acquisition_time").alias("gap_from")).dropna().distinct()
+    following = F.lead("gap_from").over(Window.partitionBy("tile_name").orderBy("gap_from"))
+    gaps = days.withColumn("gap_to", following).withColumn("gap_days", F.datediff("gap_to", "gap_from"))
+    return gaps.where(F.col("gap_days") > min_days)
+
+
+def scenes_in_area(locations: DataFrame, bounds: DataFrame, min_x: float, min_y: float, max_x: float, max_y: float) -> DataFrame:
+    """Level-1C scenes whose tile touches a box in degrees, with the share of the tile inside it.
+
+    ``bounds`` holds one bounding box per tile name.
+    """
+    wide = F.least("max_x", F.lit(max_x)) - F.greatest("min_x", F.lit(min_x))
+    high = F.least("max_y", F.lit(max_y)) - F.greatest("min_y", F.lit(min_y))
+    area = (F.col("max_x") - F.col("min_x")) * (F.col("max_y") - F.col("min_y"))
+    near = bounds.where((wide >= 0) & (high >= 0)).select("name", F.when(area != 0, wide * high / area).alias("covered"))
+    scenes = _sensed_scenes(locations).join(near, F.col("tile_name") == F.col("name"))
+    return scenes.select("id", "tile_name", "acquisition_time", "product_uri", "covered")

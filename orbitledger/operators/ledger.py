@@ -20,8 +20,7 @@ LEDGER_COLUMNS = [f.name for f in schemas.EXECUTIONS.fields]
 OUTCOME_COLUMNS = [f.name for f in schemas.OUTCOMES.fields]
 
 
-def _ts(value: dt.datetime) -> Column:
-    return uri.wall_clock(value)
+_ts = uri.wall_clock
 
 
 def max_id(df: DataFrame, column: str = "id") -> int:
@@ -85,6 +84,19 @@ def _judged_outcomes(executions: DataFrame, outcomes: DataFrame) -> DataFrame:
     return judged.select(*OUTCOME_COLUMNS, valid.alias("_valid"), reason.alias("_reason"))
 
 
+def judge_outcomes(executions: DataFrame, outcomes: DataFrame, order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:
+    """Every distinct report with ``reason``: why the guard refuses it, or null if it is applied.
+
+    Per job the valid report first by ``order`` is applied. Store the result when both the
+    applied and the refused reports are needed, so that the guard works once.
+    """
+    judged = _judged_outcomes(executions, outcomes)
+    first = judged.where("_valid").groupBy(F.col("job_id").alias("_job")).agg(F.min(F.struct(*order)).alias("_first"))
+    wins = F.col("_valid") & (F.col("_first") == F.struct(*order))
+    joined = judged.join(first, F.col("job_id") == F.col("_job"), "left")
+    return joined.select(*OUTCOME_COLUMNS, F.when(~F.coalesce(wins, F.lit(False)), F.col("_reason")).alias("reason"))
+
+
 def winning_outcomes(executions: DataFrame, outcomes: DataFrame, order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:
     """Per job, the valid report first by ``order`` (by default ``ts``, then ``seq``): the one applied.
 
@@ -125,9 +137,7 @@ def apply_outcomes(executions: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def rejected_outcomes(executions: DataFrame, outcomes: DataFrame, order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:
     """Every distinct report that is not applied, with the reason the guard gives."""
-    judged = _judged_outcomes(executions, outcomes)
-    winners = winning_outcomes(executions, outcomes, order).select("seq")
-    return judged.join(winners, "seq", "left_anti").select(*OUTCOME_COLUMNS, F.col("_reason").alias("reason"))
+    return judge_outcomes(executions, outcomes, order).where(F.col("reason").isNotNull())
 
 
 FINAL_STATUS_TEXT = "Final status set to "
@@ -199,6 +209,23 @@ def reassign_log_lines(executions: DataFrame, candidates: DataFrame, new_id: int
     return jobs.select("job_id", _ts(now).alias("ts"), message.alias("message"))
 
 
+STALE_ERROR = "TimeoutError,no activity"
+
+
+def release_stale(executions: DataFrame, stale: DataFrame, now: dt.datetime) -> DataFrame:
+    """Fail the listed running jobs (column ``job_id``), so that they can be retried."""
+    c = stale.select(F.col("job_id").alias("_cjob")).distinct()
+    joined = executions.select(*LEDGER_COLUMNS).join(c, F.col("id") == F.col("_cjob"), "left")
+    hit = F.col("_cjob").isNotNull()
+    updates = {
+        "status": F.when(hit, F.lit("failed")).otherwise(F.col("status")),
+        "err_msg": F.when(hit, F.lit(STALE_ERROR)).otherwise(F.col("err_msg")),
+        "finished_time": F.when(hit, _ts(now)).otherwise(F.col("finished_time")),
+        "updated_at": F.when(hit, _ts(now)).otherwise(F.col("updated_at")),
+    }
+    return joined.select(*[updates.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS])
+
+
 def drop_deleted(executions: DataFrame) -> DataFrame:
     """Remove rows whose ``delete`` action has finished; NULL actions stay."""
     done = (F.col("action") == F.lit("delete")) & (F.col("status") == F.lit("finished"))
@@ -222,17 +249,19 @@ def new_log_rows(logs: DataFrame, lines: DataFrame, now: dt.datetime) -> tuple[D
 
 def ledger_audit(executions: DataFrame, locations: DataFrame) -> DataFrame:
     """Every ledger row that breaks a rule, once per problem found."""
-    status_bad = executions.where(
-        F.col("status").isNull() | ~F.col("status").isin(list(schemas.STATUSES))
-    ).select(F.col("id").alias("job_id"), F.lit("bad status").alias("problem"))
-    action_bad = executions.where(
-        F.col("action").isNotNull() & ~F.col("action").isin(list(schemas.ACTIONS))
-    ).select(F.col("id").alias("job_id"), F.lit("bad action").alias("problem"))
-    pairs = executions.groupBy("processor_id", "src_product_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    dup = executions.join(
-        pairs, ["processor_id", "src_product_id"], "left_semi"
-    ).select(F.col("id").alias("job_id"), F.lit("duplicate product").alias("problem"))
-    missing = executions.join(
-        locations.select(F.col("id").alias("src_product_id")), "src_product_id", "left_anti"
-    ).select(F.col("id").alias("job_id"), F.lit("missing location").alias("problem"))
-    return status_bad.unionByName(action_bad).unionByName(dup).unionByName(missing)
+    known_status = F.col("status").isNotNull() & F.col("status").isin(list(schemas.STATUSES))
+    known_action = F.col("action").isNull() | F.col("action").isin(list(schemas.ACTIONS))
+    pairs = executions.groupBy("processor_id", "src_product_id").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = pairs.where("_n > 1").select("processor_id", "src_product_id", F.lit(True).alias("_repeated"))
+    found = locations.select(F.col("id").alias("src_product_id"), F.lit(True).alias("_found"))
+    rows = executions.select("id", "processor_id", "src_product_id", "status", "action")
+    rows = rows.join(repeated, ["processor_id", "src_product_id"], "left").join(found, "src_product_id", "left")
+    problems = F.array_compact(
+        F.array(
+            F.when(~known_status, F.lit("bad status")),
+            F.when(~known_action, F.lit("bad action")),
+            F.when(F.col("_repeated"), F.lit("duplicate product")),
+            F.when(F.col("_found").isNull(), F.lit("missing location")),
+        )
+    )
+    return rows.select(F.col("id").alias("job_id"), F.explode(problems).alias("problem"))

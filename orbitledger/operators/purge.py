@@ -73,7 +73,7 @@ def purge_since(
         purged = purged_since(datasets, day)
     reset = reset_product_extents(summaries, purged)
     return {
-        "datasets": datasets.join(purged.select("id"), "id", "left_anti").select(*datasets.columns),
+        "datasets": datasets.where(F.coalesce(F.to_date("added") < F.lit(day), F.lit(True))),
         "scene_locations": without_datasets(locations, purged),
         "dataset_lineage": lineage_without(lineage, purged),
         "dataset_spatial": spatial_without(spatial, purged),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orbitledger import schemas
 from orbitledger.functions import uri
+from orbitledger.sources.tables import write_snapshot
 from orbitledger.operators.ordering import with_rank_within
 
 
@@ -121,14 +122,15 @@ def worker_summary(executions: DataFrame, logs: DataFrame) -> DataFrame:
 def duration_histogram(report: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width bins over the whole seconds of timed jobs, empty bins kept.
 
-    The two edges come from one aggregation (a single row); values are binned with an
-    integer formula and counted with partial aggregation, then joined to the ``bins`` rows.
+    Jobs are first counted per whole second. That small table is stored, so the report is
+    worked out once for both the edges and the bins.
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
     spark = report.sparkSession
-    x = report.select(F.col("elapsed_seconds").alias("x")).where(F.col("x").isNotNull())
-    stats = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    seconds = report.where(F.col("elapsed_seconds").isNotNull()).groupBy(F.col("elapsed_seconds").alias("x"))
+    x = write_snapshot(seconds.agg(F.count(F.lit(1)).alias("jobs")), "jobs_per_second")
+    stats = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.sum("jobs").alias("n")).first()
     schema = "bin int, lo double, hi double, label string, count bigint"
     if stats is None or not stats["n"]:
         return spark.createDataFrame([], schema)
@@ -140,7 +142,7 @@ def duration_histogram(report: DataFrame, bins: int = 50) -> DataFrame:
         a, b = float(lo0), float(hi0)
         exact = F.expr(f"((x - {lo0}) * {bins}) div {hi0 - lo0}")
         bin_of = F.least(F.lit(bins - 1), exact)
-    counts = x.groupBy(bin_of.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = x.groupBy(bin_of.cast("int").alias("bin")).agg(F.sum("jobs").alias("count"))
     width = (b - a) / bins
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     lo = F.lit(a) + F.col("bin") * F.lit(width)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from orbitledger.operators import catalog
 from orbitledger.plans import sql_parts as q
 from orbitledger.plans.common import Tables
+from orbitledger.plans.tiles import GRID_DOC, TILE_BOUNDS_SQL
+from orbitledger.sources import tile_grid
 from orbitledger.sources.storage import fresh_location
 from orbitledger.sources.tables import write_snapshot
 
@@ -138,6 +140,59 @@ FROM s LEFT JOIN st ON st.id = s.id WHERE tile_name IS NOT NULL GROUP BY tile_na
 """
 
 
+def sensing_gaps(spark: SparkSession, tables_dir: str, min_days: int = 30) -> DataFrame:
+    """Periods of more than ``min_days`` days without an indexed scene, per tile."""
+    return catalog.sensing_gaps(Tables(spark, tables_dir).scene_locations, min_days)
+
+
+SENSING_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT {q.tile('uri_body')} AS tile_name, CAST({q.acquisition('uri_body')} AS DATE) AS day
+           FROM scene_locations WHERE strpos(uri_body, 'MSIL1C_') > 0),
+g AS (SELECT tile_name, day AS gap_from, lead(day) OVER (PARTITION BY tile_name ORDER BY day) AS gap_to
+      FROM d WHERE tile_name IS NOT NULL AND day IS NOT NULL)
+SELECT tile_name, gap_from, gap_to, CAST(gap_to - gap_from AS INTEGER) AS gap_days FROM g WHERE gap_to - gap_from > 30
+"""
+
+
+def scenes_in_area(
+    spark: SparkSession, tables_dir: str, doc_name: str = GRID_DOC,
+    min_x: float = 5.0, min_y: float = 60.0, max_x: float = 12.0, max_y: float = 69.5,
+) -> DataFrame:
+    """Level-1C scenes whose tile touches a box in degrees, with the share of the tile inside."""
+    t = Tables(spark, tables_dir)
+    bounds = tile_grid.tile_bounds(tile_grid.read_tile_grid(t.tile_grid_docs, doc_name))
+    return catalog.scenes_in_area(t.scene_locations, bounds, min_x, min_y, max_x, max_y)
+
+
+SCENES_IN_AREA_SQL = f"""
+WITH b AS (SELECT *, least(max_x, 12.0::DOUBLE) - greatest(min_x, 5.0::DOUBLE) AS w,
+             least(max_y, 69.5::DOUBLE) - greatest(min_y, 60.0::DOUBLE) AS h, (max_x - min_x) * (max_y - min_y) AS area
+           FROM ({TILE_BOUNDS_SQL}) t)
+SELECT id, tile_name, {q.acquisition('uri_body')} AS acquisition_time, {q.product_uri('uri_body')} AS product_uri,
+  CASE WHEN area <> 0 THEN w * h / area END AS covered
+FROM (SELECT *, {q.tile('uri_body')} AS tile_name FROM scene_locations WHERE strpos(uri_body, 'MSIL1C_') > 0) s
+JOIN b ON b.name = s.tile_name WHERE w >= 0 AND h >= 0
+"""
+
+
 def staged_scene_names(staged: DataFrame) -> DataFrame:
     """The scene names of the staged rows, as a name list for the scene lookup."""
     return catalog.with_scene_name(staged).select(F.col("scene_name").alias("name"))
+
+
+def match_names(spark: SparkSession, tables_dir: str, names: DataFrame, state_dir: str | None = None) -> DataFrame:
+    """The index row of each requested scene name (column ``name``); names without one are kept."""
+    return catalog.match_scene_names(Tables(spark, tables_dir, state_dir).scene_locations, names)
+
+
+def stage_names(spark: SparkSession, tables_dir: str, names: DataFrame, state_dir: str | None = None) -> DataFrame:
+    """Stage the requested scenes that are in the index; returns the staged table.
+
+    Names that match nothing are kept as table ``unmatched_scene_names``.
+    """
+    t = Tables(spark, tables_dir, state_dir)
+    matches = write_snapshot(catalog.match_scene_names(t.scene_locations, names), "scene_matches")
+    found = matches.where(F.col("id").isNotNull()).select(*catalog.LOCATION_COLUMNS)
+    staged = catalog.stage_locations(t.staged_locations, found)
+    t.publish("stage_names", {"staged_locations": staged}, {"unmatched_scene_names": catalog.unmatched_names(matches)})
+    return t.staged_locations

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from orbitledger.sources.tables import read_table
+from orbitledger.sources.versions import TableVersions
 
 # The example campaign the ready-made jobs run for: its clock, worker label and processors.
 CAMPAIGN_NOW = dt.datetime(2026, 9, 1, 0, 0, 0)
@@ -14,12 +14,10 @@ CAMPAIGN_WORKER = "spark-run-1"
 PROCESSORS = (1, 2, 3)
 
 
-class Tables:
-    """Lazy access to the tables of one table folder."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
+class Tables(TableVersions):
+    """The current tables as attributes, for example ``Tables(spark, folder).executions``."""
 
     def __getattr__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return self.read(name)

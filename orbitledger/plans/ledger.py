@@ -1,20 +1,22 @@
 """Ready-made ledger jobs: claims, report application, requeues, hand-overs, audits.
 
-Every job that changes the ledger writes the next ``executions`` snapshot to a new folder
-(never over the one it read) and returns rows read back from what was written. Log lines a
-change produces get fresh ids above the log's largest id and are appended as new files of
-an append-only log folder.
+Every job that changes the ledger reads the current ledger and log of ``state_dir``, writes
+the next ones beside them and publishes both together (see
+:mod:`orbitledger.sources.versions`), so the next job on the same ``state_dir`` builds on it.
+Without a ``state_dir`` a job starts from the tables as given and its changes stay private.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitledger import schemas
+from orbitledger.functions import uri
 from orbitledger.operators import ledger as lg
+from orbitledger.operators import reports
 from orbitledger.operators import worksets as w
 from orbitledger.operators.ordering import with_fresh_ids
 from orbitledger.plans import sql_parts as q
@@ -26,7 +28,6 @@ from orbitledger.plans.worksets import (
     reprocess_candidates_sql,
     retry_candidates_sql,
 )
-from orbitledger.sources.storage import fresh_location
 from orbitledger.sources.tables import write_snapshot
 
 CLAIM_SIZE = 500
@@ -34,32 +35,252 @@ NOW_SQL = f"TIMESTAMP '{CAMPAIGN_NOW:%Y-%m-%d %H:%M:%S}'"
 LEDGER_SQL_COLUMNS = ", ".join(lg.LEDGER_COLUMNS)
 
 
-def append_log_lines(logs: DataFrame, lines: DataFrame, log_dir: str | None = None) -> DataFrame:
-    """Append ``job_id, ts, message`` lines to an append-only log folder with fresh ids.
-
-    Existing files are never rewritten; the new rows are added as new files. The ids are
-    numbered from checkpointed rows, so the returned rows are exactly the ones written.
-    """
-    spark = lines.sparkSession
-    target = log_dir or fresh_location(spark, "log_lines")
+def log_rows(logs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``job_id, ts, message`` lines as rows of the log, with fresh ids above its largest."""
     order = [F.col("job_id").asc(), F.col("ts").asc(), F.col("message").asc()]
-    rows = with_fresh_ids(lines.select("job_id", "ts", "message"), "id", lg.max_id(logs), order).select(
-        "id", "job_id", "message", "ts"
+    numbered = with_fresh_ids(lines.select("job_id", "ts", "message"), "id", lg.max_id(logs), order)
+    return numbered.select("id", "job_id", "message", "ts")
+
+
+def publish_ledger(t: Tables, job: str, ledger: DataFrame, lines: DataFrame | None = None, **added: DataFrame) -> DataFrame:
+    """Make the next ledger, new log lines and other added rows current; returns the ledger."""
+    if lines is not None:
+        added["log_lines"] = log_rows(t.log_lines, lines)
+    t.publish(job, {"executions": ledger}, added)
+    return t.executions
+
+
+# ---------------------------------------------------------------- steps on the current tables
+
+
+def open_next_scenes(t: Tables, processor_id: int, worker_id: str, n: int, now: dt.datetime, pattern: str, job: str) -> DataFrame:
+    """Open jobs for the next ``n`` new scenes; returns one row per claimed scene."""
+    old_max = lg.max_id(t.executions)
+    backlog = w.backlog(t.staged_locations, t.executions, pattern)
+    batch = write_snapshot(w.next_batch(w.gate_feed(backlog, t.settings), n), "claim_batches")
+    ledger = publish_ledger(t, job, lg.open_jobs(t.executions, batch, processor_id, worker_id, now))
+    opened = ledger.where(F.col("id") > F.lit(old_max)).select(
+        F.col("id").alias("job_id"), "src_product_id", "processor_id", "worker_id"
+    )
+    return opened.join(batch.select("src_product_id", "product_uri"), "src_product_id").select(
+        "job_id", "src_product_id", "product_uri", "processor_id", "worker_id"
     )
-    rows.write.mode("append").parquet(target)
-    return rows
 
 
-def _batch(t: Tables, n: int) -> DataFrame:
-    return w.next_batch(w.gate_feed(w.backlog(t.staged_locations, t.executions, PATTERN), t.settings), n)
+def _retry(
+    t: Tables, processor_id: int, worker_id: str, n: int | None, retry_limit: int | None, now: dt.datetime, job: str
+) -> DataFrame:
+    """Requeue failed jobs, fewest attempts first; returns ``job_id, product_uri, attempts``."""
+    if n is None:
+        chosen = w.retry_pool(t.executions, t.staged_locations, processor_id, retry_limit)
+    else:
+        chosen = w.retry_candidates(t.executions, t.staged_locations, processor_id, n, retry_limit)
+    chosen = write_snapshot(chosen.select("job_id", "product_uri"), "claims")
+    lines = lg.requeue_log_lines(t.executions, chosen, worker_id, now)
+    ledger = publish_ledger(t, job, lg.requeue_failed(t.executions, chosen, worker_id, now), lines)
+    return chosen.join(ledger.select(F.col("id").alias("job_id"), "attempts"), "job_id")
+
+
+def _hand_over(
+    t: Tables, old_id: int, new_id: int, worker_id: str, n: int | None, now: dt.datetime, deleting: bool, job: str
+) -> DataFrame:
+    """Hand jobs to another processor; returns ``job_id, product_uri, old_prod_uri``."""
+    if n is None:
+        chosen = w.reprocess_pool(t.executions, t.staged_locations, old_id, new_id)
+    else:
+        chosen = w.reprocess_candidates(t.executions, t.staged_locations, old_id, new_id, n)
+    chosen = write_snapshot(chosen.select("job_id", "product_uri", "old_prod_uri"), "claims")
+    lines = lg.reassign_log_lines(t.executions, chosen, new_id, now)
+    publish_ledger(t, job, lg.reassign_processor(t.executions, chosen, new_id, worker_id, now, deleting), lines)
+    return chosen
+
+
+def _apply(t: Tables, job: str) -> DataFrame:
+    """Apply the worker reports; the refused ones are kept with their reason."""
+    judged = write_snapshot(lg.judge_outcomes(t.executions, t.outcomes), "judged_outcomes")
+    applied, refused = judged.where(F.col("reason").isNull()).drop("reason"), judged.where(F.col("reason").isNotNull())
+    lines = lg.outcome_log_lines(applied)
+    return publish_ledger(t, job, lg.apply_winners(t.executions, applied), lines, rejected_outcomes=refused)
+
+
+def _release(t: Tables, idle_days: int, now: dt.datetime, job: str) -> DataFrame:
+    stale = reports.stale_running_jobs(t.executions, t.log_lines, now, dt.timedelta(days=idle_days))
+    stale = write_snapshot(stale.select("job_id"), "stale_jobs")
+    failed = stale.select("job_id", F.lit("failed").alias("status"), uri.wall_clock(now).alias("ts"))
+    return publish_ledger(t, job, lg.release_stale(t.executions, stale, now), lg.outcome_log_lines(failed))
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def open_jobs(
+    spark: SparkSession, tables_dir: str, processor_id: int = 1, worker_id: str = CAMPAIGN_WORKER, n: int = BATCH_SIZE,
+    now: dt.datetime = CAMPAIGN_NOW, pattern: str = PATTERN, state_dir: str | None = None,
+) -> DataFrame:
+    """Open running jobs for the next new scenes; returns the next ledger."""
+    t = Tables(spark, tables_dir, state_dir)
+    open_next_scenes(t, processor_id, worker_id, n, now, pattern, "open_jobs")
+    return t.executions
+
+
+def claim_new_work(
+    spark: SparkSession, tables_dir: str, processor_id: int = 1, worker_id: str = CAMPAIGN_WORKER, n: int = BATCH_SIZE,
+    now: dt.datetime = CAMPAIGN_NOW, pattern: str = PATTERN, state_dir: str | None = None,
+) -> DataFrame:
+    """Claim the next new scenes for a processor while the feed is on."""
+    t = Tables(spark, tables_dir, state_dir)
+    return open_next_scenes(t, processor_id, worker_id, n, now, pattern, "claim_new_work")
+
+
+def claim_retries(
+    spark: SparkSession, tables_dir: str, processor_id: int = 1, worker_id: str = CAMPAIGN_WORKER, n: int = CLAIM_SIZE,
+    retry_limit: int | None = None, now: dt.datetime = CAMPAIGN_NOW, state_dir: str | None = None,
+) -> DataFrame:
+    """Claim a processor's first failed jobs for another attempt and log each retry."""
+    return _retry(Tables(spark, tables_dir, state_dir), processor_id, worker_id, n, retry_limit, now, "claim_retries")
+
+
+def requeue_failed(
+    spark: SparkSession, tables_dir: str, processor_id: int = 1, worker_id: str = CAMPAIGN_WORKER,
+    retry_limit: int | None = None, now: dt.datetime = CAMPAIGN_NOW, state_dir: str | None = None,
+) -> DataFrame:
+    """Requeue every retryable failed job of a processor; returns the next ledger."""
+    t = Tables(spark, tables_dir, state_dir)
+    _retry(t, processor_id, worker_id, None, retry_limit, now, "requeue_failed")
+    return t.executions
+
+
+def requeue_log_lines(
+    spark: SparkSession, tables_dir: str, processor_id: int = 1, worker_id: str = CAMPAIGN_WORKER, now: dt.datetime = CAMPAIGN_NOW
+) -> DataFrame:
+    """The retry lines of every requeued job of a processor."""
+    t = Tables(spark, tables_dir)
+    return lg.requeue_log_lines(t.executions, w.retry_pool(t.executions, t.staged_locations, processor_id), worker_id, now)
+
+
+def claim_reprocessing(
+    spark: SparkSession, tables_dir: str, old_id: int = 1, new_id: int = 3, worker_id: str = CAMPAIGN_WORKER,
+    n: int = CLAIM_SIZE, now: dt.datetime = CAMPAIGN_NOW, state_dir: str | None = None,
+) -> DataFrame:
+    """Hand the first jobs of one processor to another for update."""
+    return _hand_over(Tables(spark, tables_dir, state_dir), old_id, new_id, worker_id, n, now, False, "claim_reprocessing")
+
+
+def claim_deletions(
+    spark: SparkSession, tables_dir: str, old_id: int = 2, new_id: int = 3, worker_id: str = CAMPAIGN_WORKER,
+    n: int = CLAIM_SIZE, now: dt.datetime = CAMPAIGN_NOW, state_dir: str | None = None,
+) -> DataFrame:
+    """Hand the first jobs of one processor to another to delete their outputs."""
+    return _hand_over(Tables(spark, tables_dir, state_dir), old_id, new_id, worker_id, n, now, True, "claim_deletions")
+
+
+def reassign_processor(
+    spark: SparkSession, tables_dir: str, old_id: int = 1, new_id: int = 3, worker_id: str = CAMPAIGN_WORKER,
+    now: dt.datetime = CAMPAIGN_NOW, state_dir: str | None = None,
+) -> DataFrame:
+    """Hand every reprocessable job of one processor to another; returns the next ledger."""
+    t = Tables(spark, tables_dir, state_dir)
+    _hand_over(t, old_id, new_id, worker_id, None, now, False, "reassign_processor")
+    return t.executions
+
+
+def reassign_log_lines(
+    spark: SparkSession, tables_dir: str, old_id: int = 1, new_id: int = 3, now: dt.datetime = CAMPAIGN_NOW
+) -> DataFrame:
+    """The hand-over lines of every job moved from one processor to another."""
+    t = Tables(spark, tables_dir)
+    return lg.reassign_log_lines(t.executions, w.reprocess_pool(t.executions, t.staged_locations, old_id, new_id), new_id, now)
+
+
+def drop_deleted(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The ledger without rows whose deletion has finished."""
+    t = Tables(spark, tables_dir, state_dir)
+    return publish_ledger(t, "drop_deleted", lg.drop_deleted(t.executions))
+
+
+def apply_outcomes(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Apply the worker reports to the ledger; rejects and final-status lines are stored too."""
+    return _apply(Tables(spark, tables_dir, state_dir), "apply_outcomes")
+
+
+def release_stale_jobs(
+    spark: SparkSession, tables_dir: str, idle_days: int = 180, now: dt.datetime = CAMPAIGN_NOW, state_dir: str | None = None
+) -> DataFrame:
+    """Fail running jobs without any activity for too long; returns the next ledger."""
+    return _release(Tables(spark, tables_dir, state_dir), idle_days, now, "release_stale_jobs")
+
+
+def rejected_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every worker report the guard refuses, with the reason."""
+    t = Tables(spark, tables_dir)
+    return lg.rejected_outcomes(t.executions, t.outcomes)
 
 
-def open_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open running jobs of processor 1 for the next 1000 new scenes; returns the next ledger."""
+def outcome_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final-status line of every applied report."""
     t = Tables(spark, tables_dir)
-    nxt = lg.open_jobs(t.executions, _batch(t, BATCH_SIZE), 1, CAMPAIGN_WORKER, CAMPAIGN_NOW)
-    return write_snapshot(nxt, "executions")
+    return lg.outcome_log_lines(lg.winning_outcomes(t.executions, t.outcomes))
+
+
+def ledger_audit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every ledger row that breaks a rule, with the problem."""
+    t = Tables(spark, tables_dir, state_dir)
+    return lg.ledger_audit(t.executions, t.scene_locations)
+
+
+def append_logs(
+    spark: SparkSession, tables_dir: str, lines: DataFrame, now: dt.datetime = CAMPAIGN_NOW, state_dir: str | None = None
+) -> DataFrame:
+    """Append new lines (``job_id, message``) to the current log; returns the whole log.
+
+    Lines without a job or text are refused and kept as table ``rejected_log_lines``.
+    """
+    t = Tables(spark, tables_dir, state_dir)
+    rows, rejected = lg.new_log_rows(t.log_lines, lines, now)
+    t.publish("append_logs", added={"log_lines": rows, "rejected_log_lines": rejected})
+    return t.log_lines
+
+
+# ---------------------------------------------------------------- a day of the campaign
+
 
+def _day_steps(now: dt.datetime) -> list[tuple[str, Callable[[Tables, str], object]]]:
+    """The example day: what runs in turn, each on what the one before has left."""
+    return [
+        ("take in reports", lambda t, job: _apply(t, job)),
+        ("free stuck jobs", lambda t, job: _release(t, 180, now, job)),
+        ("drop deleted jobs", lambda t, job: publish_ledger(t, job, lg.drop_deleted(t.executions))),
+        ("retry", lambda t, job: _retry(t, 1, "night-a", None, 4, now, job)),
+        ("hand over", lambda t, job: _hand_over(t, 2, 3, "night-b", 200, now, False, job)),
+        ("claim for processor 1", lambda t, job: open_next_scenes(t, 1, "night-c", 150, now, PATTERN, job)),
+        ("claim for processor 2", lambda t, job: open_next_scenes(t, 2, "night-d", 150, now, PATTERN, job)),
+    ]
+
+
+def run_day(t: Tables, steps: list[tuple[str, Callable[[Tables, str], object]]], day: str) -> Tables:
+    """Run named steps in turn. Steps of ``day`` that the state already holds are not repeated."""
+    for name, step in steps:
+        job = f"{day}: {name}"
+        if job not in t.jobs:
+            step(t, job)
+    return t
+
+
+def campaign_day(
+    spark: SparkSession, tables_dir: str, now: dt.datetime = CAMPAIGN_NOW, state_dir: str | None = None
+) -> DataFrame:
+    """Reports, stuck jobs, retries, hand-overs and new scenes of one day; returns the ledger after it."""
+    return run_day(Tables(spark, tables_dir, state_dir), _day_steps(now), f"{now:%Y-%m-%d}").executions
+
+
+def campaign_day_log(
+    spark: SparkSession, tables_dir: str, now: dt.datetime = CAMPAIGN_NOW, state_dir: str | None = None
+) -> DataFrame:
+    """The job log as it stands after one day of the campaign."""
+    return run_day(Tables(spark, tables_dir, state_dir), _day_steps(now), f"{now:%Y-%m-%d}").log_lines
+
+
+# ---------------------------------------------------------------- reference SQL
 
 def _opened_sql(processor_id: int, n: int) -> str:
     return f"""
@@ -72,68 +293,24 @@ FROM ({next_batch_sql(n)}) b
 WHERE NOT EXISTS (SELECT 1 FROM executions e WHERE e.processor_id = {processor_id} AND e.src_product_id = b.src_product_id)
 """
 
-
 OPEN_JOBS_SQL = f"""
 SELECT {LEDGER_SQL_COLUMNS} FROM executions
 UNION ALL SELECT {LEDGER_SQL_COLUMNS} FROM ({_opened_sql(1, BATCH_SIZE)}) o
 """
 
-
-def claim_new_work(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Claim the next 1000 new scenes for processor 1 while the feed is on."""
-    t = Tables(spark, tables_dir)
-    old_max = lg.max_id(t.executions)
-    batch = write_snapshot(_batch(t, BATCH_SIZE), "claim_batches")
-    nxt = write_snapshot(lg.open_jobs(t.executions, batch, 1, CAMPAIGN_WORKER, CAMPAIGN_NOW), "executions")
-    opened = nxt.where(F.col("id") > F.lit(old_max)).select(
-        F.col("id").alias("job_id"), "src_product_id", "processor_id", "worker_id"
-    )
-    return opened.join(batch.select("src_product_id", "product_uri"), "src_product_id").select(
-        "job_id", "src_product_id", "product_uri", "processor_id", "worker_id"
-    )
-
-
 CLAIM_NEW_WORK_SQL = f"""
 SELECT id AS job_id, src_product_id, product_uri, processor_id, worker_id FROM ({_opened_sql(1, BATCH_SIZE)}) o
 """
 
-
-def _claim_retries(spark: SparkSession, tables_dir: str, processor_id: int, n: int | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    t = Tables(spark, tables_dir)
-    cands = write_snapshot(w.retry_candidates(t.executions, t.staged_locations, processor_id, n), "claims")
-    nxt = write_snapshot(lg.requeue_failed(t.executions, cands, CAMPAIGN_WORKER, CAMPAIGN_NOW), "executions")
-    lines = lg.requeue_log_lines(t.executions, cands, CAMPAIGN_WORKER, CAMPAIGN_NOW)
-    return cands, nxt, lines
-
-
-def claim_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Claim processor 1's first 500 retry candidates and log each retry."""
-    t = Tables(spark, tables_dir)
-    cands, nxt, lines = _claim_retries(spark, tables_dir, 1, CLAIM_SIZE)
-    append_log_lines(t.log_lines, lines)
-    claimed = cands.select("job_id", "product_uri")
-    return claimed.join(nxt.select(F.col("id").alias("job_id"), "attempts"), "job_id")
-
-
 CLAIM_RETRIES_SQL = f"""
 SELECT job_id, product_uri, CAST(coalesce(attempts, 0) + 1 AS INTEGER) AS attempts
 FROM ({retry_candidates_sql(1)}) r WHERE rank <= {CLAIM_SIZE}
 """
 
 
-def requeue_failed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requeue every retryable failed job of processor 1; returns the next ledger."""
-    t = Tables(spark, tables_dir)
-    pool = w.retry_pool(t.executions, t.staged_locations, 1)
-    nxt = write_snapshot(lg.requeue_failed(t.executions, pool, CAMPAIGN_WORKER, CAMPAIGN_NOW), "executions")
-    append_log_lines(t.log_lines, lg.requeue_log_lines(t.executions, pool, CAMPAIGN_WORKER, CAMPAIGN_NOW))
-    return nxt
-
-
 def _retry_ids_sql(processor_id: int) -> str:
     return f"SELECT job_id FROM ({retry_candidates_sql(processor_id)}) r"
 
-
 REQUEUE_FAILED_SQL = f"""
 SELECT id, processor_id,
   CASE WHEN c THEN '{CAMPAIGN_WORKER}' ELSE worker_id END AS worker_id, action, src_product_id, dst_path,
@@ -143,14 +320,6 @@ SELECT id, processor_id,
 FROM (SELECT *, id IN ({_retry_ids_sql(1)}) AS c FROM executions) e
 """
 
-
-def requeue_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The retry lines of every requeued job of processor 1."""
-    t = Tables(spark, tables_dir)
-    pool = w.retry_pool(t.executions, t.staged_locations, 1)
-    return lg.requeue_log_lines(t.executions, pool, CAMPAIGN_WORKER, CAMPAIGN_NOW)
-
-
 REQUEUE_LOG_LINES_SQL = f"""
 SELECT id AS job_id, {NOW_SQL} AS ts,
   'Retrying job. Old worker ID: ' || coalesce(worker_id, '') || ', new worker ID: {CAMPAIGN_WORKER}, attempt: '
@@ -158,48 +327,18 @@ SELECT id AS job_id, {NOW_SQL} AS ts,
 FROM executions WHERE id IN ({_retry_ids_sql(1)})
 """
 
-
-def _claim_reprocessing(spark: SparkSession, tables_dir: str, old_id: int, new_id: int, deleting: bool) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    cands = write_snapshot(w.reprocess_candidates(t.executions, t.staged_locations, old_id, new_id, CLAIM_SIZE), "claims")
-    write_snapshot(lg.reassign_processor(t.executions, cands, new_id, CAMPAIGN_WORKER, CAMPAIGN_NOW, deleting), "executions")
-    append_log_lines(t.log_lines, lg.reassign_log_lines(t.executions, cands, new_id, CAMPAIGN_NOW))
-    return cands.select("job_id", "product_uri", "old_prod_uri")
-
-
-def claim_reprocessing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hand the first 500 jobs of processor 1 to processor 3 for update."""
-    return _claim_reprocessing(spark, tables_dir, 1, 3, deleting=False)
-
-
 CLAIM_REPROCESSING_SQL = f"""
 SELECT job_id, product_uri, old_prod_uri FROM ({reprocess_candidates_sql(1, 3)}) r WHERE rank <= {CLAIM_SIZE}
 """
 
-
-def claim_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hand the first 500 jobs of processor 2 to processor 3 to delete their outputs."""
-    return _claim_reprocessing(spark, tables_dir, 2, 3, deleting=True)
-
-
 CLAIM_DELETIONS_SQL = f"""
 SELECT job_id, product_uri, old_prod_uri FROM ({reprocess_candidates_sql(2, 3)}) r WHERE rank <= {CLAIM_SIZE}
 """
 
 
-def reassign_processor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hand every reprocessable job of processor 1 to processor 3; returns the next ledger."""
-    t = Tables(spark, tables_dir)
-    pool = w.reprocess_pool(t.executions, t.staged_locations, 1, 3)
-    nxt = write_snapshot(lg.reassign_processor(t.executions, pool, 3, CAMPAIGN_WORKER, CAMPAIGN_NOW), "executions")
-    append_log_lines(t.log_lines, lg.reassign_log_lines(t.executions, pool, 3, CAMPAIGN_NOW))
-    return nxt
-
-
 def _reprocess_ids_sql(old_id: int, new_id: int) -> str:
     return f"SELECT job_id FROM ({reprocess_candidates_sql(old_id, new_id)}) r"
 
-
 REASSIGN_PROCESSOR_SQL = f"""
 SELECT id, CAST(CASE WHEN c THEN 3 ELSE processor_id END AS INTEGER) AS processor_id,
   CASE WHEN c THEN '{CAMPAIGN_WORKER}' ELSE worker_id END AS worker_id,
@@ -210,40 +349,16 @@ SELECT id, CAST(CASE WHEN c THEN 3 ELSE processor_id END AS INTEGER) AS processo
 FROM (SELECT *, id IN ({_reprocess_ids_sql(1, 3)}) AS c FROM executions) e
 """
 
-
-def reassign_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hand-over lines of every job moved from processor 1 to 3."""
-    t = Tables(spark, tables_dir)
-    pool = w.reprocess_pool(t.executions, t.staged_locations, 1, 3)
-    return lg.reassign_log_lines(t.executions, pool, 3, CAMPAIGN_NOW)
-
-
 REASSIGN_LOG_LINES_SQL = f"""
 SELECT id AS job_id, {NOW_SQL} AS ts, 'Update started from ' || CAST(processor_id AS VARCHAR) || ' to 3' AS message
 FROM executions WHERE id IN ({_reprocess_ids_sql(1, 3)})
 """
 
-
-def drop_deleted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger without rows whose deletion has finished."""
-    return write_snapshot(lg.drop_deleted(Tables(spark, tables_dir).executions), "executions")
-
-
 DROP_DELETED_SQL = """
 SELECT * FROM executions WHERE NOT coalesce(action = 'delete' AND status = 'finished', false)
 """
 
 
-def apply_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the worker reports to the ledger; store rejects and final-status lines too."""
-    t = Tables(spark, tables_dir)
-    winners = write_snapshot(lg.winning_outcomes(t.executions, t.outcomes), "applied_outcomes")
-    nxt = write_snapshot(lg.apply_winners(t.executions, winners), "executions")
-    write_snapshot(lg.rejected_outcomes(t.executions, t.outcomes), "rejected_outcomes")
-    append_log_lines(t.log_lines, lg.outcome_log_lines(winners))
-    return nxt
-
-
 def winning_outcomes_sql(order: str = "o.ts, o.seq") -> str:
     """Reference SQL of the report applied per job, first valid one by ``order``."""
     return f"""
@@ -254,7 +369,6 @@ SELECT * FROM (
 WHERE pick = 1
 """
 
-
 WINNING_OUTCOMES_SQL = winning_outcomes_sql()
 
 
@@ -270,16 +384,8 @@ SELECT e.id, e.processor_id, e.worker_id, e.action, e.src_product_id,
 FROM executions e LEFT JOIN ({winning_outcomes_sql(order)}) w ON w.job_id = e.id
 """
 
-
 APPLY_OUTCOMES_SQL = apply_outcomes_sql()
 
-
-def rejected_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every worker report the guard refuses, with the reason."""
-    t = Tables(spark, tables_dir)
-    return lg.rejected_outcomes(t.executions, t.outcomes)
-
-
 REJECTED_OUTCOMES_SQL = f"""
 SELECT o.seq, o.job_id, o.processor_id, o.status, o.detail, o.ts,
   CASE WHEN e.id IS NULL THEN 'unknown job' WHEN e.processor_id <> o.processor_id THEN 'other processor'
@@ -289,24 +395,10 @@ LEFT JOIN executions e ON e.id = o.job_id
 WHERE o.seq NOT IN (SELECT seq FROM ({WINNING_OUTCOMES_SQL}) w)
 """
 
-
-def outcome_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The final-status line of every applied report."""
-    t = Tables(spark, tables_dir)
-    return lg.outcome_log_lines(lg.winning_outcomes(t.executions, t.outcomes))
-
-
 OUTCOME_LOG_LINES_SQL = f"""
 SELECT job_id, ts, 'Final status set to ' || upper(status) AS message FROM ({WINNING_OUTCOMES_SQL}) w
 """
 
-
-def ledger_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every ledger row that breaks a rule, with the problem."""
-    t = Tables(spark, tables_dir)
-    return lg.ledger_audit(t.executions, t.scene_locations)
-
-
 LEDGER_AUDIT_SQL = """
 SELECT id AS job_id, 'bad status' AS problem FROM executions
   WHERE status IS NULL OR status NOT IN ('running', 'canceled', 'failed', 'finished', 'skipped')
@@ -318,20 +410,13 @@ UNION ALL SELECT id, 'missing location' FROM executions e
   WHERE NOT EXISTS (SELECT 1 FROM scene_locations l WHERE l.id = e.src_product_id)
 """
 
-
-def append_logs(
-    spark: SparkSession, log_paths: list[str], lines: DataFrame, now: dt.datetime, append_dir: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Append new lines (``job_id, message``) to a log table made of ``log_paths``.
-
-    Lines without a job id or message are rejected. Accepted lines get fresh ids above the
-    table's largest id and ``ts = now``, and are written as new files under ``append_dir``
-    (existing files are never rewritten). Returns ``(log table, rejected lines)``; the log
-    table reads ``log_paths`` plus the appended folder.
-    """
-    logs = spark.read.schema(schemas.LOG_LINES).parquet(*log_paths)
-    rows, rejected = lg.new_log_rows(logs, lines, now)
-    target = append_dir or fresh_location(spark, "log_lines")
-    rows.write.mode("append").parquet(target)
-    table = spark.read.schema(schemas.LOG_LINES).parquet(*log_paths, target)
-    return table, rejected
+RELEASE_STALE_JOBS_SQL = f"""
+SELECT e.id, e.processor_id, e.worker_id, e.action, e.src_product_id, e.dst_path,
+  CASE WHEN s THEN 'failed' ELSE status END AS status, attempts, start_time,
+  CASE WHEN s THEN {NOW_SQL} ELSE finished_time END AS finished_time,
+  CASE WHEN s THEN {NOW_SQL} ELSE updated_at END AS updated_at,
+  CASE WHEN s THEN 'TimeoutError,no activity' ELSE err_msg END AS err_msg
+FROM (SELECT x.*, x.status = 'running'
+        AND greatest(x.updated_at, coalesce(l.last_log, x.updated_at)) < {NOW_SQL} - INTERVAL 180 DAY AS s
+      FROM executions x LEFT JOIN (SELECT job_id, max(ts) AS last_log FROM log_lines GROUP BY job_id) l ON l.job_id = x.id) e
+"""

@@ -1,7 +1,7 @@
 """Ready-made purges: everything added since a day, or a whole dataset type.
 
-Each job writes every surviving table of the purge under one new folder, then a manifest,
-and reads its result back through that manifest, so no reader sees a half-finished purge.
+Each job writes every surviving table of the purge and then makes them current together
+(see :mod:`orbitledger.sources.versions`), so no reader sees a half-finished purge.
 """
 
 from __future__ import annotations
@@ -10,13 +10,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitledger import schemas
 from orbitledger.operators import purge as pg
 from orbitledger.plans.common import Tables
-from orbitledger.sources.tables import read_table_set, write_snapshot, write_table_set
+from orbitledger.sources.tables import write_snapshot
 
 PURGE_DAY = dt.date(2025, 6, 1)
 PURGE_TYPE = "s2_l2a_cog"
+# Caches with rows per dataset type, which go with the type.
+TYPE_CACHES = ("product_counts", "product_ranges")
+
+PURGE_PRODUCT_SIDE_TABLES_SQL = " UNION ALL ".join(
+    f"""SELECT '{cache}' AS table_name, count(*) AS rows_before,
+  count(*) FILTER (WHERE product_ref IS DISTINCT FROM (SELECT id FROM dataset_types WHERE name = '{PURGE_TYPE}')) AS rows_after
+FROM {cache}"""
+    for cache in TYPE_CACHES
+)
 
 
 def _catalog(t: Tables) -> dict[str, DataFrame]:
@@ -29,48 +37,54 @@ def _catalog(t: Tables) -> dict[str, DataFrame]:
     }
 
 
-def run_purge_since(spark: SparkSession, tables_dir: str, day: dt.date = PURGE_DAY) -> dict[str, DataFrame]:
-    """Purge datasets added on or after ``day``; returns the surviving tables as written."""
-    c = _catalog(Tables(spark, tables_dir))
-    # The purged ids are read by five anti joins: write them once instead of rescanning.
+def run_purge_since(
+    spark: SparkSession, tables_dir: str, day: dt.date = PURGE_DAY, state_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """Purge datasets added on or after ``day``; returns the surviving tables as published."""
+    t = Tables(spark, tables_dir, state_dir)
+    c = _catalog(t)
+    # The purged ids are read by several anti joins: write them once instead of rescanning.
     purged = write_snapshot(pg.purged_since(c["datasets"], day).select("id", "dataset_type_ref"), "purged_datasets")
     out = pg.purge_since(c["datasets"], c["scene_locations"], c["dataset_lineage"], c["dataset_spatial"],
                          c["product_summaries"], day, purged)
-    return write_table_set(spark, out, "purge_since")[1]
+    t.publish(f"purge since {day}", out)
+    return {name: t.read(name) for name in out}
 
 
-def purge_since_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Datasets that survive a purge of everything added since 2025-06-01."""
-    return run_purge_since(spark, tables_dir, PURGE_DAY)["datasets"]
+def purge_since_datasets(spark: SparkSession, tables_dir: str, day: dt.date = PURGE_DAY, state_dir: str | None = None) -> DataFrame:
+    """Datasets that survive a purge of everything added since a day."""
+    return run_purge_since(spark, tables_dir, day, state_dir)["datasets"]
 
 
-def purge_since_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Location index rows that survive the purge since 2025-06-01."""
-    return run_purge_since(spark, tables_dir, PURGE_DAY)["scene_locations"]
+def purge_since_locations(spark: SparkSession, tables_dir: str, day: dt.date = PURGE_DAY, state_dir: str | None = None) -> DataFrame:
+    """Location index rows that survive a purge of everything added since a day."""
+    return run_purge_since(spark, tables_dir, day, state_dir)["scene_locations"]
 
 
-def purge_since_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lineage edges that survive the purge since 2025-06-01."""
-    return run_purge_since(spark, tables_dir, PURGE_DAY)["dataset_lineage"]
+def purge_since_lineage(spark: SparkSession, tables_dir: str, day: dt.date = PURGE_DAY, state_dir: str | None = None) -> DataFrame:
+    """Lineage edges that survive a purge of everything added since a day."""
+    return run_purge_since(spark, tables_dir, day, state_dir)["dataset_lineage"]
 
 
-def purge_since_spatial(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog-browser spatial rows that survive the purge since 2025-06-01."""
-    return run_purge_since(spark, tables_dir, PURGE_DAY)["dataset_spatial"]
+def purge_since_spatial(spark: SparkSession, tables_dir: str, day: dt.date = PURGE_DAY, state_dir: str | None = None) -> DataFrame:
+    """Catalog-browser spatial rows that survive a purge of everything added since a day."""
+    return run_purge_since(spark, tables_dir, day, state_dir)["dataset_spatial"]
 
 
-def purge_since_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product summaries after the purge since 2025-06-01, with affected extents cleared."""
-    return run_purge_since(spark, tables_dir, PURGE_DAY)["product_summaries"]
+def purge_since_summaries(spark: SparkSession, tables_dir: str, day: dt.date = PURGE_DAY, state_dir: str | None = None) -> DataFrame:
+    """Product summaries after a purge of everything added since a day, with affected extents cleared."""
+    return run_purge_since(spark, tables_dir, day, state_dir)["product_summaries"]
 
 
-def purge_since_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows each table lost in the purge since 2025-06-01."""
-    t = Tables(spark, tables_dir)
+def purge_since_counts(
+    spark: SparkSession, tables_dir: str, day: dt.date = PURGE_DAY, state_dir: str | None = None
+) -> DataFrame:
+    """Rows each table lost in a purge of everything added since a day."""
+    t = Tables(spark, tables_dir, state_dir)
     before = {k: v for k, v in _catalog(t).items() if k != "product_summaries"}
-    purged = pg.purged_since(t.datasets, PURGE_DAY)
+    purged = pg.purged_since(t.datasets, day)
     reset = pg.reset_product_extents(t.product_summaries, purged)
-    written = run_purge_since(spark, tables_dir, PURGE_DAY)
+    written = run_purge_since(spark, tables_dir, day, state_dir)
     after = {k: written[k] for k in before}
     return pg.purge_counts(before, after, reset)
 
@@ -121,49 +135,58 @@ UNION ALL SELECT 'product_summaries', CAST((SELECT count(*) FROM product_summari
 
 
 def run_purge_product(
-    spark: SparkSession,
-    tables_dir: str,
-    name: str = PURGE_TYPE,
-    side_tables: dict[str, tuple[DataFrame, str]] | None = None,
+    spark: SparkSession, tables_dir: str, name: str = PURGE_TYPE, state_dir: str | None = None
 ) -> dict[str, DataFrame]:
-    """Purge dataset type ``name`` (unknown names fail before anything is written)."""
-    t = Tables(spark, tables_dir)
+    """Purge dataset type ``name`` with its caches (unknown names fail before anything is written)."""
+    t = Tables(spark, tables_dir, state_dir)
     purged = write_snapshot(pg.purged_of_type(t.dataset_types, t.datasets, name).select("id"), "purged_datasets")
     out = pg.purge_product(
         t.dataset_types, t.datasets, t.scene_locations, t.dataset_lineage, t.dataset_spatial,
-        t.product_summaries, name, side_tables, purged,
+        t.product_summaries, name, {cache: (t.read(cache), "product_ref") for cache in TYPE_CACHES}, purged,
     )
-    return write_table_set(spark, out, "purge_product")[1]
+    t.publish(f"purge of {name}", out)
+    return {table: t.read(table) for table in out}
+
 
+def purge_product_side_tables(
+    spark: SparkSession, tables_dir: str, name: str = PURGE_TYPE, state_dir: str | None = None
+) -> DataFrame:
+    """Purge a dataset type and tell how many rows its per-type caches had and kept."""
+    before = Tables(spark, tables_dir, state_dir)
+    before = {cache: before.read(cache) for cache in TYPE_CACHES}
+    after = run_purge_product(spark, tables_dir, name, state_dir)
+    rows = [(cache, before[cache].count(), after[cache].count()) for cache in TYPE_CACHES]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
-def purge_product_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def purge_product_types(spark: SparkSession, tables_dir: str, name: str = PURGE_TYPE, state_dir: str | None = None) -> DataFrame:
     """Dataset types that survive purging type s2_l2a_cog."""
-    return run_purge_product(spark, tables_dir)["dataset_types"]
+    return run_purge_product(spark, tables_dir, name, state_dir)["dataset_types"]
 
 
-def purge_product_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def purge_product_datasets(spark: SparkSession, tables_dir: str, name: str = PURGE_TYPE, state_dir: str | None = None) -> DataFrame:
     """Datasets that survive purging type s2_l2a_cog."""
-    return run_purge_product(spark, tables_dir)["datasets"]
+    return run_purge_product(spark, tables_dir, name, state_dir)["datasets"]
 
 
-def purge_product_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def purge_product_locations(spark: SparkSession, tables_dir: str, name: str = PURGE_TYPE, state_dir: str | None = None) -> DataFrame:
     """Location index rows that survive purging type s2_l2a_cog."""
-    return run_purge_product(spark, tables_dir)["scene_locations"]
+    return run_purge_product(spark, tables_dir, name, state_dir)["scene_locations"]
 
 
-def purge_product_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def purge_product_lineage(spark: SparkSession, tables_dir: str, name: str = PURGE_TYPE, state_dir: str | None = None) -> DataFrame:
     """Lineage edges that survive purging type s2_l2a_cog."""
-    return run_purge_product(spark, tables_dir)["dataset_lineage"]
+    return run_purge_product(spark, tables_dir, name, state_dir)["dataset_lineage"]
 
 
-def purge_product_spatial(spark: SparkSession, tables_dir: str) -> DataFrame:
+def purge_product_spatial(spark: SparkSession, tables_dir: str, name: str = PURGE_TYPE, state_dir: str | None = None) -> DataFrame:
     """Spatial cache rows that survive purging type s2_l2a_cog."""
-    return run_purge_product(spark, tables_dir)["dataset_spatial"]
+    return run_purge_product(spark, tables_dir, name, state_dir)["dataset_spatial"]
 
 
-def purge_product_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def purge_product_summaries(spark: SparkSession, tables_dir: str, name: str = PURGE_TYPE, state_dir: str | None = None) -> DataFrame:
     """Product summaries after purging type s2_l2a_cog, with its id scrubbed from references."""
-    return run_purge_product(spark, tables_dir)["product_summaries"]
+    return run_purge_product(spark, tables_dir, name, state_dir)["product_summaries"]
 
 
 def purge_product_sql(name: str) -> dict[str, str]:
@@ -197,7 +220,3 @@ PURGE_PRODUCT_LINEAGE_SQL = _PRODUCT["dataset_lineage"]
 PURGE_PRODUCT_SPATIAL_SQL = _PRODUCT["dataset_spatial"]
 PURGE_PRODUCT_SUMMARIES_SQL = _PRODUCT["product_summaries"]
 
-
-def open_purge(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """Open the tables of a finished purge written under ``location``."""
-    return read_table_set(spark, location, schemas.TABLES)

@@ -86,6 +86,38 @@ PRODUCT_SUMMARIES = _struct(
 
 TILE_GRID_DOCS = _struct(("doc_name", T.StringType()), ("body", T.StringType()))
 
+PREVIEW_IMAGES = _struct(("path", T.StringType()), ("content", T.BinaryType()))
+
+PROCESSING_STEPS = _struct(
+    ("step_id", T.LongType()),
+    ("processor_id", T.IntegerType()),
+    ("position", T.IntegerType()),
+    ("name", T.StringType()),
+    ("skip_text", T.StringType()),
+    ("skip_reason", T.StringType()),
+    ("fail_text", T.StringType()),
+    ("error", T.StringType()),
+)
+
+PRODUCT_COUNTS = _struct(
+    ("count_id", T.LongType()),
+    ("product_ref", T.IntegerType()),
+    ("kind", T.StringType()),
+    ("region_code", T.StringType()),
+    ("start_time", NTZ),
+    ("dataset_count", T.LongType()),
+)
+
+PRODUCT_RANGES = _struct(
+    ("range_id", T.LongType()),
+    ("product_ref", T.IntegerType()),
+    ("sub_product_id", T.IntegerType()),
+    ("lon_min", T.DoubleType()),
+    ("lon_max", T.DoubleType()),
+    ("lat_min", T.DoubleType()),
+    ("lat_max", T.DoubleType()),
+)
+
 TABLES: dict[str, T.StructType] = {
     "scene_locations": LOCATIONS,
     "staged_locations": LOCATIONS,
@@ -99,6 +131,10 @@ TABLES: dict[str, T.StructType] = {
     "dataset_spatial": DATASET_SPATIAL,
     "product_summaries": PRODUCT_SUMMARIES,
     "tile_grid_docs": TILE_GRID_DOCS,
+    "preview_images": PREVIEW_IMAGES,
+    "processing_steps": PROCESSING_STEPS,
+    "product_counts": PRODUCT_COUNTS,
+    "product_ranges": PRODUCT_RANGES,
 }
 
 # Ledger value domains, in the order the ledger sorts them.

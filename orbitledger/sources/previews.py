@@ -5,7 +5,8 @@ comes from :func:`orbitledger.operators.quicklooks.counterpart_quicklooks`. Obje
 URIs are mapped to the file system the session can read through ``prefix_map`` (for
 example ``{"s3://": "s3a://"}`` on a cluster, or a local mirror in tests). The images are
 joined to the jobs by path, so every file is read once by the task that lists it; a
-missing object gives NULL content.
+missing object gives NULL content. An image store kept as a table (``path``, ``content``) is
+joined the same way.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def map_uri(path: Column, prefix_map: dict[str, str]) -> Column:
     return path if out is None else out.otherwise(path)
 
 
-def _normalised(path: Column) -> Column:
+def normalised(path: Column) -> Column:
     """Drop ``file:`` and repeated slashes so listed paths and wanted paths compare equal."""
     no_scheme = F.regexp_replace(path, r"^file:", "")
     return F.regexp_replace(no_scheme, r"/{2,}", "/")
@@ -39,12 +40,12 @@ def read_images(spark: SparkSession, roots: list[str], pattern: str = "*.jpg") -
         .option("recursiveFileLookup", "true")
         .load(roots)
     )
-    return files.select(_normalised(F.col("path")).alias("path"), "content")
+    return files.select(normalised(F.col("path")).alias("path"), "content")
 
 
 def attach_previews(wanted: DataFrame, images: DataFrame, prefix_map: dict[str, str] | None = None) -> DataFrame:
     """Join wanted preview paths (``job_id, kind, uri``) to image bytes and base64 text."""
-    mapped = wanted.withColumn("path", _normalised(map_uri(F.col("uri"), prefix_map or {})))
+    mapped = wanted.withColumn("path", normalised(map_uri(F.col("uri"), prefix_map or {})))
     joined = mapped.join(images, "path", "left")
     return joined.select(
         "job_id", "kind", "uri", "content",
