@@ -88,6 +88,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
 
     from orbitledger.session import build_session
+    from orbitledger.sources.storage import clear_working_tables
 
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, app_name=f"orbitledger-{args.job}", conf=conf)
@@ -96,6 +97,7 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    clear_working_tables(spark)
     return 0
 
 

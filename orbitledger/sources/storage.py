@@ -36,6 +36,30 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_made: list[str] = []
+
+
 def fresh_location(spark: SparkSession, kind: str) -> str:
     """A new, unused folder for one output of one run."""
-    return f"{work_root(spark)}/orbitledger/{kind}/{uuid.uuid4().hex}"
+    location = f"{work_root(spark)}/orbitledger/{kind}/{uuid.uuid4().hex}"
+    _made.append(location)
+    return location
+
+
+def remove_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders of the shared storage; callers pass only what they wrote in this run."""
+    sc = spark.sparkContext
+    for folder in folders:
+        path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def clear_working_tables(spark: SparkSession) -> None:
+    """Delete every private folder that jobs of this process have written.
+
+    Call it once their results have been read or stored elsewhere: DataFrames that jobs have
+    returned may still read from these folders. Tables published to a ``state_dir`` are not
+    among them.
+    """
+    remove_folders(spark, _made)
+    _made.clear()

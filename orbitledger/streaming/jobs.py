@@ -15,14 +15,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orbitledger import schemas
 from orbitledger.operators import clouds, ledger, reports, worksets
-from orbitledger.sources.storage import fresh_location
+from orbitledger.sources.storage import fresh_location, remove_folders
 
 
 def read_stream(
@@ -41,6 +41,9 @@ def read_stream(
     return reader.parquet(folder)
 
 
+_CHANGES = StructType([*schemas.EXECUTIONS.fields, StructField("batch_id", LongType())])
+
+
 @dataclass
 class StreamRun:
     """Where a stream keeps its checkpoint and writes its outputs."""
@@ -131,87 +134,122 @@ def start_live_backlog(staged_stream: DataFrame, writer_: LiveBacklogWriter, che
 # ---------------------------------------------------------------- outcomes
 
 
+class _Marks:
+    """Numbers recorded in a small table: read once, then kept in memory by the single writer."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str):
+        self.spark, self.path, self.column = spark, path, column
+        self._known: set[int] | None = None
+
+    def last(self, before: int | None = None) -> int:
+        """The largest number (below ``before`` if given), or -1."""
+        if self._known is None:
+            try:
+                rows = self.spark.read.schema(f"{self.column} long").parquet(self.path).collect()
+            except AnalysisException:
+                rows = []
+            self._known = {r[0] for r in rows}
+        return max((n for n in self._known if before is None or n < before), default=-1)
+
+    def has(self, number: int) -> bool:
+        self.last()
+        return number in self._known
+
+    def add(self, number: int) -> None:
+        if not self.has(number):
+            self.spark.createDataFrame([(number,)], f"{self.column} long").write.mode("append").parquet(self.path)
+            self._known.add(number)
+
+
 class OutcomeApplier:
     """``foreachBatch`` writer that applies each batch of reports to the current ledger.
 
-    A batch reads only the current rows of the jobs its reports name (the starting ledger
-    overlaid with the latest committed change of each job), and writes only what it
-    changes: ``changes/batch_id=k`` (the changed ledger rows), ``rejected/batch_id=k``,
-    ``log_lines/batch_id=k`` and ``status_counts/batch_id=k`` (the previous counts plus
-    this batch's delta). Outputs are overwritten when a batch is replayed, and a batch is
-    recorded in ``commits`` only after all of them are written, so readers and later
-    batches see committed batches only.
+    A batch writes only what it changes: ``changes/batch_id=k`` (the changed ledger rows),
+    ``rejected/batch_id=k``, ``log_lines/batch_id=k`` and ``status_counts/batch_id=k`` (the
+    previous counts plus this batch's delta). Outputs are overwritten when a batch is
+    replayed, and a batch is recorded in ``commits`` only after all of them are written, so
+    readers and later batches see committed batches only.
+
+    The ledger is kept in slices of ``slice_ids`` job ids. A batch opens the slices its
+    reports name and the changes since the last base, so what it reads does not grow with the
+    ledger or with the number of past batches. Every ``compact_every`` batches the changes
+    are folded into a new base (``base/upto=k``); change folders that this writer made and
+    the new base covers are then removed.
 
-    Every ``compact_every`` batches the ledger is folded into a new base
-    (``base/upto=k``), so reading the current rows touches only the changes since then.
+    Reports are applied in the order in which they arrive. If files arrive out of ``seq``
+    order in different batches, the first to arrive wins its job.
     """
 
-    def __init__(self, spark: SparkSession, base_ledger_path: str, output: str, compact_every: int | None = 100):
+    def __init__(
+        self, spark: SparkSession, base_ledger_path: str, output: str, compact_every: int | None = 100, slice_ids: int = 100_000
+    ):
         self.spark = spark
         self.base_ledger_path = base_ledger_path
         self.output = output
         self.compact_every = compact_every
+        self.slice_ids = slice_ids
+        self._commits = _Marks(spark, f"{output}/commits", "batch_id")
+        self._compactions = _Marks(spark, f"{output}/compactions", "upto")
+        self._made: list[int] = []
 
     def _base(self) -> DataFrame:
         return self.spark.read.schema(schemas.EXECUTIONS).parquet(self.base_ledger_path)
 
-    def _last(self, table: str, column: str, before: int | None = None) -> int:
-        """Largest ``column`` in a bookkeeping table (below ``before`` if given), or -1."""
-        try:
-            rows = self.spark.read.parquet(f"{self.output}/{table}")
-        except AnalysisException:
-            return -1
-        if before is not None:
-            rows = rows.where(F.col(column) < F.lit(before))
-        value = rows.agg(F.max(column)).first()[0]
-        return -1 if value is None else int(value)
+    def _slice(self, job_id: str) -> Column:
+        return F.floor(F.col(job_id) / self.slice_ids).cast("long")
 
-    def _last_committed(self, before: int | None = None) -> int:
-        # Micro-batches commit in order, so every batch up to this one is committed.
-        return self._last("commits", "batch_id", before)
+    def _write_base(self, ledger_: DataFrame, upto: int) -> None:
+        sliced = ledger_.withColumn("slice", self._slice("id")).repartition("slice")
+        sliced.write.mode("overwrite").partitionBy("slice").parquet(f"{self.output}/base/upto={upto}")
+        self._compactions.add(upto)
 
-    def _last_compaction(self, before: int | None = None) -> int:
-        return self._last("compactions", "upto", before)
+    def _base_for(self, before: int | None) -> tuple[DataFrame, int]:
+        """The newest base older than batch ``before``, with its slices as column ``slice``."""
+        upto = self._compactions.last(before)
+        if not self._compactions.has(upto):
+            return self._base().withColumn("slice", self._slice("id")), -1
+        schema = StructType([*schemas.EXECUTIONS.fields, StructField("slice", LongType())])
+        return self.spark.read.schema(schema).parquet(f"{self.output}/base/upto={upto}"), upto
 
     def _latest_changes(self, after: int, upto: int) -> DataFrame | None:
         if upto <= after:
             return None
-        changes = self.spark.read.parquet(f"{self.output}/changes").where(
-            (F.col("batch_id") > F.lit(after)) & (F.col("batch_id") <= F.lit(upto))
-        )
+        folders = [f"{self.output}/changes/batch_id={n}" for n in range(after + 1, upto + 1)]
+        changes = self.spark.read.schema(_CHANGES).option("basePath", f"{self.output}/changes").parquet(*folders)
         latest = changes.groupBy("id").agg(
             F.max_by(F.struct(*ledger.LEDGER_COLUMNS), "batch_id").alias("row")
         )
         return latest.select(*[F.col(f"row.{c}").alias(c) for c in ledger.LEDGER_COLUMNS])
 
-    def _base_for(self, before: int | None) -> tuple[DataFrame, int]:
-        upto = self._last_compaction(before)
-        if upto < 0:
-            return self._base(), -1
-        path = f"{self.output}/base/upto={upto}"
-        return self.spark.read.schema(schemas.EXECUTIONS).parquet(path), upto
-
-    def ledger_as_of(self, before: int | None = None) -> DataFrame:
-        """The ledger after every committed batch (before batch ``before`` if given)."""
+    def ledger_as_of(self, before: int | None = None, slices: list[int] | None = None) -> DataFrame:
+        """The ledger after every committed batch (before batch ``before``; only some slices if given)."""
         base, upto = self._base_for(before)
-        changes = self._latest_changes(upto, self._last_committed(before))
+        if slices is not None:
+            base = base.where(F.col("slice").isin(slices))
+        base = base.drop("slice")
+        changes = self._latest_changes(upto, self._commits.last(before))
         if changes is None:
             return base
+        if slices is not None:
+            changes = changes.where(self._slice("id").isin(slices))
         return base.join(changes.select("id"), "id", "left_anti").unionByName(changes)
 
     def compact(self) -> None:
         """Fold every committed change into a new base ledger."""
-        last = self._last_committed()
-        if last < 0 or last == self._last_compaction():
+        last, previous = self._commits.last(), self._compactions.last()
+        if last < 0 or last == previous:
             return
-        self.ledger_as_of(None).write.mode("overwrite").parquet(f"{self.output}/base/upto={last}")
-        self.spark.createDataFrame([(last,)], "upto long").write.mode("append").parquet(f"{self.output}/compactions")
+        self._write_base(self.ledger_as_of(None), last)
+        # After a stop the last batch may be replayed on the previous base, so that one stays usable.
+        covered = [n for n in self._made if n <= previous]
+        remove_folders(self.spark, [f"{self.output}/changes/batch_id={n}" for n in covered])
+        self._made = [n for n in self._made if n > previous]
 
     def current_ledger(self) -> DataFrame:
         return self.ledger_as_of(None)
 
     def _counts_before(self, batch_id: int) -> DataFrame:
-        earlier = self._last_committed(batch_id)
+        earlier = self._commits.last(batch_id)
         if earlier < 0:
             return reports.status_counts(self._base()).select("status", "count")
         return self.spark.read.parquet(f"{self.output}/status_counts/batch_id={earlier}").select("status", "count")
@@ -220,7 +258,11 @@ class OutcomeApplier:
         out = self.output
         reports_ = batch.select(*ledger.OUTCOME_COLUMNS).persist()
         named = reports_.select(F.col("job_id").alias("id")).distinct()
-        current = self.ledger_as_of(batch_id).join(named, "id", "left_semi").persist()
+        # One number per slice that the batch names.
+        slices = [r.slice for r in reports_.select(self._slice("job_id").alias("slice")).distinct().collect()]
+        if self._compactions.last() < 0 and not self._compactions.has(-1):
+            self._write_base(self._base(), -1)
+        current = self.ledger_as_of(batch_id, slices).join(named, "id", "left_semi").persist()
         winners = ledger.winning_outcomes(current, reports_, order=("seq",)).persist()
         won = winners.select(F.col("job_id").alias("id"))
         changed = ledger.apply_winners(current, winners).join(won, "id", "left_semi")
@@ -238,7 +280,8 @@ class OutcomeApplier:
             .withColumn("rank", reports.status_rank(F.col("status")))
         )
         counts.write.mode("overwrite").parquet(f"{out}/status_counts/batch_id={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{out}/commits")
+        self._commits.add(batch_id)
+        self._made.append(batch_id)
         for df in (winners, current, reports_):
             df.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
@@ -246,7 +289,7 @@ class OutcomeApplier:
 
     def status_counts(self) -> DataFrame:
         """Status counts published by the last committed batch."""
-        last = self._last_committed()
+        last = self._commits.last()
         if last < 0:
             return reports.status_counts(self._base())
         return self.spark.read.parquet(f"{self.output}/status_counts/batch_id={last}")
@@ -275,6 +318,9 @@ def activity_stream(log_stream: DataFrame) -> DataFrame:
     )
 
 
+_ACTIVITY = "job_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, lines bigint"
+
+
 class ActivityWriter:
     """``foreachBatch`` writer of the changed job rows of each batch, keyed by batch id.
 
@@ -287,35 +333,32 @@ class ActivityWriter:
     def __init__(self, output: str, compact_every: int | None = 100):
         self.output = output
         self.compact_every = compact_every
+        self._marks: dict[str, _Marks] = {}
+        self._made: list[int] = []
+
+    def _marked(self, spark: SparkSession, table: str) -> _Marks:
+        return self._marks.setdefault(table, _Marks(spark, f"{self.output}/{table}", "upto"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch.select(*self.COLUMNS).write.mode("overwrite").parquet(f"{self.output}/updates/batch_id={batch_id}")
+        self._marked(spark, "commits").add(batch_id)
+        self._made.append(batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch.sparkSession, batch_id)
+            self.compact(spark, batch_id)
 
-    def _last_compaction(self, spark: SparkSession, upto_max: int | None = None) -> int:
-        try:
-            rows = spark.read.parquet(f"{self.output}/compactions")
-        except AnalysisException:
-            return -1
-        if upto_max is not None:
-            rows = rows.where(F.col("upto") <= F.lit(upto_max))
-        value = rows.agg(F.max("upto")).first()[0]
-        return -1 if value is None else int(value)
-
-    def _latest(self, spark: SparkSession, upto_max: int | None = None) -> DataFrame | None:
-        after = self._last_compaction(spark, upto_max)
+    def _latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        """Latest row per job: the newest base and the updates written since."""
+        before = None if upto is None else upto + 1
+        after, last = self._marked(spark, "compactions").last(before), self._marked(spark, "commits").last(before)
         parts = []
         if after >= 0:
-            base = spark.read.parquet(f"{self.output}/base/upto={after}").select(*self.COLUMNS)
+            base = spark.read.schema(_ACTIVITY).parquet(f"{self.output}/base/upto={after}")
             parts.append(base.withColumn("batch_id", F.lit(after).cast("long")))
-        try:
-            updates = spark.read.parquet(f"{self.output}/updates").where(F.col("batch_id") > F.lit(after))
-            if upto_max is not None:
-                updates = updates.where(F.col("batch_id") <= F.lit(upto_max))
-            parts.append(updates.select(*self.COLUMNS, F.col("batch_id").cast("long")))
-        except AnalysisException:
-            pass
+        if last > after:
+            folders = [f"{self.output}/updates/batch_id={n}" for n in range(after + 1, last + 1)]
+            updates = spark.read.schema(f"{_ACTIVITY}, batch_id long").option("basePath", f"{self.output}/updates")
+            parts.append(updates.parquet(*folders))
         if not parts:
             return None
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -323,12 +366,15 @@ class ActivityWriter:
         return latest.select("job_id", "s.first_ts", "s.last_ts", "s.lines")
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        """Write the view as of batch ``upto`` as a new base."""
-        view = self._latest(spark, upto)
-        if view is None:
+        """Write the view as of batch ``upto`` as a new base; updates that the last base held are removed."""
+        compactions = self._marked(spark, "compactions")
+        previous, view = compactions.last(), self._latest(spark, upto)
+        if view is None or previous == upto:
             return
         view.write.mode("overwrite").parquet(f"{self.output}/base/upto={upto}")
-        spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{self.output}/compactions")
+        compactions.add(upto)
+        remove_folders(spark, [f"{self.output}/updates/batch_id={n}" for n in self._made if n <= previous])
+        self._made = [n for n in self._made if n > previous]
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Latest row per job across all batches written so far."""
