@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orbitledger.llm.batches import text_parts
 from orbitledger.operators.ordering import with_rank_within
 from orbitledger.sources.tables import write_snapshot
 
@@ -105,10 +106,11 @@ def _pieces_column(text: Column, definition: str, capacity: int, end_id: int, ke
         tokenizer = _tokenizer(definition)
         for batch in batches:
             rows = []
-            for ids in tokenizer.encode([t or b"" for t in batch.to_pylist()]):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                parts = [(at, ids[at : at + capacity]) for at in range(0, len(ids), capacity)]
-                rows.append([(at, len(p), crc32(p.tobytes()), p.astype(np.int32) if keep_ids else None) for at, p in parts])
+            for texts in text_parts(batch):
+                for ids in tokenizer.encode([t or b"" for t in texts]):
+                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                    parts = [(at, ids[at : at + capacity]) for at in range(0, len(ids), capacity)]
+                    rows.append([(at, len(p), crc32(p.tobytes()), p.astype(np.int32) if keep_ids else None) for at, p in parts])
             yield pa.array([[dict(zip(names, p)) for p in row] for row in rows], kind)
 
     names = ("start", "length", "ids_crc32", "ids")

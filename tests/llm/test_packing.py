@@ -7,12 +7,14 @@ from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from orbitledger.llm import packing
+from orbitledger.llm.batches import text_parts
 from tests.llm.helpers import ODD_ROWS, documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -105,3 +107,11 @@ def test_pieces_longer_than_a_sequence_are_refused(spark):
     pieces = spark.createDataFrame([(1, 0, 30)], "doc_id bigint, piece int, length bigint")
     with pytest.raises(ValueError, match="between 1 and 20"):
         packing.pack(pieces, capacity=20)
+
+
+@given(st.lists(st.one_of(st.none(), st.binary(max_size=30)), max_size=20), st.integers(1, 40))
+@settings(max_examples=200, deadline=None)
+def test_parts_hold_every_text_in_order(texts, size):
+    parts = list(text_parts(pa.array(texts, pa.binary()), size))
+    assert [t for part in parts for t in part] == texts
+    assert all(parts) and all(sum(len(t or b"") for t in part[1:]) <= size for part in parts)
