@@ -201,10 +201,12 @@ def products_by_worker(
     rows = jobs.join(locs, F.col("src_product_id") == F.col("loc_id")).select(
         "worker_id", F.col("id").alias("job_id"), "l1c_source", "updated_at"
     )
+    # Only the keys are sorted and stored for the rank; the source paths are joined back by job.
     ranked = with_rank_within(
-        rows, ["worker_id"], [F.col("updated_at").desc_nulls_last(), F.col("job_id").asc()]
+        rows.select("worker_id", "job_id", "updated_at"), ["worker_id"],
+        [F.col("updated_at").desc_nulls_last(), F.col("job_id").asc()],
     )
-    return ranked.select("worker_id", "job_id", "l1c_source", "rank")
+    return rows.join(ranked.select("job_id", "rank"), "job_id").select("worker_id", "job_id", "l1c_source", "rank")
 
 
 def job_products(executions: DataFrame, locations: DataFrame) -> DataFrame:
@@ -224,7 +226,10 @@ def job_logs(logs: DataFrame, job_ids: DataFrame) -> DataFrame:
     lines = logs.join(wanted, "job_id", "left_semi").select(
         "job_id", F.col("id").alias("log_id"), "ts", "message"
     )
-    return with_rank_within(lines, ["job_id"], [F.col("ts").asc_nulls_last(), F.col("log_id").asc()])
+    # Only the keys are sorted and stored for the rank; the text is joined back by line id.
+    keys = lines.select("job_id", "ts", "log_id")
+    ranked = with_rank_within(keys, ["job_id"], [F.col("ts").asc_nulls_last(), F.col("log_id").asc()])
+    return lines.join(ranked.select("log_id", "rank"), "log_id").select("job_id", "log_id", "ts", "message", "rank")
 
 
 def logs_for_products(
