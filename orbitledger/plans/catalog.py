@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from orbitledger import schemas
 from orbitledger.operators import catalog
 from orbitledger.plans import sql_parts as q
 from orbitledger.plans.common import Tables
@@ -37,7 +39,9 @@ def write_scene_catalog(typed: DataFrame, location: str) -> None:
 
 def read_scene_catalog(spark: SparkSession, location: str) -> DataFrame:
     """A stored catalog with its ``acquisition_year`` partition column (NULL for untimed scenes)."""
-    return spark.read.parquet(location)
+    parsed = "baseline int, acquisition_time timestamp_ntz, tile_name string, product_uri string, acquisition_year int"
+    columns = [*schemas.LOCATIONS.fields, *StructType.fromDDL(parsed).fields]
+    return spark.read.schema(StructType(columns)).parquet(location)
 
 
 def scene_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

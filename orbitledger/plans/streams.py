@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitledger import schemas
-from orbitledger.operators import worksets
+from orbitledger.operators import clouds, worksets
 from orbitledger.plans.clouds import CLOUD_SKIPS_SQL
 from orbitledger.plans.common import Tables
 from orbitledger.plans.ledger import apply_outcomes_sql
@@ -71,7 +71,8 @@ def stream_cloud_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     run = jobs.StreamRun.fresh(spark, "cloud_skips")
     jobs.start_cloud_skips(_stream(spark, tables_dir, "log_lines"), t.executions, t.staged_locations, run)
-    return spark.read.parquet(run.output)
+    columns = clouds.cloud_skips(t.log_lines, t.executions, t.staged_locations).schema
+    return spark.read.schema(columns).parquet(run.output)
 
 
 STREAM_BACKLOG_SQL = BACKLOG_SQL

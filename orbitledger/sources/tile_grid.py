@@ -28,7 +28,7 @@ def read_tile_grid(docs: DataFrame, doc_name: str) -> DataFrame:
     """One row per tile name of a grid document, with the geometry of its last occurrence.
 
     Fails when no document has that name, or when its body is anything but one valid JSON
-    array of objects with a geometry.
+    array of objects with a name and a geometry.
     """
     body = F.trim(F.translate("body", "\t\r\n", "   "))
     # Spark ignores text behind a value. As the only element of an outer array it is noticed.
@@ -36,7 +36,7 @@ def read_tile_grid(docs: DataFrame, doc_name: str) -> DataFrame:
     doc = docs.where(F.col("doc_name") == F.lit(doc_name)).select(
         F.when(body.startswith("[") & (F.size(outer) == 1), F.get(outer, F.lit(0))).alias("tiles")
     )
-    complete = F.forall("tiles", lambda tile: tile["geometry"].isNotNull())
+    complete = F.forall("tiles", lambda tile: tile["name"].isNotNull() & tile["geometry"].isNotNull())
     # doc_name is unique, so this check reads at most one row.
     check = doc.select(F.coalesce(complete, F.lit(False)).alias("ok")).limit(1).collect()
     if not check:
@@ -45,7 +45,7 @@ def read_tile_grid(docs: DataFrame, doc_name: str) -> DataFrame:
         raise TileGridError(f"tile grid document {doc_name!r} is not a valid JSON tile list")
     items = doc.select(F.posexplode("tiles").alias("pos", "tile")).select(
         "pos", F.col("tile.name").alias("name"), F.col("tile.geometry").alias("geometry")
-    ).where(F.col("name").isNotNull())
+    )
     return items.groupBy("name").agg(F.max_by("geometry", "pos").alias("geometry"))
 
 

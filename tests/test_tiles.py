@@ -68,6 +68,7 @@ def test_invalid_or_unknown_document_fails(docs):
         '[{"name": "A", "geometry": "[1, 2]"}], "x": [1]',
         "[{'name': 'A', 'geometry': '[1, 2]'}]",
         '[{"name": "A"}]',
+        '[{"geometry": "[1, 2]"}]',
         '[{"name": "A", "geometry": null}]',
         "[1]",
         "",
