@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orbitledger.llm.batches import text_parts
 from orbitledger.llm.labels import fold_of, labelled_texts
 
 BUCKET_BITS = 20
@@ -77,8 +78,11 @@ class ToxicityModel:
             column = np.full(1 << BUCKET_BITS, -1, dtype=np.int32)
             column[self.buckets] = np.arange(len(self.buckets))
             for batch in batches:
-                rows, columns = _known_terms(batch.to_pylist(), column)
-                yield pa.array(_logistic(self.raw(rows, columns, len(batch))))
+                parts = [np.zeros(0)]
+                for texts in text_parts(batch):
+                    rows, columns = _known_terms(texts, column)
+                    parts.append(_logistic(self.raw(rows, columns, len(texts))))
+                yield pa.array(np.concatenate(parts))
 
         return F.arrow_udf(run, "double")(text.cast("binary"))
 
@@ -107,8 +111,9 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 def _select(rows: np.ndarray, buckets: np.ndarray, y: np.ndarray, terms: int, least_texts: int) -> np.ndarray:
     """The buckets whose presence says most about the label (likelihood ratio of the 2 x 2 table)."""
     size = 1 << BUCKET_BITS
-    toxic = np.bincount(buckets[y[rows] == 1], minlength=size).astype(float)
-    clean = np.bincount(buckets[y[rows] == 0], minlength=size).astype(float)
+    is_toxic = (y == 1)[rows]
+    toxic = np.bincount(buckets[is_toxic], minlength=size).astype(float)
+    clean = np.bincount(buckets[~is_toxic], minlength=size).astype(float)
     n1, n0 = float((y == 1).sum()), float((y == 0).sum())
     share = (toxic + clean) / (n1 + n0)
 
@@ -142,10 +147,13 @@ def fit_toxicity(
 
     def distinct(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows, buckets = text_terms(batch.to_pylist())
-            pairs = np.unique(rows.astype(np.int64) << 32 | buckets)
-            parts = np.split((pairs & 0xFFFFFFFF).astype("<i4"), np.searchsorted(pairs >> 32, np.arange(1, len(batch))))
-            yield pa.array([p.tobytes() for p in parts], pa.binary())
+            found = []
+            for part in text_parts(batch):
+                rows, buckets = text_terms(part)
+                pairs = np.unique(rows.astype(np.int64) << 32 | buckets)
+                sets = np.split((pairs & 0xFFFFFFFF).astype("<i4"), np.searchsorted(pairs >> 32, np.arange(1, len(part))))
+                found += [s.tobytes() for s in sets]
+            yield pa.array(found, pa.binary())
 
     hashed = texts.select("draw", "label", F.arrow_udf(distinct, "binary")(F.col("text").cast("binary")).alias("terms"))
     sample = sorted(hashed.collect(), key=lambda r: (r.draw, r.terms))
@@ -155,7 +163,7 @@ def fit_toxicity(
         none = np.zeros(0)
         return ToxicityModel(none.astype(np.int32), none, np.zeros((0, factors)), float(np.log((share + 0.01) / (1.01 - share))))
     sets = [np.frombuffer(r.terms, "<i4") for r in sample]
-    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    rows = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
     buckets = np.concatenate(sets)
     chosen = _select(rows, buckets, y, terms, least_texts=3)
     column = np.full(1 << BUCKET_BITS, -1, dtype=np.int32)
