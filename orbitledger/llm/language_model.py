@@ -135,22 +135,26 @@ def _with_totals(shards: DataFrame, groups: int) -> tuple[DataFrame, int]:
         bounds = np.cumsum([0, *(len(v) for v in table["low"])]).astype(np.int32)
         known = np.zeros(table.num_rows, dtype=np.int64)
         known[0] = np.count_nonzero(totals[distinct & 1 == 0])
-        columns = [table["shard"], table["group"], pa.array(known), pa.ListArray.from_arrays(bounds, pa.array(totals[place]))]
-        return pa.table(columns, names=["shard", "group", "known_words", "totals"])
+        back = totals[place]
+        halves = ((back & 0xFFFF).astype(np.uint16).view(np.int16), back >> 16)  # most totals are small
+        columns = [table["shard"], table["group"], pa.array(known), *(pa.ListArray.from_arrays(bounds, pa.array(h)) for h in halves)]
+        return pa.table(columns, names=["shard", "group", "known_words", "low", "high"])
 
     def attach(shard: pa.Table, parts: pa.Table) -> pa.Table:
         own = _Shard(shard.combine_chunks(), 0)
         group = _groups(own.keys(), groups)
         parts = parts.sort_by("group").combine_chunks()
         totals = np.empty(len(group), dtype=np.int64)
-        totals[np.argsort(group, kind="stable")] = np.concatenate([v.values.to_numpy() for v in parts["totals"]])
+        totals[np.argsort(group, kind="stable")] = _joined(*(np.concatenate([v.values.to_numpy() for v in parts[c]]) for c in ("low", "high")))
         columns = [*(shard[c].combine_chunks() for c in ("doc_ids", "held_out", "sizes", "low", "high"))]
         columns += [_one(pa.array(totals[: len(own.words)])), _one(pa.array(totals[len(own.words) :][own.pair_of]))]
         return pa.table(columns, names=["doc_ids", "held_out", "sizes", "low", "high", "word_totals", "pair_totals"])
 
     kinds = dict(shards.dtypes)
     sent = shards.mapInArrow(send, "group bigint, shard string, low array<int>, high array<smallint>, seen array<int>")
-    summed = sent.groupBy("group").applyInArrow(add_up, "shard string, group bigint, known_words bigint, totals array<bigint>")
+    summed = sent.groupBy("group").applyInArrow(
+        add_up, "shard string, group bigint, known_words bigint, low array<smallint>, high array<bigint>"
+    )
     summed = _stored(summed, "ngram_totals")
     result = (
         f"doc_ids {kinds['doc_ids']}, held_out array<boolean>, sizes array<int>, low array<smallint>, high array<smallint>, "
