@@ -12,14 +12,14 @@ from orbitledger.plans.common import Tables
 COVERAGE_TILES = ("32VNM", "33wxq")
 
 
-def _skips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+def _skips(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir, state_dir)
     return clouds.cloud_skips(t.log_lines, t.executions, t.staged_locations)
 
 
-def cloud_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cloud_skips(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Coverage percentages of every skip line with its scene's sensing time and tile."""
-    return _skips(spark, tables_dir)
+    return _skips(spark, tables_dir, state_dir)
 
 
 def _metric_sql(key: str) -> str:
@@ -40,17 +40,17 @@ WHERE strpos(g.message, 'Skip') > 0 AND ({_found_sql()})
 """
 
 
-def coverage_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def coverage_tiles(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Tiles with any coverage row."""
-    return clouds.coverage_tiles(_skips(spark, tables_dir))
+    return clouds.coverage_tiles(_skips(spark, tables_dir, state_dir))
 
 
 COVERAGE_TILES_SQL = f"SELECT DISTINCT tile_name FROM ({CLOUD_SKIPS_SQL}) c WHERE tile_name IS NOT NULL"
 
 
-def coverage_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def coverage_series(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Coverage points of every tile, one row per line and metric."""
-    return clouds.coverage_series(_skips(spark, tables_dir), ["all"])
+    return clouds.coverage_series(_skips(spark, tables_dir, state_dir), ["all"])
 
 
 def coverage_series_sql(tiles: tuple[str, ...]) -> str:
@@ -66,9 +66,9 @@ SELECT log_id, job_id, tile_name, acquisition_time, metric, pct FROM (
 COVERAGE_SERIES_SQL = coverage_series_sql(("all",))
 
 
-def tile_cloud_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tile_cloud_stats(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Skip lines, jobs and cloud percentages per tile."""
-    return clouds.tile_cloud_stats(_skips(spark, tables_dir))
+    return clouds.tile_cloud_stats(_skips(spark, tables_dir, state_dir))
 
 
 TILE_CLOUD_STATS_SQL = f"""
@@ -78,9 +78,9 @@ FROM ({CLOUD_SKIPS_SQL}) c GROUP BY tile_name
 """
 
 
-def counterpart_quicklooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def counterpart_quicklooks(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The official Level-2A counterpart and quicklook of every job output."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, state_dir)
     return quicklooks.counterpart_quicklooks(t.executions, t.scene_locations)
 
 
@@ -100,9 +100,9 @@ FROM m
 """
 
 
-def job_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_detail(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The job page for every job."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, state_dir)
     return quicklooks.job_detail(t.executions, t.scene_locations, t.log_lines)
 
 

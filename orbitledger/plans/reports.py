@@ -16,9 +16,9 @@ from orbitledger.plans.common import CAMPAIGN_NOW, Tables
 EXAMPLE_WORKER = "pod-scene-worker-7f9c2"
 
 
-def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def status_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Jobs per status in the ledger's status order."""
-    return reports.status_counts(Tables(spark, tables_dir).executions)
+    return reports.status_counts(Tables(spark, tables_dir, state_dir).executions)
 
 
 STATUS_COUNTS_SQL = """
@@ -29,9 +29,9 @@ FROM executions GROUP BY status
 """
 
 
-def job_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_durations(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """First and last log time of every job in the log."""
-    return reports.job_durations(Tables(spark, tables_dir).log_lines)
+    return reports.job_durations(Tables(spark, tables_dir, state_dir).log_lines)
 
 
 JOB_DURATIONS_SQL = """
@@ -41,9 +41,9 @@ FROM log_lines GROUP BY job_id
 """
 
 
-def worker_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def worker_summary(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Jobs by status per worker and when each was last seen."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, state_dir)
     return reports.worker_summary(t.executions, t.log_lines)
 
 
@@ -61,14 +61,14 @@ WHERE e.worker_id IS NOT NULL GROUP BY e.worker_id
 """
 
 
-def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+def _report(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir, state_dir)
     return reports.product_report(t.executions, t.scene_locations, t.log_lines)
 
 
-def product_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def product_report(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every job with an index location: source, sensing time, tile, run time, status, error."""
-    return _report(spark, tables_dir)
+    return _report(spark, tables_dir, state_dir)
 
 
 PRODUCT_REPORT_SQL = f"""
@@ -87,9 +87,11 @@ FROM r
 """
 
 
-def filter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The products page for one worker's failed jobs."""
-    return reports.filter_products(_report(spark, tables_dir), EXAMPLE_WORKER, only_failed=True)
+def filter_products(
+    spark: SparkSession, tables_dir: str, worker_id: str = EXAMPLE_WORKER, only_failed: bool = True, state_dir: str | None = None
+) -> DataFrame:
+    """The products page for one worker, only failed jobs if asked for."""
+    return reports.filter_products(_report(spark, tables_dir, state_dir), worker_id, only_failed)
 
 
 FILTER_PRODUCTS_SQL = f"""
@@ -100,9 +102,9 @@ WHERE worker_id = '{EXAMPLE_WORKER}' AND status = 'failed'
 """
 
 
-def duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run-time histogram of timed jobs in 50 bins."""
-    return reports.duration_histogram(_report(spark, tables_dir), bins=50)
+def duration_histogram(spark: SparkSession, tables_dir: str, bins: int = 50, state_dir: str | None = None) -> DataFrame:
+    """Run-time histogram of timed jobs."""
+    return reports.duration_histogram(_report(spark, tables_dir, state_dir), bins)
 
 
 def duration_histogram_sql(bins: int) -> str:
@@ -128,9 +130,9 @@ FROM g CROSS JOIN e LEFT JOIN c ON c.bin = g.bin
 DURATION_HISTOGRAM_SQL = duration_histogram_sql(50)
 
 
-def step_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def step_timings(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Runs and seconds per workflow step and outcome, read back from the log."""
-    return reports.step_timings(Tables(spark, tables_dir).log_lines)
+    return reports.step_timings(Tables(spark, tables_dir, state_dir).log_lines)
 
 
 STEP_TIMINGS_SQL = r"""
@@ -146,11 +148,13 @@ FROM s GROUP BY step, outcome
 """
 
 
-def products_by_worker(spark: SparkSession, tables_dir: str) -> DataFrame:
+def products_by_worker(
+    spark: SparkSession, tables_dir: str, finished_only: bool = False, state_dir: str | None = None
+) -> DataFrame:
     """Every worker's jobs with the full source URI, newest update first."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, state_dir)
     workers = t.executions.select("worker_id").where(F.col("worker_id").isNotNull())
-    return reports.products_by_worker(t.executions, t.scene_locations, workers, finished_only=False)
+    return reports.products_by_worker(t.executions, t.scene_locations, workers, finished_only)
 
 
 def products_by_worker_sql(finished_only: bool) -> str:
@@ -167,9 +171,9 @@ WHERE e.worker_id IS NOT NULL {only}
 PRODUCTS_BY_WORKER_SQL = products_by_worker_sql(False)
 
 
-def job_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_products(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each job's product name and output path."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, state_dir)
     return reports.job_products(t.executions, t.scene_locations)
 
 
@@ -180,16 +184,18 @@ FROM executions e LEFT JOIN scene_locations l ON l.id = e.src_product_id
 """
 
 
-def job_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_detail(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The job page for all jobs at once."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, state_dir)
     return quicklooks.job_detail(t.executions, t.scene_locations, t.log_lines)
 
 
-def stale_running_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running jobs idle for more than a day at the campaign clock."""
-    t = Tables(spark, tables_dir)
-    return reports.stale_running_jobs(t.executions, t.log_lines, CAMPAIGN_NOW, dt.timedelta(days=1))
+def stale_running_jobs(
+    spark: SparkSession, tables_dir: str, idle_days: int = 1, now: dt.datetime = CAMPAIGN_NOW, state_dir: str | None = None,
+) -> DataFrame:
+    """Running jobs idle for too long."""
+    t = Tables(spark, tables_dir, state_dir)
+    return reports.stale_running_jobs(t.executions, t.log_lines, now, dt.timedelta(days=idle_days))
 
 
 def stale_running_jobs_sql(idle_days: int) -> str:
@@ -208,9 +214,9 @@ FROM a WHERE last_activity < TIMESTAMP '{CAMPAIGN_NOW:%Y-%m-%d %H:%M:%S}' - INTE
 STALE_RUNNING_JOBS_SQL = stale_running_jobs_sql(1)
 
 
-def failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+def failure_reasons(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Failed jobs per processor and error type."""
-    return reports.failure_reasons(Tables(spark, tables_dir).executions)
+    return reports.failure_reasons(Tables(spark, tables_dir, state_dir).executions)
 
 
 FAILURE_REASONS_SQL = """
@@ -221,9 +227,9 @@ FROM executions WHERE status = 'failed' GROUP BY 1, 2
 """
 
 
-def logs_for_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def logs_for_products(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """All log lines of the jobs run on the products of tile 32VNM."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, state_dir)
     catalog_tiles = t.scene_locations.select(
         uri.product_uri("uri_body").alias("product_uri"), uri.tile_name("uri_body").alias("tile")
     )
@@ -241,9 +247,9 @@ JOIN log_lines g ON g.job_id = e.id
 """
 
 
-def step_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+def step_failure_reasons(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Failed step lines per step and error type."""
-    return reports.step_failure_reasons(Tables(spark, tables_dir).log_lines)
+    return reports.step_failure_reasons(Tables(spark, tables_dir, state_dir).log_lines)
 
 
 STEP_FAILURE_REASONS_SQL = r"""
@@ -256,9 +262,9 @@ GROUP BY 1, 2
 """
 
 
-def worker_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+def worker_throughput(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Jobs each worker ended per day, by final status."""
-    return reports.worker_throughput(Tables(spark, tables_dir).executions)
+    return reports.worker_throughput(Tables(spark, tables_dir, state_dir).executions)
 
 
 WORKER_THROUGHPUT_SQL = """
@@ -272,9 +278,9 @@ GROUP BY 1, 2
 """
 
 
-def tile_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tile_turnaround(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Finished jobs per tile and hours from indexing to finishing."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, state_dir)
     return reports.tile_turnaround(t.executions, t.scene_locations)
 
 

@@ -19,10 +19,10 @@ def _feed(t: Tables) -> DataFrame:
     return w.gate_feed(w.backlog(t.staged_locations, t.executions, PATTERN), t.settings)
 
 
-def backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backlog(spark: SparkSession, tables_dir: str, pattern: str = PATTERN, state_dir: str | None = None) -> DataFrame:
     """Staged Level-1C scenes that no processor has touched."""
-    t = Tables(spark, tables_dir)
-    return w.backlog(t.staged_locations, t.executions, PATTERN)
+    t = Tables(spark, tables_dir, state_dir)
+    return w.backlog(t.staged_locations, t.executions, pattern)
 
 
 def _backlog_sql(pattern: str) -> str:
@@ -37,9 +37,9 @@ WHERE id NOT IN (SELECT src_product_id FROM executions)
 BACKLOG_SQL = _backlog_sql(PATTERN)
 
 
-def backlog_by_processor(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backlog_by_processor(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per processor, the staged scenes it has not touched."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, state_dir)
     return w.backlog_by_processor(t.staged_locations, t.executions, PROCESSORS, PATTERN)
 
 
@@ -57,17 +57,17 @@ _POWER_ON_SQL = (
 )
 
 
-def gate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gate_feed(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The backlog, while the feed switch is on."""
-    return _feed(Tables(spark, tables_dir))
+    return _feed(Tables(spark, tables_dir, state_dir))
 
 
 GATE_FEED_SQL = f"SELECT * FROM ({BACKLOG_SQL}) b WHERE {_POWER_ON_SQL}"
 
 
-def next_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next batch of 1000 new scenes, tile by tile, newest first."""
-    return w.next_batch(_feed(Tables(spark, tables_dir)), BATCH_SIZE)
+def next_batch(spark: SparkSession, tables_dir: str, n: int = BATCH_SIZE, state_dir: str | None = None) -> DataFrame:
+    """The next batch of new scenes, tile by tile, newest first."""
+    return w.next_batch(_feed(Tables(spark, tables_dir, state_dir)), n)
 
 
 def next_batch_sql(n: int) -> str:
@@ -86,9 +86,11 @@ NEXT_BATCH_SQL = next_batch_sql(BATCH_SIZE)
 PRIORITY = (("acquisition_time", "desc"), ("tile_name", "asc"))
 
 
-def next_batch_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next 100 new scenes, newest sensing first across all tiles."""
-    return w.next_batch(_feed(Tables(spark, tables_dir)), LIST_SIZE, w.priority_from(PRIORITY))
+def next_batch_by_priority(
+    spark: SparkSession, tables_dir: str, n: int = LIST_SIZE, state_dir: str | None = None,
+) -> DataFrame:
+    """The next new scenes, newest sensing first across all tiles."""
+    return w.next_batch(_feed(Tables(spark, tables_dir, state_dir)), n, w.priority_from(PRIORITY))
 
 
 NEXT_BATCH_BY_PRIORITY_SQL = f"""
@@ -99,10 +101,12 @@ SELECT * FROM (
 """
 
 
-def retry_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Processor 1's failed jobs on staged scenes, fewest attempts first."""
-    t = Tables(spark, tables_dir)
-    return w.retry_candidates(t.executions, t.staged_locations, RETRY_PROCESSOR).select(
+def retry_candidates(
+    spark: SparkSession, tables_dir: str, processor_id: int = RETRY_PROCESSOR, n: int | None = None, retry_limit: int | None = None, state_dir: str | None = None,
+) -> DataFrame:
+    """A processor's failed jobs on staged scenes, fewest attempts first."""
+    t = Tables(spark, tables_dir, state_dir)
+    return w.retry_candidates(t.executions, t.staged_locations, processor_id, n, retry_limit).select(
         "rank", "job_id", "product_uri", "attempts"
     )
 
@@ -121,10 +125,12 @@ WHERE e.processor_id = {processor_id} AND e.status = 'failed' {limit}
 RETRY_CANDIDATES_SQL = retry_candidates_sql(RETRY_PROCESSOR)
 
 
-def reprocess_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Jobs of processor 1 that processor 3 should redo."""
-    t = Tables(spark, tables_dir)
-    return w.reprocess_candidates(t.executions, t.staged_locations, OLD_PROCESSOR, NEW_PROCESSOR).select(
+def reprocess_candidates(
+    spark: SparkSession, tables_dir: str, old_id: int = OLD_PROCESSOR, new_id: int = NEW_PROCESSOR, n: int | None = None, state_dir: str | None = None,
+) -> DataFrame:
+    """Jobs of one processor that another should redo."""
+    t = Tables(spark, tables_dir, state_dir)
+    return w.reprocess_candidates(t.executions, t.staged_locations, old_id, new_id, n).select(
         "rank", "job_id", "product_uri", "old_prod_uri"
     )
 
@@ -143,13 +149,15 @@ WHERE e.processor_id = {old_id}
 REPROCESS_CANDIDATES_SQL = reprocess_candidates_sql(OLD_PROCESSOR, NEW_PROCESSOR)
 
 
-def work_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Process, retry and update work, 100 of each, in one shape."""
-    t = Tables(spark, tables_dir)
+def work_list(
+    spark: SparkSession, tables_dir: str, processor_id: int = RETRY_PROCESSOR, old_id: int = OLD_PROCESSOR, new_id: int = NEW_PROCESSOR, n: int = LIST_SIZE, state_dir: str | None = None,
+) -> DataFrame:
+    """Process, retry and update work in one shape."""
+    t = Tables(spark, tables_dir, state_dir)
     return w.work_list(
         ["process", "retry", "update"],
-        staged=t.staged_locations, executions=t.executions, settings=t.settings, n=LIST_SIZE,
-        processor_id=RETRY_PROCESSOR, old_id=OLD_PROCESSOR, new_id=NEW_PROCESSOR, pattern=PATTERN,
+        staged=t.staged_locations, executions=t.executions, settings=t.settings, n=n,
+        processor_id=processor_id, old_id=old_id, new_id=new_id, pattern=PATTERN,
     )
 
 
@@ -183,9 +191,9 @@ UNION ALL {_update_rows_sql()}
 """
 
 
-def backlog_by_tile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backlog_by_tile(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Pending new scenes per tile."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, state_dir)
     return w.backlog_by_tile(w.backlog(t.staged_locations, t.executions, PATTERN))
 
 
@@ -195,10 +203,10 @@ FROM ({BACKLOG_SQL}) b GROUP BY tile_name
 """
 
 
-def tile_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per tile progress of processor 1."""
-    t = Tables(spark, tables_dir)
-    return w.tile_progress(t.staged_locations, t.executions, 1)
+def tile_progress(spark: SparkSession, tables_dir: str, processor_id: int = 1, state_dir: str | None = None) -> DataFrame:
+    """Per tile progress of a processor."""
+    t = Tables(spark, tables_dir, state_dir)
+    return w.tile_progress(t.staged_locations, t.executions, processor_id)
 
 
 def tile_progress_sql(processor_id: int) -> str:
