@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -15,6 +17,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 # Elements whose content is never page text; it is skipped up to the closing tag.
 HIDDEN = frozenset("script style noscript template title iframe object svg math canvas audio video textarea select".split())
 # A start tag that ends an open element: which ones it ends, and the elements it does not look beyond.
+_PARAGRAPH = frozenset({"p"})
 _TABLE, _LIST = frozenset({"table"}), frozenset("ul ol menu".split())
 _ENDS = {
     "li": (frozenset({"li"}), _LIST),
@@ -71,6 +74,7 @@ def parse_page(html: str) -> Page:
     """Read a whole page. Missing, crossed and cut-off tags are closed where browsers would."""
     page, position = Page(), 0
     stack: list[tuple[str, int]] = []  # open elements with the block that surrounds them
+    still_open: Counter[str] = Counter()
     current, links = 0, 0
 
     def add(text: str) -> None:
@@ -87,14 +91,21 @@ def parse_page(html: str) -> Page:
         for tag, outer in reversed(stack[depth:]):
             current = outer
             links -= tag == "a"
+            still_open[tag] -= 1
         del stack[depth:]
 
-    def close_until(tags: frozenset[str], limits: frozenset[str]) -> None:
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth][0] in tags:
-                return close(depth)
-            if stack[depth][0] in limits:
-                return None
+    def push(tag: str) -> None:
+        stack.append((tag, current))
+        still_open[tag] += 1
+
+    def close_innermost(tags: frozenset[str], stops: Callable[[str], bool]) -> None:
+        """Close the innermost open element of ``tags``, but do not look beyond one that stops."""
+        if any(still_open[tag] for tag in tags):
+            for depth in range(len(stack) - 1, -1, -1):
+                if stack[depth][0] in tags:
+                    return close(depth)
+                if stops(stack[depth][0]):
+                    return None
         return None
 
     while match := _MARKUP.search(html, position):
@@ -102,8 +113,8 @@ def parse_page(html: str) -> Page:
         position = match.end()
         tag = (match["tag"] or "").lower()
         if match["end"]:
-            if any(open_tag == tag for open_tag, _ in stack):
-                close(max(n for n, (open_tag, _) in enumerate(stack) if open_tag == tag))
+            if still_open[tag]:
+                close_innermost(frozenset({tag}), lambda _: False)
                 if tag not in INLINE:
                     page.pieces.append((current, " "))
         elif tag in HIDDEN:
@@ -113,16 +124,17 @@ def parse_page(html: str) -> Page:
             if tag in EMPTY:
                 page.pieces.append((current, " " if tag in ("br", "hr") else ""))
             else:
-                stack.append((tag, current))
+                push(tag)
                 links += tag == "a"
         elif tag not in ("", "html", "body"):
             if tag in _ENDS:
-                close_until(*_ENDS[tag])
+                ended, limits = _ENDS[tag]
+                close_innermost(ended, limits.__contains__)
             else:
                 # A new block ends an open paragraph, and any styling left open in it.
-                close_until(frozenset({"p"}), frozenset({t for t, _ in stack if t not in INLINE and t != "p"}))
+                close_innermost(_PARAGRAPH, lambda open_tag: open_tag not in INLINE)
             found = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(match["rest"])}
-            stack.append((tag, current))
+            push(tag)
             page.blocks.append(Block(tag, current, found))
             current = len(page.blocks) - 1
     add(html[position:])

@@ -43,6 +43,13 @@ def test_text_is_read_as_browsers_show_it(html, text):
     assert _all_text(html) == text
 
 
+def test_long_pages_of_unclosed_tags_are_read_in_one_pass():
+    for tag in ("div", "b", "p", "li", "td"):
+        assert len(_all_text(f"<{tag}>x</i>" * 50_000)) >= 50_000
+    assert _all_text("<" * 50_000 + " a") == "<" * 50_000 + " a"
+    assert _all_text('<a href="' + "<b " * 50_000) == ""
+
+
 def test_probabilities_equal_summing_over_all_labellings(model):
     page = parse_page('<div class="page"><nav><p>a b</p></nav><article><h1>T</h1><p>Some text here.</p></article></div>')
     scores = [sum(model.signs.get(s, 0.0) for s in main_text.signs_of(b)) for b in page.blocks]
