@@ -1,7 +1,7 @@
 """Finding benchmark passages inside training documents with suffix arrays.
 
-Each task turns its documents into one sequence of word numbers and sorts the suffixes of
-that sequence. Every suffix of the benchmark items is then looked up by binary search.
+Each task turns some megabytes of documents at a time into one sequence of word numbers and
+sorts the suffixes of that sequence. Every suffix of the benchmark items is then looked up by binary search.
 Neighbouring hits on the same diagonal join into the longest verbatim matches, with their
 places in the document and in the item. Documents never move between tasks, and a suffix
 that starts with words no benchmark item has is not sorted at all.
@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orbitledger.llm.batches import text_parts
+
 WINDOW_WORDS = 10
 # Word bytes: digits, letters (lower-cased) and everything outside ASCII; the rest separates words.
 _WORD_BYTES = bytes(
@@ -144,7 +146,7 @@ def benchmark_matches(text: Column, benchmark: DataFrame, window: int = WINDOW_W
 def _search_column(text: Column, index: BenchmarkIndex) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(index.search(batch.to_pylist()), _FOUND)
+            yield pa.array([found for texts in text_parts(batch) for found in index.search(texts)], _FOUND)
 
     return F.arrow_udf(run, _FOUND_SQL)(text.cast("binary"))
 
