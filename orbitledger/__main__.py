@@ -43,7 +43,14 @@ def jobs() -> dict[str, Callable]:
 
 def parameters(job: Callable, given: list[str]) -> dict[str, object]:
     """``name=value`` texts as arguments of ``job``, converted to the types it declares."""
-    kinds = {"int": int, "float": float, "str": str, "bool": lambda text: text.lower() in ("1", "true", "yes"), "dt.date": dt.date.fromisoformat, "dt.datetime": dt.datetime.fromisoformat}
+    kinds: dict[str, Callable[[str], object]] = {
+        "int": int,
+        "float": float,
+        "str": str,
+        "bool": lambda text: text.lower() in ("1", "true", "yes"),
+        "dt.date": dt.date.fromisoformat,
+        "dt.datetime": dt.datetime.fromisoformat,
+    }
     known = list(inspect.signature(job).parameters.values())[2:]
     declared = {p.name: str(p.annotation).removesuffix(" | None") for p in known}
     found = {}

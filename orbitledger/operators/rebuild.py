@@ -19,10 +19,12 @@ def rebuild_product_summaries(types: DataFrame, datasets: DataFrame, spatial: Da
     counts = typed.join(times, "id", "left").groupBy("type").agg(
         F.count(F.lit(1)).alias("dataset_count"), F.min("first").alias("time_earliest"), F.max("last").alias("time_latest")
     )
-    made, source = (typed.select(F.col("id").alias(end), F.col("type").alias(name)) for end, name in (("dataset_ref", "made"), ("source_dataset_ref", "source")))
-    known = types.select(F.col("id").alias("made"))
-    pairs = lineage.select("dataset_ref", "source_dataset_ref").join(made, "dataset_ref").join(source, "source_dataset_ref")
-    pairs = pairs.select("made", "source").distinct().join(known, "made", "left_semi").join(known.withColumnRenamed("made", "source"), "source", "left_semi")
+    made = typed.select(F.col("id").alias("dataset_ref"), F.col("type").alias("made"))
+    source = typed.select(F.col("id").alias("source_dataset_ref"), F.col("type").alias("source"))
+    edges = lineage.select("dataset_ref", "source_dataset_ref").join(made, "dataset_ref").join(source, "source_dataset_ref")
+    pairs = edges.select("made", "source").distinct()
+    for end in ("made", "source"):
+        pairs = pairs.join(types.select(F.col("id").alias(end)), end, "left_semi")
 
     def related(own: str, other: str, name: str) -> DataFrame:
         return pairs.groupBy(F.col(own).alias("type")).agg(F.array_sort(F.collect_set(other)).alias(name))

@@ -23,7 +23,8 @@ def run_steps(spark: SparkSession, tables_dir: str, state_dir: str | None = None
     t = Tables(spark, tables_dir, state_dir)
     paths = t.scene_locations.select(F.col("id").alias("src_product_id"), uri.source_path("uri_scheme", "uri_body").alias("source_path"))
     running = t.executions.where("status = 'running'").select(F.col("id").alias("job_id"), "processor_id", "src_product_id")
-    results = steps.run_processor_steps(running.join(paths, "src_product_id", "left"), steps.steps_from_table(t.processing_steps))
+    jobs = running.join(paths, "src_product_id", "left")
+    results = steps.run_processor_steps(jobs, steps.steps_from_table(t.processing_steps))
     return steps.step_outcomes(results, lg.max_id(t.outcomes, "seq"))
 
 

@@ -41,33 +41,6 @@ def write_snapshot(df: DataFrame, kind: str, sort_within: list[str] | None = Non
     return write_table(df, fresh_location(df.sparkSession, kind), sort_within)
 
 
-def write_table_set(spark: SparkSession, tables: dict[str, DataFrame], kind: str) -> tuple[str, dict[str, DataFrame]]:
-    """Write several tables under one new folder, then a manifest listing them.
-
-    The manifest is written last, so a reader that opens the set through
-    :func:`read_table_set` switches to the new tables only once all of them are complete.
-    Returns the set's folder and the tables as written.
-    """
-    location = fresh_location(spark, kind)
-    written: dict[str, DataFrame] = {}
-    entries = []
-    for name, df in tables.items():
-        path = f"{location}/{name}"
-        written[name] = write_table(df, path)
-        entries.append((name, path))
-    manifest = spark.createDataFrame(entries, "table_name string, path string")
-    manifest.coalesce(1).write.parquet(f"{location}/_manifest")
-    return location, written
-
-
-def read_table_set(spark: SparkSession, location: str, schemas_by_name: dict) -> dict[str, DataFrame]:
-    """Open a table set written by :func:`write_table_set`; fails if it is incomplete."""
-    manifest = spark.read.parquet(f"{location}/_manifest").select("table_name", "path")
-    # One manifest row per table of the set.
-    paths = {r.table_name: r.path for r in manifest.collect()}
-    return {name: spark.read.schema(schemas_by_name[name]).parquet(path) for name, path in paths.items()}
-
-
 def read_jdbc_table(
     spark: SparkSession,
     url: str,

@@ -1,4 +1,4 @@
-"""Table folders: declared-schema reads, snapshots and table sets with a manifest."""
+"""Table folders: declared-schema reads and snapshots."""
 
 from __future__ import annotations
 
@@ -17,23 +17,6 @@ def test_read_table_uses_the_declared_schema(spark, small_dir):
         tables.read_table(spark, small_dir, "no_such_table")
 
 
-def test_table_set_round_trip(spark, small_dir):
-    src = {name: tables.read_table(spark, small_dir, name) for name in ("datasets", "dataset_types")}
-    location, written = tables.write_table_set(spark, src, "test_sets")
-    opened = tables.read_table_set(spark, location, schemas.TABLES)
-    assert set(opened) == set(src)
-    for name in src:
-        assert rows_of(opened[name].collect()) == rows_of(src[name].collect())
-        assert rows_of(written[name].collect()) == rows_of(src[name].collect())
-
-
-def test_a_set_without_manifest_is_not_opened(spark, small_dir, tmp_path):
-    df = tables.read_table(spark, small_dir, "datasets")
-    tables.write_table(df, f"{tmp_path}/set/datasets")
-    with pytest.raises(AnalysisException):
-        tables.read_table_set(spark, f"{tmp_path}/set", schemas.TABLES)
-
-
 def test_snapshots_never_overwrite(spark, small_dir):
     df = tables.read_table(spark, small_dir, "settings")
     a = tables.write_snapshot(df, "test_snapshots")
