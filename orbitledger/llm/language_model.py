@@ -145,7 +145,8 @@ def _with_totals(shards: DataFrame, groups: int) -> tuple[DataFrame, int]:
         group = _groups(own.keys(), groups)
         parts = parts.sort_by("group").combine_chunks()
         totals = np.empty(len(group), dtype=np.int64)
-        totals[np.argsort(group, kind="stable")] = _joined(*(np.concatenate([v.values.to_numpy() for v in parts[c]]) for c in ("low", "high")))
+        low, high = (np.concatenate([v.values.to_numpy() for v in parts[c]]) for c in ("low", "high"))
+        totals[np.argsort(group, kind="stable")] = _joined(low, high)
         columns = [*(shard[c].combine_chunks() for c in ("doc_ids", "held_out", "sizes", "low", "high"))]
         columns += [_one(pa.array(totals[: len(own.words)])), _one(pa.array(totals[len(own.words) :][own.pair_of]))]
         return pa.table(columns, names=["doc_ids", "held_out", "sizes", "low", "high", "word_totals", "pair_totals"])

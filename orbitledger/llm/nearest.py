@@ -178,7 +178,16 @@ def nearest_neighbours(
 
 def _top(scores: np.ndarray, k: int) -> np.ndarray:
     """Columns of the ``k`` largest scores of each row, in no order."""
-    return np.argpartition(-scores, k - 1, axis=1)[:, :k] if scores.shape[1] > k else np.tile(np.arange(scores.shape[1]), (len(scores), 1))
+    if scores.shape[1] <= k:
+        return np.tile(np.arange(scores.shape[1]), (len(scores), 1))
+    return np.argpartition(-scores, k - 1, axis=1)[:, :k]
+
+
+def _best_with_ties(scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` largest scores and of all that equal the last of them."""
+    if len(scores) <= k:
+        return np.arange(len(scores))
+    return np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k])
 
 
 def _calibrated_visits(indexed: DataFrame, tree: KMeansTree, queries: np.ndarray, k: int, recall: float) -> int:
@@ -222,7 +231,8 @@ def _search(
                 groups += own.keys()
                 leaves += own.values()
             taken = batch.take(pa.array(rows, pa.int64()))
-            columns = [pa.array(groups, pa.int64()), taken.column("query_id"), taken.column("embedding"), pa.array(leaves, pa.list_(pa.int64()))]
+            visited = pa.array(leaves, pa.list_(pa.int64()))
+            columns = [pa.array(groups, pa.int64()), taken.column("query_id"), taken.column("embedding"), visited]
             yield pa.RecordBatch.from_arrays(columns, names=["group", "query_id", "embedding", "leaves"])
 
     kinds = dict(asked.dtypes)
@@ -249,7 +259,7 @@ def _search(
             rows = np.flatnonzero(np.isin(leaf, leaves))
             scores = vectors[rows] @ points[n]
             # One more than k vectors, as the query's own row may be among them.
-            best = _top(scores[None, :], k + 1)[0] if len(rows) else []
+            best = _best_with_ties(scores, k + 1)
             near = sorted((-scores[b], i) for b in best for i in ids[rows[b]] if i != asked_ids[n])[:k]
             out += [(asked_ids[n], i, -s) for s, i in near]
         names, kinds = ("query_id", "vec_id", "score"), (questions["query_id"].type, candidates["ids"].type.value_type, pa.float64())

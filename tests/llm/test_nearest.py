@@ -47,6 +47,12 @@ def test_ties_copies_and_unusable_vectors(spark):
     assert ids == {20: [50, 1, 2, 3, 4], 50: [1, 2, 3, 4, 5], 60: [50, 1, 2, 3, 4]}
 
 
+def test_equal_scores_of_different_vectors_go_to_the_smaller_id(spark):
+    table = _table(spark, [(500 - n, [0.5, float(n)]) for n in range(1, 200)] + [(1000, [1.0, 0.0])])
+    got = nearest.nearest_neighbours(table, table.where("vec_id = 1000"), k=5, leaf_rows=10_000).collect()
+    assert [(r.rank, r.vec_id) for r in sorted(got, key=lambda r: r.rank)] == [(n, 300 + n) for n in range(1, 6)]
+
+
 def test_few_or_no_candidates(spark):
     two = _table(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])])
     assert [(r.query_id, r.vec_id, r.score) for r in nearest.nearest_neighbours(two, two.where("vec_id = 1")).collect()] == [(1, 2, 0.0)]
