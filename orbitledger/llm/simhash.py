@@ -12,7 +12,9 @@ So each fingerprint is sent to every anchor within four bits (5.3 per block on a
 is compared only with those that meet it there. No link can be missed.
 
 Anchors where many fingerprints meet are split the same way by the anchors of the other two
-blocks, so no task gets an unbounded group.
+blocks. Near copies of one text can still meet in large numbers there. Such a group is cut into
+parts of limited size, and every two parts are compared in a group of their own, so no task
+gets an unbounded group.
 """
 
 from __future__ import annotations
@@ -170,38 +172,68 @@ def _replicate_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _link_group(fingerprints: np.ndarray, max_bits: int) -> np.ndarray:
     """For each fingerprint, the number of the first one in its component within the group.
 
-    Compares 512 fingerprints at a time with all later ones. Members of a component are
-    merged at once, so a group of near copies gives one link each, not one per pair.
+    Compares 512 fingerprints at a time with 4,096 of the later ones, so memory beyond a few
+    numbers per fingerprint does not grow with the group. Where all 512 are known to be in one
+    component, its other members are left out: a group of near copies takes few comparisons.
     """
     root = np.arange(len(fingerprints))
-    for start in range(0, len(fingerprints), 512):
-        head, rest = fingerprints[start : start + 512], fingerprints[start:]
-        close = np.bitwise_count(head[:, None] ^ rest[None, :]) <= max_bits
-        if np.count_nonzero(close) == len(head):
-            continue  # each is close to itself alone
-        joined = close[:, : len(head)]
-        linked = close.astype(np.float32)
-        reach = (linked @ linked.T) > 0  # those that share a neighbour are connected through it
-        while True:
-            wider = (reach.astype(np.float32) @ reach.astype(np.float32)) > 0
-            if (wider == reach).all():
-                break
-            reach = wider
-        leader = reach.argmax(axis=1)
-        for lead in np.unique(leader[joined.sum(axis=1) + close[:, len(head) :].sum(axis=1) > 1]):
-            members = start + np.flatnonzero(close[leader == lead].any(axis=0))
-            labels = np.unique(root[members])
-            if len(labels) > 1:
-                root[np.isin(root, labels)] = labels[0]
+    left = root.copy()
+    while len(left):
+        head, later, alone, merged = left[:512], left, len(left[:512]), False
+        if len(head) > 1 and (root[head] == root[head[0]]).all():
+            later, alone = left[root[left] != root[head[0]]], 0
+        for start in range(0, len(later), 4096):
+            rest = later[start : start + 4096]
+            close = np.bitwise_count(fingerprints[head][:, None] ^ fingerprints[rest][None, :]) <= max_bits
+            if np.count_nonzero(close) > (0 if start else alone):  # in the first part, each is close to itself
+                merged |= _merge(root, head, rest, close)
+        left = left[512:]
+        if merged:
+            while (root[root] != root).any():
+                root = root[root]
+            left = left[np.argsort(root[left], kind="stable")]  # members of one component come together
     return root
 
 
-def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS, crowded: int = 50_000) -> DataFrame:
+def _merge(root: np.ndarray, head: np.ndarray, rest: np.ndarray, close: np.ndarray) -> bool:
+    """Join the components of those that are close; says if any were apart. Roots may then have roots."""
+    rows = np.flatnonzero((close & (root[head][:, None] != root[rest][None, :])).any(axis=1))
+    for row in rows:
+        members = np.append(rest[close[row]], head[row])
+        tops = root[members]
+        while (root[tops] != tops).any():
+            tops = root[tops]
+        root[tops] = root[members] = tops.min()
+    return len(rows) > 0
+
+
+def _in_parts(groups: DataFrame, together: int) -> DataFrame:
+    """Add ``pair`` so that no (anchor, second, pair) has many more than ``together`` fingerprints.
+
+    A larger group is cut into parts of half that size. Each fingerprint is sent to every pair
+    of parts that has its own part in it, so any two of the group still meet.
+    """
+    keys = ["anchor", "second"]
+    parts = F.ceil(2 * F.col("count") / together).alias("parts")
+    # At most one row for every ``together`` rows of the groups.
+    large = groups.groupBy(keys).count().where(F.col("count") > together).select(*keys, parts)
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1), lambda other: other != F.col("own"))
+    pairs = F.transform(others, lambda other: F.least("own", other) * F.col("parts") + F.greatest("own", other))
+    sent = groups.join(F.broadcast(large), keys, "left").withColumn("own", own)
+    whole = F.array(F.lit(-1).cast("bigint"))
+    return sent.select(*keys, F.explode(F.coalesce(pairs, whole)).alias("pair"), "fingerprint")
+
+
+def link_fingerprints(
+    fingerprints: DataFrame, max_bits: int = MAX_BITS, crowded: int = 50_000, together: int = 200_000
+) -> DataFrame:
     """Edges ``a``, ``b`` that connect all fingerprints at most ``max_bits`` apart.
 
     Takes distinct fingerprints (column ``fingerprint``). Within a group of mutual near
     copies the edges form a tree instead of listing every pair; components are the same.
-    Anchors with more than ``crowded`` fingerprints are split by the anchors of other blocks.
+    Anchors with more than ``crowded`` fingerprints are split by the anchors of other blocks,
+    and what still has more than ``together`` is compared in parts.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
@@ -209,17 +241,18 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS, crowded
     sent = write_snapshot(fingerprints.select("fingerprint").mapInArrow(_replicate, schema), "fingerprint_anchors")
     # One row per anchor at most (3 * 4,096), so the table of crowded anchors can be broadcast.
     busy = F.broadcast(sent.groupBy("anchor").count().where(F.col("count") > crowded).select("anchor"))
-    once = sent.join(busy, "anchor", "left_anti").select("anchor", F.lit(-1).cast("bigint").alias("second"), "fingerprint")
+    none = F.lit(-1).cast("bigint")
+    once = sent.join(busy, "anchor", "left_anti").select("anchor", none.alias("second"), none.alias("pair"), "fingerprint")
     again = sent.join(busy, "anchor", "left_semi").select("anchor", "beyond", "fingerprint")
     again = again.mapInArrow(_replicate_again, "anchor bigint, second bigint, fingerprint bigint")
 
     def link(group: pa.Table) -> pa.Table:
-        found = group.column("fingerprint").to_numpy()
+        found = np.sort(group.column("fingerprint").to_numpy())
         root = _link_group(found.view(np.uint64), max_bits)
         moved = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"a": found[moved], "b": found[root[moved]]})
 
-    groups = once.unionByName(again).groupBy("anchor", "second")
+    groups = once.unionByName(_in_parts(again, together)).groupBy("anchor", "second", "pair")
     return groups.applyInArrow(link, "a bigint, b bigint").distinct()
 
 

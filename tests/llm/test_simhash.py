@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import xxhash
@@ -70,8 +71,8 @@ def test_crowded_anchors_lose_no_link(spark):
     values = sorted(values)
     table = spark.createDataFrame([(v - 2**64 if v >> 63 else v,) for v in values], "fingerprint bigint")
     expected = _plain_components(values, 4)
-    for crowded in (50_000, 1):
-        edges = simhash.link_fingerprints(table, crowded=crowded).collect()
+    for crowded, together in ((50_000, 200_000), (1, 200_000), (1, 6)):
+        edges = simhash.link_fingerprints(table, crowded=crowded, together=together).collect()
         found = {v: v for v in values}
         for _ in values:
             changed = False
@@ -85,6 +86,41 @@ def test_crowded_anchors_lose_no_link(spark):
         assert found == expected
 
 
+def test_large_groups_are_compared_in_parts_where_any_two_meet(spark):
+    rows = spark.range(1000).selectExpr("if(id < 900, 1L, 2L) AS anchor", "7L AS second", "id AS fingerprint")
+    groups = {}
+    for r in simhash._in_parts(rows, 200).collect():
+        groups.setdefault((r.anchor, r.second, r.pair), set()).add(r.fingerprint)
+    assert groups.pop((2, 7, -1)) == set(range(900, 1000))
+    assert max(map(len, groups.values())) < 300
+    met = np.zeros((900, 900), dtype=bool)
+    for members in map(list, groups.values()):
+        met[np.ix_(members, members)] = True
+    assert met.all()
+
+
+def test_memory_for_a_group_of_near_copies_stays_small():
+    draw = np.random.default_rng(4)
+    flips = np.uint64(1) << draw.integers(0, 64, (3, 40_000), dtype=np.uint64)
+    values = np.unique(np.bitwise_xor.reduce(flips, axis=0))
+    tracemalloc.start()
+    root = simhash._link_group(values, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (root == 0).all()
+    assert peak < 60e6
+
+
+def test_groups_of_several_parts_lose_no_link():
+    draw = np.random.default_rng(5)
+    chains = draw.integers(0, 1 << 63, 3000, dtype=np.uint64)[:, None] ^ np.array([0, 0xF, 0xFF, 0xFFF], dtype=np.uint64)
+    order = draw.permutation(chains.size)
+    root = simhash._link_group(chains.ravel()[order], 4)
+    first = np.full(3000, chains.size)
+    np.minimum.at(first, order // 4, np.arange(chains.size))
+    assert (root == first[order // 4]).all()
+
+
 def test_every_value_has_one_anchor_in_reach_and_partners_meet_there():
     draw = np.random.default_rng(3)
     values = draw.integers(0, 1 << 23, 500)
