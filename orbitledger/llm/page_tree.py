@@ -8,14 +8,24 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 
+# Formulas: their text is shown in the surrounding line.
+MATH = frozenset(
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
 # Elements that carry on their surrounding line of text.
-INLINE = frozenset(
+INLINE = MATH | frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is never page text; it is skipped up to the closing tag.
-HIDDEN = frozenset("script style noscript template title iframe object svg math canvas audio video textarea select".split())
+# Elements whose content is never page text; it is skipped up to the closing tag. Annotations
+# hold the source of a formula, which browsers do not show.
+HIDDEN = frozenset(
+    "script style noscript template title iframe object svg canvas audio video textarea select annotation annotation-xml".split()
+)
+# Only in drawings and formulas does a slash at the end of a start tag close the element.
+SELF_CLOSING = MATH | {"svg", "annotation", "annotation-xml"}
 # A start tag that ends an open element: which ones it ends, and the elements it does not look beyond.
 _PARAGRAPH = frozenset({"p"})
 _TABLE, _LIST = frozenset({"table"}), frozenset("ul ol menu".split())
@@ -70,6 +80,14 @@ class Page:
         return " ".join("".join(parts).split())
 
 
+def _closes_itself(rest: str) -> bool:
+    """Whether a start tag ends in a slash that is not part of an unquoted attribute value."""
+    if not rest.endswith("/"):
+        return False
+    last = re.split(r"""[\s"']""", rest)[-1]
+    return "=" not in last and not rest[: -len(last)].rstrip().endswith("=")
+
+
 def parse_page(html: str) -> Page:
     """Read a whole page. Missing, crossed and cut-off tags are closed where browsers would."""
     page, position = Page(), 0
@@ -117,6 +135,8 @@ def parse_page(html: str) -> Page:
                 close_innermost(frozenset({tag}), lambda _: False)
                 if tag not in INLINE:
                     page.pieces.append((current, " "))
+        elif tag in SELF_CLOSING and _closes_itself(match["rest"]):
+            continue
         elif tag in HIDDEN:
             closing = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(html, position)
             position = closing.end() if closing else len(html)

@@ -36,6 +36,9 @@ def _all_text(html: str) -> str:
         ('a<a href="cut off', "a"),
         ("a<script>cut off", "a"),
         ("1 < 2 <3", "1 < 2 <3"),
+        ('<p>a<svg class="icon"/>b<svg/>c</p><p>d<svg><path d="M0"/>no</svg>e', "abc de"),
+        ("a<svg href=/icons/>no</svg>b<svg href= x/>no</svg>c", "abc"),
+        ("<p>if <math><mi>x</mi><mspace/><mo>=</mo><mn>2</mn><annotation>no</annotation></math> then<math/> so</p>", "if x=2 then so"),
         ("", ""),
     ],
 )
