@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitledger.operators.ledger import FINAL_STATUS_TEXT
+from orbitledger.sources.tables import write_snapshot
 
 RETRY_TEXT, UPDATE_TEXT = "Retrying job. ", "Update started from "
 
@@ -23,9 +24,9 @@ def _final_status(message: Column) -> Column:
 def attempt_history(logs: DataFrame) -> DataFrame:
     """One row per attempt of every job: how it began, its worker, lines, times and final status.
 
-    A job's first line and every retry or update line open an attempt. The opening lines of a
-    job are few, so they are gathered per job and each line looks up how many came before it;
-    the log itself is never sorted per job, however many lines one job has written.
+    A job's first line and every retry or update line open an attempt, so a line's attempt is
+    the number of opening lines up to it. They are counted within ranges of the sorted log, and
+    each range adds what the job's earlier ranges hold; a job with many lines spans many ranges.
     """
     message = F.col("message")
     began = F.when(message.startswith(RETRY_TEXT), F.lit("retry")).when(message.startswith(UPDATE_TEXT), F.lit("update"))
@@ -39,12 +40,7 @@ def attempt_history(logs: DataFrame) -> DataFrame:
         F.when(message.startswith(RETRY_TEXT) & complete, worker).alias("worker_id"),
         _final_status(message).alias("final_status"),
     )
-    openings = lines.groupBy("job_id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("began").isNotNull(), F.col("at")))).alias("_openings"), F.min("at").alias("_first")
-    )
-    before = F.size(F.filter("_openings", lambda o: o <= F.col("at")))
-    opened_by_first = F.coalesce(F.get("_openings", F.lit(0)) == F.col("_first"), F.lit(False))
-    numbered = lines.join(openings, "job_id").withColumn("attempt", (before + F.when(opened_by_first, 0).otherwise(1)).cast("int"))
+    numbered = _with_attempt(lines.where(F.col("job_id").isNotNull()))
     final = F.when(F.col("final_status").isNotNull(), F.col("at"))
     return numbered.groupBy("job_id", "attempt").agg(
         F.coalesce(F.min_by("began", "at"), F.lit("process")).alias("began"),
@@ -57,6 +53,24 @@ def attempt_history(logs: DataFrame) -> DataFrame:
     )
 
 
+def _with_attempt(lines: DataFrame) -> DataFrame:
+    """Number the attempts of each job; lines with ``began`` open one, and so does the first line."""
+    ranges = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = lines.repartitionByRange(ranges, "job_id", "at").withColumn("_range", F.spark_partition_id())
+    ranged = write_snapshot(ranged, "log_ranges")  # a rerun task must not cut the ranges anew
+    keys = ["job_id", "_range"]
+    opening = F.when(F.col("began").isNotNull(), F.col("at"))
+    held = ranged.groupBy(*keys).agg(F.count(opening).alias("_n"), F.min("at").alias("_at"), F.min(opening).alias("_opening"))
+    # One row per job and range here, so a job has no more rows than there are ranges.
+    job = Window.partitionBy("job_id")
+    opened_by_first = F.coalesce(F.min("_opening").over(job) == F.min("_at").over(job), F.lit(False))
+    earlier = F.sum("_n").over(job.orderBy("_range")) - F.col("_n")
+    offsets = held.select(*keys, (earlier + F.when(opened_by_first, 0).otherwise(1)).alias("_offset"))
+    within = F.count(opening).over(Window.partitionBy(*keys).orderBy("at"))
+    counted = ranged.withColumn("_within", within).join(offsets, keys)
+    return counted.withColumn("attempt", (F.col("_within") + F.col("_offset")).cast("int"))
+
+
 def ledger_log_conflicts(executions: DataFrame, logs: DataFrame) -> DataFrame:
     """Jobs whose status in the ledger is not the one their log told last."""
     message = F.col("message")

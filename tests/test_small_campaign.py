@@ -122,6 +122,15 @@ def test_attempts_from_the_log(logs):
     }
 
 
+def test_a_job_with_many_attempts_is_never_gathered(spark):
+    retry = "if(id % 3 = 1, 'Retrying job. ', 'Step done')"
+    lines = spark.range(30_000).selectExpr("id", "1L AS job_id", "timestamp_seconds(id div 2) AS ts", f"{retry} AS message")
+    found = history.attempt_history(lines)
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+    got = {r.attempt: (r.began, r.lines) for r in found.collect()}
+    assert got == {1: ("process", 1), **{n: ("retry", 3) for n in range(2, 10_001)}, 10_001: ("retry", 2)}
+
+
 def test_ledger_and_log_disagree_on_the_retried_job(executions, logs):
     # Job 11 was retried last but is failed; job 12's final line has no time, so it tells nothing.
     assert rows(history.ledger_log_conflicts(executions, logs)) == [(11, "failed", "running", at(9))]
