@@ -81,7 +81,8 @@ class WordTokenizer:
         for word in words:
             letters = word.rstrip(b".,!?;:")
             text = letters.decode("utf-8", "replace")
-            if text.isalpha() and max(text) < "\u0180":
+            # Lower-casing the capital dotted I adds a combining dot, which is no letter.
+            if text.lower().isalpha() and max(text) < "\u0180":
                 latin.append((word, text, word[len(letters) :]))
                 others.add(word[len(letters) :])
             else:

@@ -34,6 +34,14 @@ def test_word_by_word_ids_equal_whole_text_ids(text):
     assert tokenizer.encode([text.encode()])[0].tolist() == plain
 
 
+def test_every_latin_letter_is_read_as_the_tokenizer_reads_it():
+    tokenizer = _word_tokenizer()
+    for letter in filter(str.isalpha, map(chr, range(0x180))):
+        text = f"{letter}stanbul, a{letter}a"
+        plain = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+        assert tokenizer.encode([text.encode()])[0].tolist() == plain, letter
+
+
 def _word_tokenizer(made={}):
     if not made:
         with open(TOKENIZER, encoding="utf-8") as file:
