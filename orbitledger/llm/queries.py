@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitledger.llm import chat, decontamination, language_model, main_text, nearest, packing, quality, simhash, toxicity, warc
+from orbitledger.llm import (
+    chat,
+    decontamination,
+    filter_audit,
+    language_model,
+    main_text,
+    minhash,
+    nearest,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+    vector_codes,
+    warc,
+)
 from orbitledger.sources.tables import table_path
 
 
@@ -105,3 +119,21 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every web page."""
     found = main_text.extract_pages(table(spark, tables_dir, "pages"), main_text.fit_main_text())
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of similar documents that each one belongs to, and the one that stands for it."""
+    found = minhash.similar_documents(table(spark, tables_dir, "documents"), shingle_words=4)
+    return found.select("*", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove at each step of all their orders, for every source."""
+    masks = filter_audit.failure_masks(table(spark, tables_dir, "documents"))
+    return filter_audit.audit_orders(filter_audit.failure_counts(masks, table(spark, tables_dir, "labels")))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every vector, and the error it makes by itself and over all vectors of its label."""
+    found = vector_codes.with_label_errors(vector_codes.compress(table(spark, tables_dir, "embeddings")))
+    return found.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")
