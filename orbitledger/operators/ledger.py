@@ -29,13 +29,14 @@ def max_id(df: DataFrame, column: str = "id") -> int:
     return int(row["m"]) if row and row["m"] is not None else 0
 
 
-def open_jobs(
-    executions: DataFrame, batch: DataFrame, processor_id: int, worker_id: str, now: dt.datetime
+def new_jobs(
+    executions: DataFrame, batch: DataFrame, processor_id: int, worker_id: str, now: dt.datetime, above: int = 0
 ) -> DataFrame:
-    """Add a running ``process`` row for every batch scene the processor does not hold yet.
+    """A running ``process`` row for every batch scene the processor does not hold yet.
 
-    New ids are dense above the current largest id, in scene id order. Running it again with the same batch
-    adds nothing, because pairs already in the ledger are skipped.
+    New ids are dense above the current largest id and above ``above``, in scene id order. Running
+    it again with the same batch and the new ledger gives nothing, because pairs already in the
+    ledger are skipped.
     """
     held = executions.where(F.col("processor_id") == F.lit(processor_id)).select("src_product_id")
     wanted = (
@@ -46,7 +47,7 @@ def open_jobs(
     )
     now_c = _ts(now)
     ordered = [F.col("src_product_id").asc()]
-    new_rows = with_fresh_ids(wanted, "id", max_id(executions), ordered).select(
+    return with_fresh_ids(wanted, "id", max(above, max_id(executions)), ordered).select(
         "id",
         F.lit(processor_id).cast("int").alias("processor_id"),
         F.lit(worker_id).cast("string").alias("worker_id"),
@@ -60,6 +61,13 @@ def open_jobs(
         now_c.alias("updated_at"),
         F.lit(None).cast("string").alias("err_msg"),
     )
+
+
+def open_jobs(
+    executions: DataFrame, batch: DataFrame, processor_id: int, worker_id: str, now: dt.datetime, above: int = 0
+) -> DataFrame:
+    """The ledger with the rows of :func:`new_jobs` added."""
+    new_rows = new_jobs(executions, batch, processor_id, worker_id, now, above)
     return executions.select(*LEDGER_COLUMNS).unionByName(new_rows)
 
 

@@ -55,13 +55,13 @@ def publish_ledger(t: Tables, job: str, ledger: DataFrame, lines: DataFrame | No
 
 def open_next_scenes(t: Tables, processor_id: int, worker_id: str, n: int, now: dt.datetime, pattern: str, job: str) -> DataFrame:
     """Open jobs for the next ``n`` new scenes; returns one row per claimed scene."""
-    old_max = lg.max_id(t.executions)
     backlog = w.backlog(t.staged_locations, t.executions, pattern)
     batch = write_snapshot(w.next_batch(w.gate_feed(backlog, t.settings), n), "claim_batches")
-    ledger = publish_ledger(t, job, lg.open_jobs(t.executions, batch, processor_id, worker_id, now))
-    opened = ledger.where(F.col("id") > F.lit(old_max)).select(
-        F.col("id").alias("job_id"), "src_product_id", "processor_id", "worker_id"
-    )
+    # A deleted job leaves its lines in the log, so its id must not come back.
+    logged = lg.max_id(t.log_lines, "job_id")
+    opened = write_snapshot(lg.new_jobs(t.executions, batch, processor_id, worker_id, now, logged), "opened_jobs")
+    t.publish(job, added={"executions": opened})
+    opened = opened.select(F.col("id").alias("job_id"), "src_product_id", "processor_id", "worker_id")
     return opened.join(batch.select("src_product_id", "product_uri"), "src_product_id").select(
         "job_id", "src_product_id", "product_uri", "processor_id", "worker_id"
     )
@@ -284,7 +284,7 @@ def campaign_day_log(
 
 def _opened_sql(processor_id: int, n: int) -> str:
     return f"""
-SELECT (SELECT max(id) FROM executions) + row_number() OVER (ORDER BY b.src_product_id) AS id,
+SELECT greatest((SELECT max(id) FROM executions), (SELECT max(job_id) FROM log_lines)) + row_number() OVER (ORDER BY b.src_product_id) AS id,
   CAST({processor_id} AS INTEGER) AS processor_id, '{CAMPAIGN_WORKER}' AS worker_id, 'process' AS action,
   b.src_product_id, CAST(NULL AS VARCHAR) AS dst_path, 'running' AS status, CAST(1 AS INTEGER) AS attempts,
   {NOW_SQL} AS start_time, CAST(NULL AS TIMESTAMP) AS finished_time, {NOW_SQL} AS updated_at,

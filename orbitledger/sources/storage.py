@@ -46,6 +46,16 @@ def fresh_location(spark: SparkSession, kind: str) -> str:
     return location
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below ``path``; none if it does not exist."""
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not system.exists(folder):
+        return []
+    return [entry.getPath().getName() for entry in system.listStatus(folder) if entry.isDirectory()]
+
+
 def remove_folders(spark: SparkSession, folders: list[str]) -> None:
     """Delete folders of the shared storage; callers pass only what they wrote in this run."""
     sc = spark.sparkContext

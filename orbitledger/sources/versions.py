@@ -4,22 +4,23 @@ A campaign starts from a folder of tables that is never changed. Jobs that chang
 write new files to a state folder and then publish a new version: one small file that lists,
 for every changed table, the files that hold it now. That file is written last and in one
 piece, so a reader sees all changes of a job or none, and a job that stops halfway leaves the
-old version in place. Later jobs on the same state folder start from the latest version.
+old version in place. Later jobs on the same state folder start from the latest version. What
+a stopped job has left of a version file is never read, and the next version takes a number
+of its own.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitledger import schemas
-from orbitledger.sources.storage import fresh_location
+from orbitledger.sources.storage import folder_names, fresh_location
 from orbitledger.sources.tables import table_path
 
-VERSION_SCHEMA = "job string, tables map<string, array<string>>, version int"
+VERSION_SCHEMA = "job string, tables map<string, array<string>>"
 
 
 class TableVersions:
@@ -33,7 +34,7 @@ class TableVersions:
         self.spark = spark
         self.tables_dir = tables_dir
         self._state_dir = state_dir.rstrip("/") if state_dir else None
-        self.version, self.jobs, self.changed = 0, [], {}
+        self.changed, self._jobs, self._next = {}, None if state_dir else [], 1
         if state_dir:
             self._load()
 
@@ -43,17 +44,24 @@ class TableVersions:
         return self._state_dir
 
     def _load(self) -> None:
-        try:
-            stored = self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.state_dir}/versions")
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" in str(error):
+        numbers = sorted(int(n.removeprefix("version=")) for n in folder_names(self.spark, f"{self.state_dir}/versions"))
+        self._next = numbers[-1] + 1 if numbers else 1
+        # Only what a stopped job has left holds no row, so this reads one version as a rule.
+        for number in reversed(numbers):
+            row = self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.state_dir}/versions/version={number}").first()
+            if row:
+                self.changed = dict(row.tables)
                 return
-            raise
-        # One row per published version.
-        rows = sorted(stored.collect(), key=lambda r: r.version)
-        if rows:
-            self.version, self.changed = rows[-1].version, dict(rows[-1].tables)
-            self.jobs = [r.job for r in rows]
+
+    @property
+    def jobs(self) -> list[str]:
+        """Names of all jobs that have published here, oldest first."""
+        if self._jobs is None:
+            found = []
+            if self.changed:
+                found = self.spark.read.schema("job string, version int").parquet(f"{self.state_dir}/versions").collect()
+            self._jobs = [r.job for r in sorted(found, key=lambda r: r.version)]
+        return self._jobs
 
     def paths(self, name: str) -> list[str]:
         return self.changed.get(name) or [table_path(self.tables_dir, name)]
@@ -78,10 +86,9 @@ class TableVersions:
                 df.write.parquet(path)
                 changed[name] = [*(self.paths(name) if keep and self._known(name) else []), path]
         columns = [F.lit(job).alias("job"), F.create_map(*[x for n, p in changed.items() for x in (F.lit(n), F.array(*map(F.lit, p)))]).alias("tables")]
-        version = self.version + 1
-        self.spark.range(1).select(*columns).coalesce(1).write.parquet(f"{self.state_dir}/versions/version={version}")
-        self.version, self.changed = version, changed
-        self.jobs.append(job)
+        done = self.jobs
+        self.spark.range(1).select(*columns).coalesce(1).write.parquet(f"{self.state_dir}/versions/version={self._next}")
+        self._next, self.changed, self._jobs = self._next + 1, changed, [*done, job]
 
     def _known(self, name: str) -> bool:
         """False for a table that neither the campaign nor an earlier job has, such as rejected reports."""

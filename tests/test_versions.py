@@ -56,6 +56,39 @@ def test_a_stop_before_publishing_leaves_the_old_version(spark, small_dir, tmp_p
     assert ledger.claim_new_work(spark, small_dir, n=5, state_dir=state).count() == 5
 
 
+def test_a_stop_while_writing_the_version_file_blocks_nobody(spark, small_dir, tmp_path):
+    state = tmp_path / "state"
+    for _ in range(2):
+        done = Tables(spark, small_dir, str(state)).jobs
+        # What a job leaves that stops while it writes its version file.
+        left = state / "versions" / f"version={len(list(state.glob('versions/*'))) + 1}" / "_temporary" / "0"
+        left.mkdir(parents=True)
+        ledger.run_day(Tables(spark, small_dir, str(state)), ledger._day_steps(NOW)[: len(done) + 2], f"{NOW:%Y-%m-%d}")
+        assert len(Tables(spark, small_dir, str(state)).jobs) == len(done) + 2
+    finished = ledger.campaign_day(spark, small_dir, NOW, str(state)).drop("id")
+    assert sorted(finished.collect(), key=repr) == sorted(ledger.campaign_day(spark, small_dir, NOW).drop("id").collect(), key=repr)
+
+
+def test_the_id_of_a_deleted_job_never_comes_back(spark, small_dir, tmp_path):
+    state = f"{tmp_path}/state"
+    t = Tables(spark, small_dir, state)
+    first = ledger.claim_new_work(spark, small_dir, n=3, state_dir=state).agg(F.max("job_id")).first()[0]
+    t = Tables(spark, small_dir, state)
+    line = spark.createDataFrame([(first, "made up for the test", NOW)], "job_id bigint, message string, ts timestamp_ntz")
+    ledger.publish_ledger(t, "delete", t.executions.where(F.col("id") != first), line)
+    again = ledger.claim_new_work(spark, small_dir, n=3, state_dir=state)
+    assert again.agg(F.min("job_id")).first()[0] > first
+
+
+def test_new_jobs_are_added_as_files(spark, small_dir, tmp_path):
+    state = f"{tmp_path}/state"
+    ledger.claim_new_work(spark, small_dir, n=3, state_dir=state)
+    before = Tables(spark, small_dir, state).paths("executions")
+    ledger.claim_new_work(spark, small_dir, n=3, state_dir=state)
+    after = Tables(spark, small_dir, state).paths("executions")
+    assert after[:-1] == before and before[0].startswith(small_dir)
+
+
 def test_two_writers_of_one_version_cannot_both_publish(spark, small_dir, tmp_path):
     one, other = Tables(spark, small_dir, f"{tmp_path}/s"), Tables(spark, small_dir, f"{tmp_path}/s")
     one.publish("one", {"settings": one.settings})
