@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitledger.functions import uri
+from orbitledger.functions.polygons import covered_by
 
 LOCATION_COLUMNS = ["id", "dataset_ref", "uri_scheme", "uri_body", "added"]
 
@@ -167,3 +168,14 @@ def scenes_in_area(locations: DataFrame, bounds: DataFrame, min_x: float, min_y:
     near = bounds.where((wide >= 0) & (high >= 0)).select("name", F.when(area != 0, wide * high / area).alias("covered"))
     scenes = _sensed_scenes(locations).join(near, F.col("tile_name") == F.col("name"))
     return scenes.select("id", "tile_name", "acquisition_time", "product_uri", "covered")
+
+
+def scenes_in_polygon(locations: DataFrame, tiles: DataFrame, area: str, least_share: float = 1e-6) -> DataFrame:
+    """Level-1C scenes whose tile lies partly in ``area``, with the share of the tile's surface inside.
+
+    ``tiles`` holds one GeoJSON ``geometry`` per ``name``; ``area`` is the text of a GeoJSON
+    Polygon or MultiPolygon of any shape. Tiles that only touch it do not count.
+    """
+    near = tiles.select("name", covered_by(F.col("geometry"), area).alias("covered")).where(F.col("covered") > least_share)
+    scenes = _sensed_scenes(locations).join(near, F.col("tile_name") == F.col("name"))
+    return scenes.select("id", "tile_name", "acquisition_time", "product_uri", "covered")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitledger.functions import uri
@@ -76,3 +76,40 @@ def tile_cloud_stats(skips: DataFrame) -> DataFrame:
         F.avg("cc").alias("mean_cc"),
         F.max("cc").alias("max_cc"),
     )
+
+
+def clear_scene_before(skips: DataFrame, executions: DataFrame, staged: DataFrame) -> DataFrame:
+    """For each skip line, the last scene of its tile sensed earlier that a job has finished.
+
+    Scenes and skip lines are reduced to moments of a tile first. Within a day the last scene
+    is carried forward from moment to moment; across days only each day's last scene is. So
+    a tile with very many scenes spreads over as many tasks as it has days.
+    """
+    skips = skips.select("log_id", "job_id", "tile_name", "acquisition_time").dropna(subset=["tile_name", "acquisition_time"])
+    finished = executions.where("status = 'finished'").select(F.col("src_product_id").alias("id"))
+    scenes = staged.select("id", "uri_body").distinct().join(finished, "id", "left_semi")
+    scenes = scenes.select(uri.tile_name("uri_body").alias("tile_name"), uri.acquisition_time("uri_body").alias("acquisition_time"), "id")
+    asked = skips.select("tile_name", "acquisition_time", F.lit(None).cast("bigint").alias("id"))
+    moments = scenes.dropna().unionByName(asked).groupBy("tile_name", "acquisition_time").agg(F.min("id").alias("id"))
+    scene = F.when(F.col("id").isNotNull(), F.struct(F.col("acquisition_time").alias("time"), "id"))
+    moments = moments.select("tile_name", "acquisition_time", F.to_date("acquisition_time").alias("day"), scene.alias("scene"))
+
+    def last_before(column: str, keys: list[str], order: str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(earlier)
+
+    days = moments.groupBy("tile_name", "day").agg(F.max("scene").alias("last"))
+    days = days.select("tile_name", "day", last_before("last", ["tile_name"], "day").alias("from_days"))
+    moments = moments.withColumn("from_day", last_before("scene", ["tile_name", "day"], "acquisition_time"))
+    before = moments.join(days, ["tile_name", "day"]).select(
+        "tile_name", "acquisition_time", F.coalesce("from_day", "from_days").alias("before")
+    )
+    return skips.join(before, ["tile_name", "acquisition_time"]).select(
+        "log_id",
+        "job_id",
+        "tile_name",
+        "acquisition_time",
+        F.col("before.id").alias("before_id"),
+        F.col("before.time").alias("before_time"),
+        F.timestamp_diff("MICROSECOND", F.col("before.time"), F.col("acquisition_time")).alias("gap_us"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orbitledger import schemas
-from orbitledger.operators import catalog
+from orbitledger.operators import catalog, spelling
 from orbitledger.plans import sql_parts as q
 from orbitledger.plans.common import Tables
 from orbitledger.plans.tiles import GRID_DOC, TILE_BOUNDS_SQL
@@ -179,6 +179,21 @@ JOIN b ON b.name = s.tile_name WHERE w >= 0 AND h >= 0
 """
 
 
+# A study area with a notch in its northern side and a hole.
+STUDY_AREA = (
+    '{"type": "Polygon", "coordinates": [[[5, 60], [12, 60], [12, 69.5], [8, 63], [5, 69.5], [5, 60]],'
+    " [[7, 61], [9, 61], [9, 62], [7, 62], [7, 61]]]}"
+)
+
+
+def scenes_in_polygon(
+    spark: SparkSession, tables_dir: str, doc_name: str = GRID_DOC, area: str = STUDY_AREA
+) -> DataFrame:
+    """Level-1C scenes whose tile lies partly in an area of any shape, with the share inside."""
+    t = Tables(spark, tables_dir)
+    return catalog.scenes_in_polygon(t.scene_locations, tile_grid.read_tile_grid(t.tile_grid_docs, doc_name), area)
+
+
 def staged_scene_names(staged: DataFrame) -> DataFrame:
     """The scene names of the staged rows, as a name list for the scene lookup."""
     return catalog.with_scene_name(staged).select(F.col("scene_name").alias("name"))
@@ -189,6 +204,11 @@ def match_names(spark: SparkSession, tables_dir: str, names: DataFrame, state_di
     return catalog.match_scene_names(Tables(spark, tables_dir, state_dir).scene_locations, names)
 
 
+def misspelt_names(spark: SparkSession, tables_dir: str, names: DataFrame, state_dir: str | None = None) -> DataFrame:
+    """Indexed scenes at most two edits away from each requested name (column ``name``)."""
+    return spelling.misspelt_scene_names(Tables(spark, tables_dir, state_dir).scene_locations, names)
+
+
 def stage_names(spark: SparkSession, tables_dir: str, names: DataFrame, state_dir: str | None = None) -> DataFrame:
     """Stage the requested scenes that are in the index; returns the staged table.
 

@@ -78,6 +78,22 @@ FROM ({CLOUD_SKIPS_SQL}) c GROUP BY tile_name
 """
 
 
+def clear_scene_before(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The last processed scene before each one that was skipped for clouds."""
+    t = Tables(spark, tables_dir, state_dir)
+    return clouds.clear_scene_before(_skips(spark, tables_dir, state_dir), t.executions, t.staged_locations)
+
+
+CLEAR_SCENE_BEFORE_SQL = f"""
+WITH s AS (SELECT * FROM ({CLOUD_SKIPS_SQL}) c WHERE tile_name IS NOT NULL AND acquisition_time IS NOT NULL),
+b AS (SELECT {q.tile('uri_body')} AS tile, {q.acquisition('uri_body')} AS t, min(id) AS id FROM staged_locations
+      WHERE id IN (SELECT src_product_id FROM executions WHERE status = 'finished') GROUP BY 1, 2)
+SELECT s.log_id, s.job_id, s.tile_name, s.acquisition_time, b.id AS before_id, b.t AS before_time,
+  datediff('microsecond', b.t, s.acquisition_time) AS gap_us
+FROM s ASOF LEFT JOIN b ON b.tile = s.tile_name AND s.acquisition_time > b.t
+"""
+
+
 def counterpart_quicklooks(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The official Level-2A counterpart and quicklook of every job output."""
     t = Tables(spark, tables_dir, state_dir)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitledger.operators import purge, rebuild
+from orbitledger.operators import lineage, purge, rebuild
 from orbitledger.plans.common import Tables
 from orbitledger.sources.tables import write_snapshot
 
@@ -67,3 +67,23 @@ r(ref, distance) AS (
 SELECT r.ref AS dataset_ref, min(r.distance) AS distance, any_value(d.dataset_type_ref) AS dataset_type_ref
 FROM r LEFT JOIN datasets d ON d.id = r.ref WHERE r.ref NOT IN (SELECT id FROM p) GROUP BY r.ref
 """
+
+
+def rebuild_order(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The order in which datasets can be made again, each after everything it was made from."""
+    t = Tables(spark, tables_dir, state_dir)
+    return lineage.rebuild_order(t.datasets, t.dataset_lineage)
+
+
+# Cycles show by paths that are longer than there are datasets in the lineage.
+REBUILD_ORDER_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT dataset_ref AS made, source_dataset_ref AS source FROM dataset_lineage
+                     WHERE dataset_ref IS NOT NULL AND source_dataset_ref IS NOT NULL),
+n AS (SELECT id FROM datasets UNION SELECT made FROM e UNION SELECT source FROM e),
+p(id, layer) AS (
+  SELECT id, 0 FROM n
+  UNION SELECT e.made, p.layer + 1 FROM p JOIN e ON e.source = p.id WHERE p.layer <= (SELECT count(*) FROM e))
+SELECT p.id AS dataset_ref, CASE WHEN max(layer) <= (SELECT count(*) FROM e) THEN max(layer) END AS layer,
+  any_value(d.dataset_type_ref) AS dataset_type_ref
+FROM p LEFT JOIN datasets d ON d.id = p.id GROUP BY p.id
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orbitledger.operators import dealing
 from orbitledger.operators import worksets as w
 from orbitledger.plans import sql_parts as q
 from orbitledger.plans.common import PROCESSORS, Tables
@@ -51,6 +52,16 @@ CROSS JOIN (VALUES {', '.join(f'({p})' for p in PROCESSORS)}) p(pid)
 WHERE NOT EXISTS (SELECT 1 FROM executions e WHERE e.processor_id = p.pid AND e.src_product_id = s.id)
 """
 
+
+
+def balanced_batches(
+    spark: SparkSession, tables_dir: str, workers: int = 8, pattern: str = PATTERN, state_dir: str | None = None
+) -> DataFrame:
+    """The whole backlog dealt out to workers so that all finish at about the same time."""
+    t = Tables(spark, tables_dir, state_dir)
+    return dealing.balanced_batches(t.staged_locations, t.executions, t.log_lines, workers, pattern)
+
+
 _POWER_ON_SQL = (
     "EXISTS (SELECT 1 FROM settings WHERE variable_name = 'power' AND CASE WHEN json_valid(value) "
     "THEN json_type(value) = 'VARCHAR' AND json_extract_string(value, '$') = 'on' ELSE false END)"
