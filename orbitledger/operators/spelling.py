@@ -57,9 +57,11 @@ def misspelt_scene_names(locations: DataFrame, names: DataFrame) -> DataFrame:
     wanted = names.select(F.col("name").cast("string")).where(F.col("name").isNotNull()).distinct()
     wanted = write_snapshot(wanted.withColumn("request", F.xxhash64("name")), "requested_names")
 
-    # Only numbers are dealt out; the names come back for pairs that share a key.
-    left = indexed.select("scene", F.explode(_fixed_halves(F.col("scene_name"))).alias("key"))
-    right = wanted.select("request", F.explode(_possible_halves(F.col("name"))).alias("key"))
+    # Only numbers are dealt out; the names come back for pairs that share a key. A name gives
+    # up to some hundred keys, so even a short list of names is spread over all tasks first.
+    tasks = int(locations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = indexed.repartition(tasks, "scene").select("scene", F.explode(_fixed_halves(F.col("scene_name"))).alias("key"))
+    right = wanted.repartition(tasks, "request").select("request", F.explode(_possible_halves(F.col("name"))).alias("key"))
     pairs = left.join(right, "key").select("scene", "request").distinct()
     found = pairs.join(indexed, "scene").join(wanted, "request")
     found = found.withColumn("edits", F.levenshtein("name", "scene_name", MOST_EDITS)).where("edits >= 0")
