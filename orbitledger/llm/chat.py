@@ -42,6 +42,20 @@ def text_part(text: Column) -> Column:
     return F.array(part).cast(PART_SCHEMA)
 
 
+def _joined_texts(parts: Column) -> Column:
+    """``parts`` with neighbouring texts made one, so that no control string spans two of them."""
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        text = F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit("")))
+        both = F.concat(F.slice(done, F.lit(1), F.size(done) - 1), text_part(text))
+        continues = (F.size(done) > 0) & (part["kind"] == "text") & (last["kind"] == "text")
+        return F.when(continues, both).otherwise(F.concat(done, F.array(part)))
+
+    joined = F.aggregate(parts, F.array().cast(PART_SCHEMA), add)
+    return F.when(F.size(parts) > 1, joined).otherwise(parts)
+
+
 def _render(part: Column) -> Column:
     text = F.coalesce(escape(part["text"]), F.lit(""))
     return F.when(part["kind"] == "text", text).otherwise(F.concat(F.lit("<|"), _name(part), F.lit("|>")))
@@ -78,9 +92,10 @@ def format_conversations(turns: DataFrame, tokens_per_unit: Mapping[str, int] =
 
     Turns are ordered by ``turn``, equal ones by role and text; repeated rows are repeated
     turns. Null roles, contents and texts are empty. Rows without a conv_id form one
-    conversation. A conversation is one row, so it must fit in a task's memory.
+    conversation. An empty table gives no rows. A conversation is one row, so it must fit in a
+    task's memory.
     """
-    parts = F.coalesce(F.col("content"), F.array().cast(PART_SCHEMA))
+    parts = _joined_texts(F.coalesce(F.col("content"), F.array().cast(PART_SCHEMA)))
     rendered = F.transform(parts, _render)
     role = F.coalesce(F.col("role"), F.lit(""))
     rows = turns.select(

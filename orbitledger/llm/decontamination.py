@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from orbitledger.llm.batches import text_parts
 
 WINDOW_WORDS = 10
+HITS_AT_ONCE = 1 << 21
 # Word bytes: digits, letters (lower-cased) and everything outside ASCII; the rest separates words.
 _WORD_BYTES = bytes(
     b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)
@@ -45,6 +46,8 @@ class BenchmarkIndex:
     item: np.ndarray  # per suffix: the item it belongs to
     start: np.ndarray  # per suffix: its first word in the item
     length: np.ndarray  # per suffix: the window's words (fewer than asked for in a short item)
+    text: np.ndarray  # the words of all items, with a 0 before and after each item
+    place: np.ndarray  # per suffix: where it starts in ``text``
     low: np.ndarray  # per suffix: its words padded with the smallest and the largest number
     high: np.ndarray
     window: int
@@ -53,19 +56,22 @@ class BenchmarkIndex:
     def build(items: list[tuple[int | None, bytes]], window: int) -> BenchmarkIndex:
         texts = [words_of(text) for _, text in items]
         numbers = {w: n for n, w in enumerate(sorted(set(chain.from_iterable(texts))), 1)}
-        item, start, length, low, high = [], [], [], [], []
+        item, start, length, low, high, text, place = [], [], [], [], [], [0], []
         for i, words in enumerate(texts):
             coded = [numbers[w] for w in words]
+            first = len(text)
+            text += [*coded, 0]
             size = min(window, len(words))
             for at in range(len(words) - size + 1 if words else 0):
                 item.append(i)
                 start.append(at)
+                place.append(first + at)
                 length.append(size)
                 low.append(coded[at : at + size] + [0] * (window - size))
                 high.append(coded[at : at + size] + [2**32 - 1] * (window - size))
-        item, start, length = (np.array(column, dtype=np.int64) for column in (item, start, length))
+        item, start, length, place = (np.array(column, dtype=np.int64) for column in (item, start, length, place))
         low, high = (_keys(np.array(rows).reshape(-1, window)) for rows in (low, high))
-        return BenchmarkIndex(numbers, [i for i, _ in items], item, start, length, low, high, window)
+        return BenchmarkIndex(numbers, [i for i, _ in items], item, start, length, np.array(text, np.uint32), place, low, high, window)
 
     def search(self, texts: list[bytes | None]) -> list[dict]:
         """Word count and longest matches of each text."""
@@ -84,30 +90,40 @@ class BenchmarkIndex:
         zeros = np.flatnonzero(sequence == 0)
         room = zeros[np.searchsorted(zeros, np.arange(len(sequence)))] - np.arange(len(sequence))
         suffixes = np.flatnonzero(room >= self.length.min())
-        padded = np.concatenate([sequence, np.zeros(self.window, np.uint32)])
+        padded = np.concatenate([sequence, np.zeros(self.window + 1, np.uint32)])
         keys = _keys(np.lib.stride_tricks.sliding_window_view(padded, self.window)[suffixes])
         order = np.argsort(keys)
         keys, suffixes = keys[order], suffixes[order]
         first = np.searchsorted(keys, self.low, side="left")
         count = np.searchsorted(keys, self.high, side="right") - first
-        if not count.any():
+        # Hits of one item that advance together in both texts are one longer match. Repetitive
+        # texts have very many hits, so only those that begin or end a match are kept.
+        begins, ends = [], []
+        total = np.cumsum(count)
+        cuts = np.searchsorted(total, np.arange(0, total[-1], HITS_AT_ONCE), side="right")
+        for low, high in zip(cuts.tolist(), [*cuts[1:].tolist(), len(count)]):
+            some = count[low:high]
+            suffix = np.repeat(np.arange(low, high), some)
+            at = suffixes[np.arange(some.sum()) - np.repeat(np.cumsum(some) - some, some) + np.repeat(first[low:high], some)]
+            before, after = self.text[self.place[suffix] - 1], self.text[self.place[suffix] + self.length[suffix]]
+            new = (before == 0) | (before != padded[at - 1])
+            done = (after == 0) | (after != padded[at + self.length[suffix]])
+            begins.append((suffix[new], at[new]))
+            ends.append((suffix[done], at[done]))
+        if not begins:
             return
-        suffix = np.repeat(np.arange(len(self.item)), count)
-        at = suffixes[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)]
-        # Hits of one item that advance together in both texts are one longer match.
-        item, start = self.item[suffix], self.start[suffix]
-        order = np.lexsort((at, at - start, item))
-        item, start, at, length = item[order], start[order], at[order], self.length[suffix][order]
-        new = np.ones(len(at), dtype=bool)
-        new[1:] = (np.diff(item) != 0) | (np.diff(at) != 1) | (np.diff(start) != 1)
-        heads = np.flatnonzero(new)
-        tails = np.append(heads[1:], len(at)) - 1
-        docs = np.searchsorted(starts, at[heads], side="right") - 1
-        size = at[tails] + length[tails] - at[heads]
-        for doc, i, begin, place, n in zip(
-            docs.tolist(), item[heads].tolist(), start[heads].tolist(), (at[heads] - starts[docs]).tolist(), size.tolist()
+        (head, begin), (tail, end) = (self._along_diagonals(*map(np.concatenate, zip(*hits))) for hits in (begins, ends))
+        docs = np.searchsorted(starts, begin, side="right") - 1
+        size = end + self.length[tail] - begin
+        for doc, i, start, place, n in zip(
+            docs.tolist(), self.item[head].tolist(), self.start[head].tolist(), (begin - starts[docs]).tolist(), size.tolist()
         ):
-            yield doc, self.item_ids[i], begin, place, n
+            yield doc, self.item_ids[i], start, place, n
+
+    def _along_diagonals(self, suffix: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hits ordered so that the n-th beginning and the n-th end belong to one match."""
+        order = np.lexsort((at, at - self.start[suffix], self.item[suffix]))
+        return suffix[order], at[order]
 
 
 def _keys(rows: np.ndarray) -> np.ndarray:
@@ -135,7 +151,7 @@ def benchmark_matches(text: Column, benchmark: DataFrame, window: int = WINDOW_W
 
     A match has at least ``window`` words, or all words of a shorter item. Each names the
     item, its first word in the item and in the text (from 0) and its number of words. A null
-    text has no words; items without words match nothing.
+    text has no words; items without words match nothing. Without any items, no text has matches.
     """
     columns = [_search_column(text, index) for index in benchmark_blocks(benchmark, window)]
     if len(columns) == 1:
@@ -164,7 +180,10 @@ def matched_words(matches: Column) -> Column:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_hit`` (words inside matches), ``item_ids`` and ``matches`` of every row."""
+    """``doc_id``, ``n_words``, ``n_hit`` (words inside matches), ``item_ids`` and ``matches`` of every row.
+
+    Repeated rows are searched each, repeated items count once, and an empty table gives no rows.
+    """
     found = docs.select("doc_id", benchmark_matches(F.col("text"), benchmark, window).alias("found"))
     return found.select(
         "doc_id",
@@ -176,5 +195,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of ``docs`` without any benchmark match, all columns as they are."""
+    """The rows of ``docs`` without any benchmark match, all columns as they are.
+
+    Null and empty texts stay, and so do repeated rows; an empty table gives no rows.
+    """
     return docs.where(F.size(benchmark_matches(F.col("text"), benchmark, window)["matches"]) == 0)

@@ -26,7 +26,7 @@ Pair = tuple[float, float]
 
 def signs_of(block: Block) -> list[str]:
     """What the model looks at in one block."""
-    signs = ["any", f"tag {block.tag}", *(f"name {n}" for n in block.names())]
+    signs = ["any", f"tag {block.tag}", f"within {block.section}", *(f"name {n}" for n in block.names())]
     if block.chars:
         signs.append(f"length {min(block.chars, 2000).bit_length()}")
         signs.append(f"links {round(3 * block.linked / block.chars)}")

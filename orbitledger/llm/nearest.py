@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from heapq import heappop, heappush
 
 import numpy as np
@@ -139,22 +140,31 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``. Nearness is the inner product in double
     precision; ties go to the smaller vec_id, and a query never finds its own id. Vectors that
-    are not :func:`usable`, rows without an id and vectors of another size than most take no
-    part. A query with fewer than ``k`` candidates gets all of them.
+    are not :func:`usable` and rows without an id take no part. Vectors of different lengths
+    are searched apart. A query with fewer than ``k`` candidates gets all of them.
 
     The tree is fitted on ``sample_rows`` vectors at most; every vector is indexed.
     """
-    usable_rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select("vec_id", "embedding")
-    size = usable_rows.agg(F.mode(F.size("embedding"))).first()[0] or 0
-    of_size = F.size("embedding") == size
+    known, asked = (t.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()) for t in (vectors, queries))
+    length, found = F.size("embedding"), []
+    sizes = [t.select(length.alias("size")).distinct() for t in (known, asked)]
+    for (size,) in sizes[0].join(sizes[1], "size").collect() or [(0,)]:
+        own = [t.where(length == size).select("vec_id", "embedding") for t in (known, asked)]
+        found.append(_nearest_of_one_length(*own, k, recall, leaf_rows, sample_rows, calibration_queries, group_rows))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest_of_one_length(
+    vectors: DataFrame, queries: DataFrame, k: int, recall: float, leaf_rows: int, sample_rows: int,
+    calibration_queries: int, group_rows: int,
+) -> DataFrame:
     # Of equal vectors at most k others and the query itself can matter; Spark trims groups before the shuffle.
     first_ids = Window.partitionBy("embedding").orderBy("vec_id")
-    needed = usable_rows.where(of_size).distinct().withColumn("_n", F.row_number().over(first_ids)).where(F.col("_n") <= k + 1)
+    needed = vectors.distinct().withColumn("_n", F.row_number().over(first_ids)).where(F.col("_n") <= k + 1)
     distinct = write_snapshot(
         needed.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "distinct_vectors"
     )
-    asked = queries.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull() & of_size)
-    asked = asked.select(F.col("vec_id").alias("query_id"), "embedding").distinct()
+    asked = queries.select(F.col("vec_id").alias("query_id"), "embedding").distinct()
 
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     total, longest = distinct.agg(F.count(F.lit(1)), F.max(F.sqrt(squares))).first()

@@ -22,10 +22,12 @@ AROUND = {
     "comments": ("section div ol ul", "comments comment replies reply disqus discussion responses respond feedback"),
     "share": ("div ul", "share social sharing follow buttons toolbar"),
 }
+# Names that say nothing about a part of an article, though some of them also stand for parts around one.
+WITHIN = "message more top text intro lead body box wide note section row col first last block item highlight info module".split()
 ARTICLE = ("article main div section", "article content post entry story main text body blog prose")
 
 
-def example_pages(count: int = 150, seed: int = 3) -> list[str]:
+def example_pages(count: int = 250, seed: int = 3) -> list[str]:
     """``count`` labelled pages; the same arguments give the same pages."""
     draw = random.Random(seed)
     return [_page(draw) for _ in range(count)]
@@ -66,8 +68,16 @@ def _around(draw: random.Random, part: str) -> str:
     return start + inside + end
 
 
+def _links(draw: random.Random, count: int) -> str:
+    return "".join(f'<li><a href="/x">{" ".join(draw.choices(WORDS, k=draw.randint(1, 8)))}</a></li>' for _ in range(count))
+
+
 def _article(draw: random.Random) -> str:
     start, end = _open(draw, ARTICLE, 1, 0.4)
+    if draw.random() < 0.25:  # all there is may be a line or two
+        start, end = draw.choice(("<article", "<main")) + ' data-main="1">', ""
+        parts = [f"<p>{_sentence(draw, draw.randint(2, 9))}</p>" for _ in range(draw.randint(1, 2))]
+        return start + "".join(_with_parts_around(draw, parts)) + start.split()[0].replace("<", "</") + ">"
     parts = [f"<{draw.choice(('h1', 'h1', 'h2'))}>{_sentence(draw, draw.randint(2, 10))}"] if draw.random() < 0.8 else []
     if parts:
         parts[0] += f"</{parts[0][1:3]}>"
@@ -87,13 +97,29 @@ def _article(draw: random.Random) -> str:
                     f"<figure><figcaption>{_sentence(draw, 6)}</figcaption></figure>",
                     f"<div>{text}</div>",
                     text,
+                    f'<p><a href="/x">{text}</a></p>',
+                    f"<ul>{_links(draw, draw.randint(2, 6))}</ul>",
+                    f'<{draw.choice(("div", "p", "section"))} class="{draw.choice(WITHIN)}">{text}',
                 ),
-                (12, 2, 1, 1, 1, 1, 1, 1, 1),
+                (12, 2, 1, 1, 1, 1, 1, 1, 1, 2, 2, 3),
             )[0]
         )
+        if 'class="' in parts[-1]:
+            parts[-1] += f"</{parts[-1][1:].split()[0]}>"
+    return start + "".join(_with_parts_around(draw, parts)) + end
+
+
+def _with_parts_around(draw: random.Random, parts: list[str]) -> list[str]:
+    """Some articles have a header, a footer, buttons, forms or other parts inside that do not belong to the text."""
+    if draw.random() < 0.3:
+        parts.insert(0, f'<header data-main="0">{draw.choice(("<h1>", "<p>", "<div>"))}{_sentence(draw, draw.randint(2, 8))}</header>')
+    if draw.random() < 0.3:
+        parts.append(f'<footer data-main="0">{draw.choice(("", "<p>"))}{_sentence(draw, draw.randint(2, 8))}</footer>')
+    if draw.random() < 0.3:
+        parts.insert(draw.randint(1, len(parts)), f'<button data-main="0">{" ".join(draw.choices(WORDS, k=draw.randint(1, 3)))}</button>')
     for part in draw.sample(sorted(AROUND), draw.choice((0, 0, 0, 1, 2))):
         parts.insert(draw.randint(1, len(parts)), _around(draw, part))
-    return start + "".join(parts) + end
+    return parts
 
 
 def _page(draw: random.Random) -> str:

@@ -37,6 +37,8 @@ _ENDS = {
     "td": (frozenset({"td", "th"}), _TABLE | {"tr"}),
     "th": (frozenset({"td", "th"}), _TABLE | {"tr"}),
 }
+# Elements that say what everything inside them is, up to the next such element.
+SECTIONS = frozenset("article main nav aside header footer form".split())
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?/](?![a-zA-Z])[^>]*+>?|<![^>]*+>?|"""
     r"""<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>"']|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)""",
@@ -53,6 +55,7 @@ class Block:
     tag: str
     parent: int
     attributes: dict[str, str]
+    section: str = ""  # the innermost of SECTIONS around the element
     chars: int = 0
     linked: int = 0
     stops: int = 0
@@ -155,7 +158,8 @@ def parse_page(html: str) -> Page:
                 close_innermost(_PARAGRAPH, lambda open_tag: open_tag not in INLINE)
             found = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(match["rest"])}
             push(tag)
-            page.blocks.append(Block(tag, current, found))
+            outer = page.blocks[current]
+            page.blocks.append(Block(tag, current, found, outer.tag if outer.tag in SECTIONS else outer.section))
             current = len(page.blocks) - 1
     add(html[position:])
     return page

@@ -97,10 +97,12 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float, steps: int = 50) -
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:
-    """A trained dictionary, or the samples themselves when they are too few to train on."""
-    if sum(map(len, samples)) > 10 * size and len(samples) >= 50:
-        return zstandard.train_dictionary(size, samples).as_bytes()
-    return b"\n".join(samples)[-size:]
+    """A dictionary trained on whole texts; few texts are shown repeatedly, as training needs a fair amount."""
+    total = sum(map(len, samples))
+    if not total:
+        return b""
+    times = max(-(-10 * size // total), -(-50 // len(samples)))
+    return zstandard.train_dictionary(size, samples * times).as_bytes()
 
 
 def fit_quality(
@@ -108,25 +110,22 @@ def fit_quality(
     labels: DataFrame,
     label_col: str = "quality",
     rows_per_class: int = 4000,
-    window_bytes: int = 8192,
     dictionary_bytes: int = 112 * 1024,
     held_out_folds: int = 5,
 ) -> QualityModel:
     """Fit on at most ``rows_per_class`` labelled documents of each class, outside fold 0.
 
-    Two fifths of them build the dictionaries, from one window of ``window_bytes`` per text
-    at a place drawn from its id; the rest, as whole texts, calibrate the score. Only those
-    windows and three sizes per text reach the driver: about 26 MB with the default bounds.
+    Two fifths of them build the dictionaries and the rest calibrate the score, all as whole
+    texts. Only the former (at most 3,200 or so texts with the default bound) and three sizes of
+    each of the latter reach the driver.
     With labels of one class only, or none, every text scores the share of good labels
     (0.5 without any).
     """
     texts = labelled_texts(docs, labels, label_col, rows_per_class, held_out_folds)
     builds = F.pmod("draw", F.lit(5)) < 2
     content = F.col("text").cast("binary")
-    room = F.greatest(F.length(content) - window_bytes, F.lit(0)) + 1
-    start = (F.pmod(F.shiftright("draw", 8), room) + 1).cast("int")
-    windows = texts.where(builds).select("label", F.substring(content, start, F.lit(window_bytes)).alias("part")).collect()
-    samples = {v: [bytes(r.part) for r in windows if r.label == v and r.part] for v in (0, 1)}
+    shown = texts.where(builds).select("label", content.alias("content")).collect()
+    samples = {v: [bytes(r.content) for r in shown if r.label == v and r.content] for v in (0, 1)}
     good, bad = (_dictionary(samples[v], dictionary_bytes) for v in (1, 0))
 
     def sizes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -291,8 +291,10 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     copies = own.groupBy("doc_id", "content").agg(F.count(F.lit(1)).alias("rows"))
     first = first.select(F.col("row.doc_id").alias("_id"), F.col("row.content").alias("_content"))
     chosen = first.join(copies, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_content") == F.col("content")))
-    chosen = chosen.select("_id", "_content", F.col("rows").alias("_rows"))
-    kept = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (content == F.col("_content")))
+    chosen = chosen.select("_id", "_content", "rows")
+    # As one column, the documents may have columns of any name.
+    whole = docs.select("doc_id", content.alias("content"), F.struct("*").alias("document"))
+    kept = whole.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("content") == F.col("_content")))
     # Only documents stored more than once need their text shuffled to drop the further copies.
-    once = kept.where("_rows = 1").select(*docs.columns)
-    return once.unionByName(kept.where("_rows > 1").dropDuplicates(["_id", "_content"]).select(*docs.columns))
+    once = kept.where("rows = 1").select("document.*")
+    return once.unionByName(kept.where("rows > 1").dropDuplicates(["_id", "_content"]).select("document.*"))

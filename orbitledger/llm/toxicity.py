@@ -53,8 +53,11 @@ def text_terms(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         keep = np.minimum(count, 8).astype(np.uint64) if isinstance(count, np.ndarray) else np.uint64(count)
         return words & (np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(64) - np.uint64(8) * keep))
 
-    # The word itself (its first sixteen bytes), then its prefixes where the word is longer.
+    # The whole word, then its prefixes where the word is longer.
     beyond = np.where(size > 8, first_bytes(tail, np.maximum(size - 8, 1)), np.uint64(0))
+    long = np.flatnonzero(size > 16)
+    if len(long):
+        beyond[long] += _hash_bytes(lowered, starts[long] + 16, size[long] - 16)
     add(slice(None), first_bytes(head, size), beyond, 1)
     for n in PREFIX_BYTES:
         longer = np.flatnonzero(size > n)
@@ -62,6 +65,14 @@ def text_terms(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(buckets)
 
 
+def _hash_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash for each stretch of bytes: the value of a polynomial at a fixed point."""
+    first = np.cumsum(sizes) - sizes
+    within = np.arange(sizes.sum()) - np.repeat(first, sizes)
+    powers = np.cumprod(np.full(sizes.max(), _MIX[1]))
+    return np.add.reduceat((data[within + np.repeat(starts, sizes)] + np.uint64(1)) * powers[within], first)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Selected buckets (sorted) with their weights and pair vectors."""

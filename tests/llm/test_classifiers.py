@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import numpy as np
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
 from orbitledger.llm import quality, toxicity
 from tests.llm.helpers import ODD_ROWS, WORDS, documents, sentence
@@ -68,3 +72,40 @@ def test_terms_of_a_text_do_not_depend_on_its_neighbours():
     for n, text in enumerate(texts):
         assert sorted(buckets[rows == n]) == sorted(toxicity.text_terms([text])[1])
     assert set(buckets[rows == 4]) & set(buckets[rows == 2])  # the shared first letters
+
+
+def test_every_letter_of_a_long_word_counts():
+    word = "antidisestablishment"
+    texts = [w.encode() for w in (word + "ab", word + "ba", word, word[:16], "предпринимательство", "предпринимательница")]
+    own = [set(toxicity.text_terms([t])[1]) for t in texts]
+    assert all(a != b for n, a in enumerate(own) for b in own[:n])
+
+
+def test_pairs_of_terms_equal_summing_over_all_pairs():
+    draw = np.random.default_rng(4)
+    model = toxicity.ToxicityModel(np.arange(9), draw.normal(size=9), draw.normal(size=(9, 3)), 0.25)
+    sets = [[], [3], [0, 4, 8], list(range(9))]
+    rows, columns = np.repeat(np.arange(4), list(map(len, sets))), np.array(sum(sets, []))
+    plain = [
+        0.25 + sum(model.weights[i] for i in s) + sum(float(model.vectors[i] @ model.vectors[j]) for i in s for j in s if i < j) for s in sets
+    ]
+    assert model.raw(rows, columns, 4) == pytest.approx(plain)
+
+
+def test_quality_scores_equal_compressing_each_text_by_itself(spark):
+    docs, labels = _labelled("quality")
+    table = documents(spark, docs + ODD_ROWS)
+    model = quality.fit_quality(table, spark.createDataFrame(labels, "doc_id bigint, quality int"))
+
+    def size(content: bytes, text: bytes) -> int:
+        known = zstandard.ZstdCompressionDict(content)
+        return len(zstandard.ZstdCompressor(quality.COMPRESSION_LEVEL, known, write_content_size=False, write_dict_id=False).compress(text))
+
+    rows = table.select("text", model.score(F.col("text")).alias("found")).collect()
+    for row in rows[:40] + rows[-len(ODD_ROWS) :]:
+        text = (row.text or "").encode()
+        good, bad, long = size(model.good, text), size(model.bad, text), math.log(len(text) + 20)
+        apart, ratio = (bad - good) / max(good, bad, 1), good / (len(text) + 20)
+        signals = [apart, ratio, long, apart * long, ratio * long, apart**2, ratio**2]
+        odds = model.weights[-1] + sum(w * (x - m) / s for w, x, m, s in zip(model.weights, signals, model.mean, model.scale))
+        assert row.found == pytest.approx(1 / (1 + math.exp(-odds)), abs=1e-9)

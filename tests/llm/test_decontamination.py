@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -74,3 +75,16 @@ def test_only_clean_documents_stay_with_all_columns(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == [i for i, _, hit, _ in _expected(items, docs) if not hit]
     assert decontamination.drop_contaminated(table, benchmark.where(F.lit(False))).count() == len(docs)
     assert decontamination.drop_contaminated(table.limit(0), benchmark).count() == 0
+
+
+def test_repetitive_texts_take_little_memory():
+    index = decontamination.BenchmarkIndex.build([(1, b"same " * 2000), (2, b"same same other")], 10)
+    tracemalloc.start()
+    (found,) = index.search([b"same " * 30_000])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6
+    assert found["n_words"] == 30_000
+    assert len(found["matches"]) == 30_000 - 10 + 2000 - 10 + 1  # one for every way to lay one text along the other
+    assert max(m["words"] for m in found["matches"]) == 2000
+    assert {m["item_id"] for m in found["matches"]} == {1}

@@ -97,6 +97,28 @@ def test_hand_written_pages(model):
     )
 
 
+S = "Most of the old stone bridges in the north were built by hand many years ago."
+MENU, FOOTER = '<nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav>', "<footer>All rights reserved.</footer>"
+
+
+@pytest.mark.parametrize(
+    ("article", "text"),
+    [
+        (f'<article><p>{S}</p><p><a href="/x">A second paragraph that is wholly a link.</a></p></article>', f"{S} A second paragraph that is wholly a link."),
+        ("<article><header><h1>Stone bridges</h1></header><p>They still stand. Nobody knows why.</p><footer>Filed under stones</footer></article>",
+         "They still stand. Nobody knows why."),
+        ("<article><p>It rained.</p><button>Like</button><form><label>Mail</label><input><button>Send</button></form></article>", "It rained."),
+        (f'<main><h1>Bridges</h1><p>{S}</p><ul><li><a href="/a">The northern bridge</a></li><li><a href="/b">The other one</a></li></ul></main>',
+         f"Bridges {S} The northern bridge The other one"),
+        (f'<article><div class="message">{S}</div><div class="more">{S}</div></article>', f"{S} {S}"),
+        (f"<article><p>{S}</p><p>{S}</p><button>Share</button></article>", f"{S} {S}"),
+    ],
+)
+def test_articles_stay_whole(model, article, text):
+    for page in (article, f"<body>{MENU}{article}{FOOTER}</body>", f'<div class="wrapper">{MENU}{article}<aside><h3>Related</h3></aside></div>{FOOTER}'):
+        assert model.extract(page) == text
+
+
 def test_odd_rows(spark, model):
     rows = [(1, "u", None), (2, None, ""), (None, "u", PLAIN), (3, "u", PLAIN), (3, "u", PLAIN), (4, "u", "<div>" * 3000 + "deep")]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id bigint, url string, html string, text string")

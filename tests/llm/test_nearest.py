@@ -58,3 +58,9 @@ def test_few_or_no_candidates(spark):
     assert [(r.query_id, r.vec_id, r.score) for r in nearest.nearest_neighbours(two, two.where("vec_id = 1")).collect()] == [(1, 2, 0.0)]
     assert nearest.nearest_neighbours(two.limit(0), two).count() == 0
     assert nearest.nearest_neighbours(two, two.limit(0)).count() == 0
+
+
+def test_vectors_of_each_length_are_searched(spark):
+    table = _table(spark, [(1, [1.0, 0.0]), (2, [0.5, 1.0]), (3, [2.0]), (4, [-1.0]), (5, [3.0]), (6, [1.0, 1.0, 1.0])])
+    got = nearest.nearest_neighbours(table, table.where("vec_id IN (1, 3, 6)"), k=5).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == [(1, 1, 2, 0.5), (3, 1, 5, 6.0), (3, 2, 4, -2.0)]

@@ -141,3 +141,12 @@ def test_empty_tables(spark):
     docs = documents(spark, ODD_ROWS).where(F.lit(False))
     assert simhash.near_duplicates(docs).count() == 0
     assert simhash.keep_one_of_each(docs).count() == 0
+
+
+def test_columns_of_any_name_are_kept(spark):
+    rows = [(1, "one text", "a"), (2, "one text", "b"), (3, None, "c"), (3, None, "c")]
+    names = "_id string, _content string, _rows string, rows string, content string, document string, component string"
+    docs = spark.createDataFrame([(i, t, *[x] * 7) for i, t, x in rows], f"doc_id bigint, text string, {names}")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, "one text", *"a" * 7), (3, None, *"c" * 7)]
