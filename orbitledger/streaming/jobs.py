@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from orbitledger import schemas
 from orbitledger.operators import clouds, ledger, reports, worksets
 from orbitledger.sources.storage import fresh_location, remove_folders
+from orbitledger.sources.tables import write_snapshot
 
 
 def read_stream(
@@ -89,6 +90,11 @@ def backlog_stream(staged_stream: DataFrame, executions: DataFrame, pattern: str
 
 def start_backlog(staged_stream: DataFrame, executions: DataFrame, run: StreamRun, once: bool = True,
                   pattern: str = "MSIL1C", wait: bool = True) -> StreamingQuery:
+    """Write newly staged scenes without a ledger row to ``run.output``.
+
+    The ledger's scene ids are stored once when the stream starts, so its batches read those alone.
+    """
+    executions = write_snapshot(executions.select("src_product_id").distinct(), "held_scenes")
     q = _start_file_sink(backlog_stream(staged_stream, executions, pattern), run.output, run.checkpoint,
                          "backlog", once)
     return _finish(q, wait and once)
@@ -432,6 +438,12 @@ def cloud_skips_stream(log_stream: DataFrame, executions: DataFrame, staged: Dat
 
 def start_cloud_skips(log_stream: DataFrame, executions: DataFrame, staged: DataFrame, run: StreamRun,
                       once: bool = True, wait: bool = True) -> StreamingQuery:
+    """Write the coverage figures of arriving skip lines to ``run.output``.
+
+    What the lines are joined to is stored once when the stream starts, without its other columns.
+    """
+    executions = write_snapshot(executions.select("id", "src_product_id"), "job_scenes")
+    staged = write_snapshot(staged.select("id", "uri_body").distinct(), "staged_scenes")
     q = _start_file_sink(cloud_skips_stream(log_stream, executions, staged), run.output, run.checkpoint,
                          "cloud_skips", once)
     return _finish(q, wait and once)
