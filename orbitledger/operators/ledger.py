@@ -71,25 +71,33 @@ def open_jobs(
     return executions.select(*LEDGER_COLUMNS).unionByName(new_rows)
 
 
-def _judged_outcomes(executions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Distinct reports with the guard verdict and, for valid ones, whether they win their job."""
-    # Rows with one seq are copies of one report, so a plain distinct keeps one of each.
-    reports = outcomes.select(*OUTCOME_COLUMNS).distinct()
+NOT_RUNNING = "not running"
+
+
+def guard_outcomes(executions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each report with ``reason``: why the ledger's state of its job refuses it, or null if it is valid."""
     jobs = executions.select(
         F.col("id").alias("_job"), F.col("processor_id").alias("_proc"), F.col("status").alias("_status")
     )
-    judged = reports.join(jobs, reports["job_id"] == jobs["_job"], "left")
-    valid = (
-        judged["_job"].isNotNull()
-        & (judged["_proc"] == judged["processor_id"])
-        & (judged["_status"] == F.lit("running"))
-    )
+    judged = outcomes.select(*OUTCOME_COLUMNS).join(jobs, F.col("job_id") == F.col("_job"), "left")
+    same = F.coalesce(F.col("_proc") == F.col("processor_id"), F.lit(False))
+    running = F.coalesce(F.col("_status") == F.lit("running"), F.lit(False))
     reason = (
-        F.when(judged["_job"].isNull(), F.lit("unknown job"))
-        .when(judged["_proc"] != judged["processor_id"], F.lit("other processor"))
-        .otherwise(F.lit("not running"))
+        F.when(F.col("_job").isNull(), F.lit("unknown job"))
+        .when(F.col("_proc") != F.col("processor_id"), F.lit("other processor"))
+        .when(~(same & running), F.lit(NOT_RUNNING))
+    )
+    return judged.select(*OUTCOME_COLUMNS, reason.alias("reason"))
+
+
+def _judged_outcomes(executions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Distinct reports with the guard verdict and the reason if they are refused."""
+    # Rows with one seq are copies of one report, so a plain distinct keeps one of each.
+    judged = guard_outcomes(executions, outcomes.select(*OUTCOME_COLUMNS).distinct())
+    return judged.select(
+        *OUTCOME_COLUMNS, F.col("reason").isNull().alias("_valid"),
+        F.coalesce("reason", F.lit(NOT_RUNNING)).alias("_reason"),
     )
-    return judged.select(*OUTCOME_COLUMNS, valid.alias("_valid"), reason.alias("_reason"))
 
 
 def judge_outcomes(executions: DataFrame, outcomes: DataFrame, order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:

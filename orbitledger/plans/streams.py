@@ -16,7 +16,6 @@ from orbitledger.plans.clouds import CLOUD_SKIPS_SQL
 from orbitledger.plans.common import Tables
 from orbitledger.plans.ledger import apply_outcomes_sql
 from orbitledger.plans.worksets import BACKLOG_SQL
-from orbitledger.sources.tables import table_path
 from orbitledger.streaming import jobs
 
 
@@ -33,15 +32,15 @@ def stream_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(worksets.BACKLOG_SCHEMA).parquet(run.output)
 
 
-def _apply_stream(spark: SparkSession, tables_dir: str) -> jobs.OutcomeApplier:
+def _apply_stream(spark: SparkSession, tables_dir: str) -> jobs.LedgerStream:
     run = jobs.StreamRun.fresh(spark, "outcomes")
-    applier = jobs.OutcomeApplier(spark, table_path(tables_dir, "executions"), run.output)
-    jobs.start_outcomes(_stream(spark, tables_dir, "outcomes"), applier, run.checkpoint)
-    return applier
+    target = jobs.LedgerStream(Tables(spark, tables_dir).executions, run.output)
+    jobs.start_outcomes(_stream(spark, tables_dir, "outcomes"), target, run.checkpoint)
+    return target
 
 
 def stream_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger after applying the arriving reports in arrival order."""
+    """The ledger after applying the arriving reports; per job the valid one with the lowest ``seq``."""
     return _apply_stream(spark, tables_dir).current_ledger()
 
 
@@ -53,9 +52,8 @@ def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_job_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last log time and line count per job, kept current from the log stream."""
     run = jobs.StreamRun.fresh(spark, "job_activity")
-    writer = jobs.ActivityWriter(run.output)
-    jobs.start_activity(_stream(spark, tables_dir, "log_lines"), writer, run.checkpoint)
-    return writer.current(spark)
+    jobs.start_activity(_stream(spark, tables_dir, "log_lines"), run)
+    return jobs.current_activity(spark, run)
 
 
 def stream_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +74,6 @@ def stream_cloud_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STREAM_BACKLOG_SQL = BACKLOG_SQL
-# Reports arrive in seq order, so the first valid report by seq wins.
 STREAM_OUTCOMES_SQL = apply_outcomes_sql("o.seq")
 STREAM_STATUS_COUNTS_SQL = f"""
 SELECT status, CAST(count(*) AS BIGINT) AS count,

@@ -11,18 +11,20 @@ tables equal the batch jobs' results.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orbitledger import schemas
 from orbitledger.operators import clouds, ledger, reports, worksets
-from orbitledger.sources.storage import fresh_location, remove_folders
+from orbitledger.sources.storage import fresh_location
 from orbitledger.sources.tables import write_snapshot
 
 
@@ -42,9 +44,6 @@ def read_stream(
     return reader.parquet(folder)
 
 
-_CHANGES = StructType([*schemas.EXECUTIONS.fields, StructField("batch_id", LongType())])
-
-
 @dataclass
 class StreamRun:
     """Where a stream keeps its checkpoint and writes its outputs."""
@@ -73,6 +72,19 @@ def _start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str, once:
     return writer.start()
 
 
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's rows in a folder of their own; a replayed batch replaces it."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def _read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of all stored batches; none if no batch has been written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 # ---------------------------------------------------------------- backlog
 
 
@@ -105,7 +117,7 @@ class LiveBacklogWriter:
 
     Each batch of newly staged scenes (already deduplicated by id in the stream's state) is
     checked against the ledger as ``ledger()`` returns it at that moment, for example
-    :meth:`OutcomeApplier.current_ledger` of a running report stream, and written to
+    :meth:`LedgerStream.current_ledger` of a running report stream, and written to
     ``batch_id=k`` (overwritten when the batch is replayed).
     """
 
@@ -118,14 +130,10 @@ class LiveBacklogWriter:
         rows = batch.join(held, "id", "left_anti").select(
             F.col("id").alias("src_product_id"), *worksets.scene_columns(F.col("uri_body"))
         )
-        rows.write.mode("overwrite").parquet(f"{self.output}/batch_id={batch_id}")
+        _write_batch(rows, self.output, batch_id)
 
     def emitted(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.parquet(self.output).drop("batch_id")
-        except AnalysisException:
-            return spark.createDataFrame([], "src_product_id bigint, product_uri string, tile_name string, "
-                                             "acquisition_time timestamp_ntz")
+        return _read_batches(spark, self.output, worksets.BACKLOG_SCHEMA).drop("batch_id")
 
 
 def start_live_backlog(staged_stream: DataFrame, writer_: LiveBacklogWriter, checkpoint: str, once: bool = True,
@@ -140,172 +148,123 @@ def start_live_backlog(staged_stream: DataFrame, writer_: LiveBacklogWriter, che
 # ---------------------------------------------------------------- outcomes
 
 
-class _Marks:
-    """Numbers recorded in a small table: read once, then kept in memory by the single writer."""
+_JUDGED = StructType([*schemas.OUTCOMES.fields, StructField("reason", StringType()), StructField("replaced", StringType())])
 
-    def __init__(self, spark: SparkSession, path: str, column: str):
-        self.spark, self.path, self.column = spark, path, column
-        self._known: set[int] | None = None
 
-    def last(self, before: int | None = None) -> int:
-        """The largest number (below ``before`` if given), or -1."""
-        if self._known is None:
-            try:
-                rows = self.spark.read.schema(f"{self.column} long").parquet(self.path).collect()
-            except AnalysisException:
-                rows = []
-            self._known = {r[0] for r in rows}
-        return max((n for n in self._known if before is None or n < before), default=-1)
+def _settle(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Let the valid report with the lowest ``seq`` of all batches win its job; refuse the others.
 
-    def has(self, number: int) -> bool:
-        self.last()
-        return number in self._known
-
-    def add(self, number: int) -> None:
-        if not self.has(number):
-            self.spark.createDataFrame([(number,)], f"{self.column} long").write.mode("append").parquet(self.path)
-            self._known.add(number)
-
-
-class OutcomeApplier:
-    """``foreachBatch`` writer that applies each batch of reports to the current ledger.
+    The state of a job is the ``seq`` and status of the report applied so far. Only one candidate
+    is held back while the job's reports pass, so a job with very many reports needs little memory.
+    """
+    seq, status = state.get if state.exists else (None, "running")
+    best = None
+    for frame in frames:
+        frame["replaced"] = None
+        open_ = frame[frame["reason"].isna()]
+        if seq is not None:
+            # A report delivered again is already applied.
+            frame = frame.drop(index=open_.index[open_["seq"] == seq])
+            open_ = open_[open_["seq"] < seq]
+        if len(open_):
+            first = open_.loc[[open_["seq"].idxmin()]]
+            if best is None or first["seq"].iloc[0] < best["seq"].iloc[0]:
+                frame = frame.drop(index=first.index)
+                if best is not None:
+                    yield best.assign(reason=ledger.NOT_RUNNING)
+                best = first
+        yield frame.assign(reason=frame["reason"].fillna(ledger.NOT_RUNNING))
+    if best is not None:
+        yield best.assign(replaced=status)
+        state.update((int(best["seq"].iloc[0]), best["status"].iloc[0]))
+
+
+def judged_stream(outcome_stream: DataFrame, executions: DataFrame) -> DataFrame:
+    """Arriving reports with ``reason`` (null if applied) and ``replaced``, the status the job had before.
+
+    Reports are checked against the fixed ledger ``executions`` and against all earlier reports,
+    which Spark's state remembers per job. If a valid report with a lower ``seq`` arrives late, it
+    is applied in place of the earlier one.
+    """
+    guarded = ledger.guard_outcomes(executions, outcome_stream)
+    unnumbered = F.when(F.col("seq").isNull(), F.lit("no number"))
+    return guarded.withColumn("reason", F.coalesce("reason", unnumbered)).groupBy("job_id").applyInPandasWithState(
+        _settle, _JUDGED, "seq long, status string", "append", GroupStateTimeout.NoTimeout
+    )
 
-    A batch writes only what it changes: ``changes/batch_id=k`` (the changed ledger rows),
-    ``rejected/batch_id=k``, ``log_lines/batch_id=k`` and ``status_counts/batch_id=k`` (the
-    previous counts plus this batch's delta). Outputs are overwritten when a batch is
-    replayed, and a batch is recorded in ``commits`` only after all of them are written, so
-    readers and later batches see committed batches only.
 
-    The ledger is kept in slices of ``slice_ids`` job ids. A batch opens the slices its
-    reports name and the changes since the last base, so what it reads does not grow with the
-    ledger or with the number of past batches. Every ``compact_every`` batches the changes
-    are folded into a new base (``base/upto=k``); change folders that this writer made and
-    the new base covers are then removed.
+class LedgerStream:
+    """A fixed ledger and the reports streamed onto it.
 
-    Reports are applied in the order in which they arrive. If files arrive out of ``seq``
-    order in different batches, the first to arrive wins its job.
+    As ``foreachBatch`` writer it stores, per batch, the judged reports (``reports/batch_id=k``),
+    the final-status log lines (``log_lines/batch_id=k``) and the status counts after the batch
+    (``status_counts/batch_id=k``). A batch replayed after a stop has the same rows and replaces its
+    folders. The ledger is never rewritten: it is ``executions`` with one report per job applied.
+    Give the same ``executions`` on every start.
     """
 
-    def __init__(
-        self, spark: SparkSession, base_ledger_path: str, output: str, compact_every: int | None = 100, slice_ids: int = 100_000
-    ):
-        self.spark = spark
-        self.base_ledger_path = base_ledger_path
+    def __init__(self, executions: DataFrame, output: str):
+        self.executions = executions
         self.output = output
-        self.compact_every = compact_every
-        self.slice_ids = slice_ids
-        self._commits = _Marks(spark, f"{output}/commits", "batch_id")
-        self._compactions = _Marks(spark, f"{output}/compactions", "upto")
-        self._made: list[int] = []
-
-    def _base(self) -> DataFrame:
-        return self.spark.read.schema(schemas.EXECUTIONS).parquet(self.base_ledger_path)
-
-    def _slice(self, job_id: str) -> Column:
-        return F.floor(F.col(job_id) / self.slice_ids).cast("long")
-
-    def _write_base(self, ledger_: DataFrame, upto: int) -> None:
-        sliced = ledger_.withColumn("slice", self._slice("id")).repartition("slice")
-        sliced.write.mode("overwrite").partitionBy("slice").parquet(f"{self.output}/base/upto={upto}")
-        self._compactions.add(upto)
-
-    def _base_for(self, before: int | None) -> tuple[DataFrame, int]:
-        """The newest base older than batch ``before``, with its slices as column ``slice``."""
-        upto = self._compactions.last(before)
-        if not self._compactions.has(upto):
-            return self._base().withColumn("slice", self._slice("id")), -1
-        schema = StructType([*schemas.EXECUTIONS.fields, StructField("slice", LongType())])
-        return self.spark.read.schema(schema).parquet(f"{self.output}/base/upto={upto}"), upto
-
-    def _latest_changes(self, after: int, upto: int) -> DataFrame | None:
-        if upto <= after:
-            return None
-        folders = [f"{self.output}/changes/batch_id={n}" for n in range(after + 1, upto + 1)]
-        changes = self.spark.read.schema(_CHANGES).option("basePath", f"{self.output}/changes").parquet(*folders)
-        latest = changes.groupBy("id").agg(
-            F.max_by(F.struct(*ledger.LEDGER_COLUMNS), "batch_id").alias("row")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, f"{self.output}/reports", batch_id)
+        judged = batch.sparkSession.read.schema(_JUDGED).parquet(f"{self.output}/reports/batch_id={batch_id}")
+        applied = judged.where("reason IS NULL")
+        _write_batch(ledger.outcome_log_lines(applied), f"{self.output}/log_lines", batch_id)
+        counts = (
+            self._counts(batch_id - 1)
+            .unionByName(applied.select("status", F.lit(1).cast("long").alias("count")))
+            .unionByName(applied.select(F.col("replaced").alias("status"), F.lit(-1).cast("long").alias("count")))
+            .groupBy("status").agg(F.sum("count").alias("count")).where("count > 0")
         )
-        return latest.select(*[F.col(f"row.{c}").alias(c) for c in ledger.LEDGER_COLUMNS])
-
-    def ledger_as_of(self, before: int | None = None, slices: list[int] | None = None) -> DataFrame:
-        """The ledger after every committed batch (before batch ``before``; only some slices if given)."""
-        base, upto = self._base_for(before)
-        if slices is not None:
-            base = base.where(F.col("slice").isin(slices))
-        base = base.drop("slice")
-        changes = self._latest_changes(upto, self._commits.last(before))
-        if changes is None:
-            return base
-        if slices is not None:
-            changes = changes.where(self._slice("id").isin(slices))
-        return base.join(changes.select("id"), "id", "left_anti").unionByName(changes)
-
-    def compact(self) -> None:
-        """Fold every committed change into a new base ledger."""
-        last, previous = self._commits.last(), self._compactions.last()
-        if last < 0 or last == previous:
-            return
-        self._write_base(self.ledger_as_of(None), last)
-        # After a stop the last batch may be replayed on the previous base, so that one stays usable.
-        covered = [n for n in self._made if n <= previous]
-        remove_folders(self.spark, [f"{self.output}/changes/batch_id={n}" for n in covered])
-        self._made = [n for n in self._made if n > previous]
+        _write_batch(counts, f"{self.output}/status_counts", batch_id)
 
-    def current_ledger(self) -> DataFrame:
-        return self.ledger_as_of(None)
+    def _counts(self, batch_id: int) -> DataFrame:
+        if batch_id < 0:
+            return reports.status_counts(self.executions).select("status", "count")
+        path = f"{self.output}/status_counts/batch_id={batch_id}"
+        return self.executions.sparkSession.read.schema("status string, count long").parquet(path)
 
-    def _counts_before(self, batch_id: int) -> DataFrame:
-        earlier = self._commits.last(batch_id)
-        if earlier < 0:
-            return reports.status_counts(self._base()).select("status", "count")
-        return self.spark.read.parquet(f"{self.output}/status_counts/batch_id={earlier}").select("status", "count")
+    def _judged(self) -> DataFrame:
+        return _read_batches(self.executions.sparkSession, f"{self.output}/reports", _JUDGED)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = self.output
-        reports_ = batch.select(*ledger.OUTCOME_COLUMNS).persist()
-        named = reports_.select(F.col("job_id").alias("id")).distinct()
-        # One number per slice that the batch names.
-        slices = [r.slice for r in reports_.select(self._slice("job_id").alias("slice")).distinct().collect()]
-        if self._compactions.last() < 0 and not self._compactions.has(-1):
-            self._write_base(self._base(), -1)
-        current = self.ledger_as_of(batch_id, slices).join(named, "id", "left_semi").persist()
-        winners = ledger.winning_outcomes(current, reports_, order=("seq",)).persist()
-        won = winners.select(F.col("job_id").alias("id"))
-        changed = ledger.apply_winners(current, winners).join(won, "id", "left_semi")
-        changed.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
-        ledger.rejected_outcomes(current, reports_, order=("seq",)).write.mode("overwrite").parquet(
-            f"{out}/rejected/batch_id={batch_id}"
+    def applied(self) -> DataFrame:
+        """The report that decides each job."""
+        first = self._judged().where("reason IS NULL").groupBy("job_id").agg(
+            F.min_by(F.struct(*ledger.OUTCOME_COLUMNS), "seq").alias("o")
         )
-        ledger.outcome_log_lines(winners).write.mode("overwrite").parquet(f"{out}/log_lines/batch_id={batch_id}")
-        before = current.join(won, "id", "left_semi").select("status", F.lit(-1).cast("long").alias("count"))
-        after = winners.select("status", F.lit(1).cast("long").alias("count"))
-        counts = (
-            self._counts_before(batch_id).unionByName(before).unionByName(after)
-            .groupBy("status").agg(F.sum("count").alias("count"))
-            .where(F.col("count") > 0)
-            .withColumn("rank", reports.status_rank(F.col("status")))
-        )
-        counts.write.mode("overwrite").parquet(f"{out}/status_counts/batch_id={batch_id}")
-        self._commits.add(batch_id)
-        self._made.append(batch_id)
-        for df in (winners, current, reports_):
-            df.unpersist()
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact()
+        return first.select("o.*")
+
+    def rejected(self) -> DataFrame:
+        """Every report that is not applied, once, with its reason."""
+        refused = self._judged().join(self.applied().select("seq"), "seq", "left_anti")
+        reason = F.coalesce("reason", F.lit(ledger.NOT_RUNNING)).alias("reason")
+        return refused.select(*ledger.OUTCOME_COLUMNS, reason).distinct()
+
+    def current_ledger(self) -> DataFrame:
+        """The ledger after all reports so far."""
+        return ledger.apply_winners(self.executions, self.applied())
 
     def status_counts(self) -> DataFrame:
-        """Status counts published by the last committed batch."""
-        last = self._commits.last()
-        if last < 0:
-            return reports.status_counts(self._base())
-        return self.spark.read.parquet(f"{self.output}/status_counts/batch_id={last}")
+        """The status counts published by the last batch."""
+        spark = self.executions.sparkSession
+        published = _read_batches(spark, f"{self.output}/status_counts", "status string, count long, batch_id long")
+        last = published.agg(F.max("batch_id")).first()[0]
+        return self._counts(-1 if last is None else last).withColumn("rank", reports.status_rank(F.col("status")))
 
 
-def start_outcomes(outcome_stream: DataFrame, applier: OutcomeApplier, checkpoint: str, once: bool = True,
+def start_outcomes(outcome_stream: DataFrame, target: LedgerStream, checkpoint: str, once: bool = True,
                    wait: bool = True) -> StreamingQuery:
-    """Apply arriving reports; a ``seq`` seen before (in any batch, before a restart) is dropped."""
-    fresh = outcome_stream.dropDuplicates(["seq"])
-    writer = fresh.writeStream.foreachBatch(applier).option("checkpointLocation", checkpoint).queryName("outcomes")
+    """Apply arriving reports to the ledger of ``target``.
+
+    What the reports are checked against is stored once when the stream starts.
+    """
+    jobs_ = write_snapshot(target.executions.select("id", "processor_id", "status"), "guarded_jobs")
+    writer = (
+        judged_stream(outcome_stream, jobs_).writeStream.foreachBatch(target)
+        .option("checkpointLocation", checkpoint).queryName("outcomes")
+    )
     writer = writer.trigger(availableNow=True) if once else writer
     return _finish(writer.start(), wait and once)
 
@@ -324,87 +283,27 @@ def activity_stream(log_stream: DataFrame) -> DataFrame:
     )
 
 
-_ACTIVITY = "job_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, lines bigint"
-
-
-class ActivityWriter:
-    """``foreachBatch`` writer of the changed job rows of each batch, keyed by batch id.
-
-    The current view is the latest row per job; every ``compact_every`` batches it is
-    written as a new base (``base/upto=k``) so later reads only merge the updates since.
-    """
-
-    COLUMNS = ["job_id", "first_ts", "last_ts", "lines"]
-
-    def __init__(self, output: str, compact_every: int | None = 100):
-        self.output = output
-        self.compact_every = compact_every
-        self._marks: dict[str, _Marks] = {}
-        self._made: list[int] = []
-
-    def _marked(self, spark: SparkSession, table: str) -> _Marks:
-        return self._marks.setdefault(table, _Marks(spark, f"{self.output}/{table}", "upto"))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.select(*self.COLUMNS).write.mode("overwrite").parquet(f"{self.output}/updates/batch_id={batch_id}")
-        self._marked(spark, "commits").add(batch_id)
-        self._made.append(batch_id)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(spark, batch_id)
-
-    def _latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
-        """Latest row per job: the newest base and the updates written since."""
-        before = None if upto is None else upto + 1
-        after, last = self._marked(spark, "compactions").last(before), self._marked(spark, "commits").last(before)
-        parts = []
-        if after >= 0:
-            base = spark.read.schema(_ACTIVITY).parquet(f"{self.output}/base/upto={after}")
-            parts.append(base.withColumn("batch_id", F.lit(after).cast("long")))
-        if last > after:
-            folders = [f"{self.output}/updates/batch_id={n}" for n in range(after + 1, last + 1)]
-            updates = spark.read.schema(f"{_ACTIVITY}, batch_id long").option("basePath", f"{self.output}/updates")
-            parts.append(updates.parquet(*folders))
-        if not parts:
-            return None
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        latest = rows.groupBy("job_id").agg(F.max_by(F.struct("first_ts", "last_ts", "lines"), "batch_id").alias("s"))
-        return latest.select("job_id", "s.first_ts", "s.last_ts", "s.lines")
-
-    def compact(self, spark: SparkSession, upto: int) -> None:
-        """Write the view as of batch ``upto`` as a new base; updates that the last base held are removed."""
-        compactions = self._marked(spark, "compactions")
-        previous, view = compactions.last(), self._latest(spark, upto)
-        if view is None or previous == upto:
-            return
-        view.write.mode("overwrite").parquet(f"{self.output}/base/upto={upto}")
-        compactions.add(upto)
-        remove_folders(spark, [f"{self.output}/updates/batch_id={n}" for n in self._made if n <= previous])
-        self._made = [n for n in self._made if n > previous]
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """Latest row per job across all batches written so far."""
-        view = self._latest(spark)
-        if view is None:
-            return spark.createDataFrame([], "job_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, "
-                                             "elapsed_us bigint, lines bigint")
-        return view.select(
-            "job_id", "first_ts", "last_ts",
-            F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col("last_ts")).alias("elapsed_us"),
-            "lines",
-        )
-
-
-def start_activity(log_stream: DataFrame, writer_: ActivityWriter, checkpoint: str, once: bool = True,
-                   wait: bool = True) -> StreamingQuery:
+def start_activity(log_stream: DataFrame, run: StreamRun, once: bool = True, wait: bool = True) -> StreamingQuery:
+    """Keep every job's activity in the stream's state; each batch's changed jobs go to ``run.output``."""
     writer = (
-        activity_stream(log_stream).writeStream.outputMode("update").foreachBatch(writer_)
-        .option("checkpointLocation", checkpoint).queryName("job_activity")
+        activity_stream(log_stream).writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: _write_batch(batch, run.output, batch_id))
+        .option("checkpointLocation", run.checkpoint).queryName("job_activity")
     )
     writer = writer.trigger(availableNow=True) if once else writer
     return _finish(writer.start(), wait and once)
 
 
+def current_activity(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The activity of every job after the last finished batch, read from the stream's state."""
+    state = spark.read.format("statestore").load(run.checkpoint)
+    first, last = F.col("value.min"), F.col("value.max")
+    return state.select(
+        "key.job_id", first.alias("first_ts"), last.alias("last_ts"),
+        F.timestamp_diff("MICROSECOND", first, last).alias("elapsed_us"), F.col("value.count").alias("lines"),
+    )
+
+
 # ---------------------------------------------------------------- log ingest
 
 

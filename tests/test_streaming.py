@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orbitledger import schemas
 from orbitledger.operators import clouds, ledger, reports, worksets
+from orbitledger.plans import streams
 from orbitledger.plans.common import Tables
 from orbitledger.streaming import jobs
 from tests.helpers import rows_of
@@ -66,14 +68,12 @@ def test_log_ingest_exactly_once_across_restart_and_redelivery(spark, small_dir,
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
-@pytest.mark.parametrize("compact_every", [None, 1, 2])
-def test_job_activity_equals_batch_after_restart(spark, small_dir, landing, compact_every):
+def test_job_activity_equals_batch_after_restart(spark, small_dir, landing):
     parts = _split(f"{small_dir}/log_lines.parquet", "ts", 3, landing, "logs")
     run = jobs.StreamRun.fresh(spark, "test-activity")
-    writer = jobs.ActivityWriter(run.output, compact_every)
 
     def start(stream):
-        return jobs.start_activity(stream, writer, run.checkpoint)
+        return jobs.start_activity(stream, run)
 
     _land(parts[2], landing)
     _run(spark, start, landing, schemas.LOG_LINES)
@@ -83,31 +83,67 @@ def test_job_activity_equals_batch_after_restart(spark, small_dir, landing, comp
     batch = reports.job_activity(Tables(spark, small_dir).log_lines).select(
         "job_id", "first_ts", "last_ts", "elapsed_us", "lines"
     )
-    assert rows_of(writer.current(spark).collect()) == rows_of(batch.collect())
+    assert rows_of(jobs.current_activity(spark, run).collect()) == rows_of(batch.collect())
 
 
-@pytest.mark.parametrize("compact_every", [None, 1, 2])
-def test_outcomes_stream_applies_first_valid_report_by_seq(spark, small_dir, landing, compact_every):
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_outcomes_stream_applies_first_valid_report_by_seq(spark, small_dir, landing, order):
     parts = _split(f"{small_dir}/outcomes.parquet", "seq", 3, landing, "outcomes")
     t = Tables(spark, small_dir)
     run = jobs.StreamRun.fresh(spark, "test-outcomes")
-    applier = jobs.OutcomeApplier(spark, f"{small_dir}/executions.parquet", run.output, compact_every)
 
     def start(stream):
-        return jobs.start_outcomes(stream, applier, run.checkpoint)
+        target = jobs.LedgerStream(t.executions, run.output)
+        jobs.start_outcomes(stream, target, run.checkpoint)
+        return target
 
-    _land(parts[0], landing)
-    _run(spark, start, landing, schemas.OUTCOMES)
-    _land(parts[0], landing, "outcomes-0-again.parquet")
-    _land(parts[1], landing)
-    _land(parts[2], landing)
+    first, second, third = (parts[i] for i in order)
+    _land(first, landing)
     _run(spark, start, landing, schemas.OUTCOMES)
+    _land(first, landing, "outcomes-again.parquet")
+    _land(second, landing)
+    _land(third, landing)
+    target = _run(spark, start, landing, schemas.OUTCOMES)
     winners = ledger.winning_outcomes(t.executions, t.outcomes, order=("seq",))
     want = ledger.apply_winners(t.executions, winners)
-    assert rows_of(applier.current_ledger().collect()) == rows_of(want.collect())
-    assert rows_of(applier.status_counts().collect()) == rows_of(reports.status_counts(want).collect())
-    rejected = spark.read.parquet(f"{run.output}/rejected").select("seq").distinct().count()
-    assert rejected + winners.count() == t.outcomes.select("seq").distinct().count()
+    assert rows_of(target.current_ledger().collect()) == rows_of(want.collect())
+    assert rows_of(target.status_counts().collect()) == rows_of(reports.status_counts(want).collect())
+    refused = ledger.rejected_outcomes(t.executions, t.outcomes, order=("seq",))
+    assert rows_of(target.rejected().collect()) == rows_of(refused.collect())
+
+
+def test_a_late_report_with_a_lower_number_replaces_the_applied_one(spark, landing):
+    # Made-up jobs and reports.
+    at = dt.datetime(2024, 5, 1)
+    executions = spark.createDataFrame(
+        [(n, 1, "w", "process", n, None, "running", 1, at, None, at, None) for n in (1, 2)], schemas.EXECUTIONS
+    )
+    run = jobs.StreamRun.fresh(spark, "test-late-report")
+    target = jobs.LedgerStream(executions, run.output)
+    batches = [
+        [(7, 1, 1, "failed", "late", at), (8, 1, 1, "finished", "a", at), (None, 2, 1, "finished", "b", at)],
+        [(3, 1, 1, "finished", "out", at), (7, 1, 1, "failed", "late", at), (9, None, None, "failed", None, at)],
+    ]
+    for rows in batches:
+        columns = ["seq", "job_id", "processor_id", "status", "detail", "ts"]
+        named = [tuple(dict(zip(columns, r))[f.name] for f in schemas.OUTCOMES.fields) for r in rows]
+        spark.createDataFrame(named, schemas.OUTCOMES).coalesce(1).write.mode("append").parquet(landing)
+        jobs.start_outcomes(jobs.read_stream(spark, landing, schemas.OUTCOMES), target, run.checkpoint)
+    assert {(r.id, r.status, r.dst_path) for r in target.current_ledger().collect()} == {(1, "finished", "out"), (2, "running", None)}
+    assert {(r.status, r["count"]) for r in target.status_counts().collect()} == {("finished", 1), ("running", 1)}
+    assert {(r.seq, r.reason) for r in target.rejected().collect()} == {
+        (7, "not running"), (8, "not running"), (9, "unknown job"), (None, "no number"),
+    }
+
+
+@pytest.mark.parametrize("name", ["stream_outcomes", "stream_status_counts", "stream_job_activity"])
+def test_ready_made_streams_read_folders_of_part_files(spark, small_dir, name):
+    folder = tempfile.mkdtemp(prefix="part-files-")
+    for table, key in (("executions", "id"), ("outcomes", "seq"), ("log_lines", "id")):
+        for path in _split(f"{small_dir}/{table}.parquet", key, 3, f"{folder}/{table}.parquet", "part"):
+            _land(path, f"{folder}/{table}.parquet")
+    run = getattr(streams, name)
+    assert rows_of(run(spark, folder).collect()) == rows_of(run(spark, small_dir).collect())
 
 
 def test_backlog_stream_emits_each_scene_once(spark, small_dir, landing):
