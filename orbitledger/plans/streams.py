@@ -15,8 +15,10 @@ from orbitledger.operators import clouds, worksets
 from orbitledger.plans.clouds import CLOUD_SKIPS_SQL
 from orbitledger.plans.common import Tables
 from orbitledger.plans.ledger import apply_outcomes_sql
+from orbitledger.plans.reports import WORKER_SUMMARY_SQL
 from orbitledger.plans.worksets import BACKLOG_SQL
 from orbitledger.streaming import jobs
+from orbitledger.streaming.workers import LiveReports
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,6 +58,17 @@ def stream_job_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.current_activity(spark, run)
 
 
+def stream_worker_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs by status per worker and when each was last seen, kept current by worker reports and log lines."""
+    name = "worker_summary"
+    reports_run, lines_run = jobs.StreamRun.fresh(spark, f"{name}/reports"), jobs.StreamRun.fresh(spark, f"{name}/lines")
+    ledger = jobs.LedgerStream(Tables(spark, tables_dir).executions, reports_run.output)
+    live = LiveReports(ledger, lines_run, jobs.StreamRun.fresh(spark, name).output)
+    live.start_reports(_stream(spark, tables_dir, "outcomes"), reports_run.checkpoint)
+    live.start_lines(_stream(spark, tables_dir, "log_lines"))
+    return live.worker_summary()
+
+
 def stream_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log table stored from the arriving lines, once per id; invalid lines quarantined."""
     run = jobs.StreamRun.fresh(spark, "log_ingest")
@@ -81,6 +94,7 @@ SELECT status, CAST(count(*) AS BIGINT) AS count,
        WHEN 'finished' THEN 4 WHEN 'skipped' THEN 5 END AS INTEGER) AS rank
 FROM ({STREAM_OUTCOMES_SQL}) l GROUP BY status
 """
+STREAM_WORKER_SUMMARY_SQL = WORKER_SUMMARY_SQL.replace("FROM executions e", f"FROM ({STREAM_OUTCOMES_SQL}) e")
 STREAM_JOB_ACTIVITY_SQL = """
 SELECT job_id, min(ts) AS first_ts, max(ts) AS last_ts,
   CAST(epoch_us(max(ts)) - epoch_us(min(ts)) AS BIGINT) AS elapsed_us, CAST(count(*) AS BIGINT) AS lines

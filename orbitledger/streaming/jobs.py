@@ -72,15 +72,15 @@ def _start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str, once:
     return writer.start()
 
 
-def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Store a batch's rows in a folder of their own; a replayed batch replaces it."""
     rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def _read_batches(spark: SparkSession, path: str, schema: StructType | str, form: str = "parquet") -> DataFrame:
     """The rows of all stored batches; none if no batch has been written."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(form).load(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
@@ -130,7 +130,7 @@ class LiveBacklogWriter:
         rows = batch.join(held, "id", "left_anti").select(
             F.col("id").alias("src_product_id"), *worksets.scene_columns(F.col("uri_body"))
         )
-        _write_batch(rows, self.output, batch_id)
+        write_batch(rows, self.output, batch_id)
 
     def emitted(self, spark: SparkSession) -> DataFrame:
         return _read_batches(spark, self.output, worksets.BACKLOG_SCHEMA).drop("batch_id")
@@ -208,17 +208,20 @@ class LedgerStream:
         self.output = output
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{self.output}/reports", batch_id)
-        judged = batch.sparkSession.read.schema(_JUDGED).parquet(f"{self.output}/reports/batch_id={batch_id}")
-        applied = judged.where("reason IS NULL")
-        _write_batch(ledger.outcome_log_lines(applied), f"{self.output}/log_lines", batch_id)
+        write_batch(batch, f"{self.output}/reports", batch_id)
+        applied = self.judged_in(batch_id).where("reason IS NULL")
+        write_batch(ledger.outcome_log_lines(applied), f"{self.output}/log_lines", batch_id)
         counts = (
             self._counts(batch_id - 1)
             .unionByName(applied.select("status", F.lit(1).cast("long").alias("count")))
             .unionByName(applied.select(F.col("replaced").alias("status"), F.lit(-1).cast("long").alias("count")))
             .groupBy("status").agg(F.sum("count").alias("count")).where("count > 0")
         )
-        _write_batch(counts, f"{self.output}/status_counts", batch_id)
+        write_batch(counts, f"{self.output}/status_counts", batch_id)
+
+    def judged_in(self, batch_id: int) -> DataFrame:
+        """The judged reports of one stored batch."""
+        return self.executions.sparkSession.read.schema(_JUDGED).parquet(f"{self.output}/reports/batch_id={batch_id}")
 
     def _counts(self, batch_id: int) -> DataFrame:
         if batch_id < 0:
@@ -255,14 +258,20 @@ class LedgerStream:
 
 
 def start_outcomes(outcome_stream: DataFrame, target: LedgerStream, checkpoint: str, once: bool = True,
-                   wait: bool = True) -> StreamingQuery:
+                   wait: bool = True, then: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Apply arriving reports to the ledger of ``target``.
 
-    What the reports are checked against is stored once when the stream starts.
+    What the reports are checked against is stored once when the stream starts. ``then`` is called
+    with the judged reports and number of each stored batch.
     """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        target(batch, batch_id)
+        if then:
+            then(target.judged_in(batch_id), batch_id)
+
     jobs_ = write_snapshot(target.executions.select("id", "processor_id", "status"), "guarded_jobs")
     writer = (
-        judged_stream(outcome_stream, jobs_).writeStream.foreachBatch(target)
+        judged_stream(outcome_stream, jobs_).writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint).queryName("outcomes")
     )
     writer = writer.trigger(availableNow=True) if once else writer
@@ -283,11 +292,24 @@ def activity_stream(log_stream: DataFrame) -> DataFrame:
     )
 
 
-def start_activity(log_stream: DataFrame, run: StreamRun, once: bool = True, wait: bool = True) -> StreamingQuery:
-    """Keep every job's activity in the stream's state; each batch's changed jobs go to ``run.output``."""
+_ELAPSED = "timestampdiff(MICROSECOND, first_ts, last_ts) AS elapsed_us"
+_ACTIVITY = "job_id long, first_ts timestamp_ntz, last_ts timestamp_ntz, lines long"
+
+
+def start_activity(log_stream: DataFrame, run: StreamRun, once: bool = True, wait: bool = True,
+                   then: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Keep every job's activity in the stream's state; each batch's changed jobs go to ``run.output``.
+
+    ``then`` is called with the changed jobs and number of each stored batch.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, run.output, batch_id)
+        if then:
+            then(batch.sparkSession.read.schema(_ACTIVITY).parquet(f"{run.output}/batch_id={batch_id}"), batch_id)
+
     writer = (
         activity_stream(log_stream).writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: _write_batch(batch, run.output, batch_id))
+        .foreachBatch(store)
         .option("checkpointLocation", run.checkpoint).queryName("job_activity")
     )
     writer = writer.trigger(availableNow=True) if once else writer
@@ -296,12 +318,13 @@ def start_activity(log_stream: DataFrame, run: StreamRun, once: bool = True, wai
 
 def current_activity(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The activity of every job after the last finished batch, read from the stream's state."""
+    # Spark notes each finished batch here; before the first one there is no state to read.
+    if _read_batches(spark, f"{run.checkpoint}/commits", "value string", "text").isEmpty():
+        return spark.createDataFrame([], _ACTIVITY).selectExpr("job_id", "first_ts", "last_ts", _ELAPSED, "lines")
     state = spark.read.format("statestore").load(run.checkpoint)
-    first, last = F.col("value.min"), F.col("value.max")
-    return state.select(
-        "key.job_id", first.alias("first_ts"), last.alias("last_ts"),
-        F.timestamp_diff("MICROSECOND", first, last).alias("elapsed_us"), F.col("value.count").alias("lines"),
-    )
+    rows = state.select("key.job_id", F.col("value.min").alias("first_ts"), F.col("value.max").alias("last_ts"),
+                        F.col("value.count").alias("lines"))
+    return rows.selectExpr("job_id", "first_ts", "last_ts", _ELAPSED, "lines")
 
 
 # ---------------------------------------------------------------- log ingest

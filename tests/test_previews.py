@@ -38,3 +38,11 @@ def test_attach_previews_loads_bytes_and_keeps_missing_as_null(spark, tmp_path):
     assert base64.b64decode(got[2].content_b64) == b"\xff\xd8two" * 40
     assert "\n" not in got[2].content_b64
     assert got[3].content is None and got[3].content_b64 is None
+
+
+def test_only_wanted_images_reach_the_join(spark):
+    # Made-up paths.
+    images = spark.range(5000).selectExpr("concat('/images/', id, '.jpg') AS path", "CAST('x' AS BINARY) AS content")
+    wanted = images.where("path LIKE '%7.jpg'").select("path").union(spark.createDataFrame([(None,)], "path string"))
+    kept = {r.path for r in previews.likely_wanted(images, wanted).collect()}
+    assert {r.path for r in wanted.collect()} - {None} <= kept and len(kept) < 510

@@ -17,6 +17,7 @@ from orbitledger.operators import clouds, ledger, reports, worksets
 from orbitledger.plans import streams
 from orbitledger.plans.common import Tables
 from orbitledger.streaming import jobs
+from orbitledger.streaming.workers import LiveReports
 from tests.helpers import rows_of
 
 
@@ -136,6 +137,36 @@ def test_a_late_report_with_a_lower_number_replaces_the_applied_one(spark, landi
     }
 
 
+@pytest.mark.parametrize("lines_first", [True, False])
+def test_live_reports_equal_the_batch_reports(spark, small_dir, landing, lines_first):
+    t = Tables(spark, small_dir)
+    lines_landing = tempfile.mkdtemp(prefix="landing-")
+    reports_in = _split(f"{small_dir}/outcomes.parquet", "seq", 2, landing, "outcomes")
+    lines_in = _split(f"{small_dir}/log_lines.parquet", "ts", 2, lines_landing, "logs")
+    reports_run, lines_run = (jobs.StreamRun.fresh(spark, f"test-live-{n}") for n in ("reports", "lines"))
+    pages = jobs.StreamRun.fresh(spark, "test-live-pages").output
+    for i in (0, 1):
+        # A new object each time, as after a restart.
+        live = LiveReports(jobs.LedgerStream(t.executions, reports_run.output), lines_run, pages)
+        _land(reports_in[i], landing)
+        _land(lines_in[1 - i], lines_landing)
+        steps = [
+            lambda: live.start_reports(jobs.read_stream(spark, landing, schemas.OUTCOMES), reports_run.checkpoint),
+            lambda: live.start_lines(jobs.read_stream(spark, lines_landing, schemas.LOG_LINES)),
+        ]
+        for step in reversed(steps) if lines_first else steps:
+            step()
+    after = ledger.apply_winners(t.executions, ledger.winning_outcomes(t.executions, t.outcomes, order=("seq",)))
+    want = rows_of(reports.worker_summary(after, t.log_lines).collect())
+    assert rows_of(live.worker_summary().collect()) == want
+    assert rows_of(live.product_report(t.scene_locations).collect()) == rows_of(
+        reports.product_report(after, t.scene_locations, t.log_lines).collect()
+    )
+    last = "after_reports" if lines_first else "after_lines"
+    published = rows_of(spark.read.parquet(f"{pages}/{last}/batch_id=1").collect())
+    assert published and set(published) <= set(want)
+
+
 @pytest.mark.parametrize("name", ["stream_outcomes", "stream_status_counts", "stream_job_activity"])
 def test_ready_made_streams_read_folders_of_part_files(spark, small_dir, name):
     folder = tempfile.mkdtemp(prefix="part-files-")
