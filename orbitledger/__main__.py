@@ -22,7 +22,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-PLAN_MODULES = ("catalog", "tiles", "worksets", "ledger", "workers", "reports", "mining", "history", "clouds", "purge", "rebuild", "streams")
+PLAN_MODULES = (
+    "audits", "catalog", "tiles", "worksets", "ledger", "workers", "reports", "mining", "history", "clouds", "purge", "rebuild", "streams",
+)
 
 
 def jobs() -> dict[str, Callable]:

@@ -8,7 +8,7 @@ lowest-id entry per pair with a partially aggregated ``min_by``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitledger.functions import uri
@@ -27,6 +27,17 @@ def official_l2a(locations: DataFrame) -> DataFrame:
     return entries.groupBy("stamp", "tile").agg(F.min_by("uri_body", "id").alias("l2a_body"))
 
 
+def _safe_uri(l2a_body: Column) -> Column:
+    """The original product's URI of an official index entry."""
+    return F.concat(F.lit("s3:"), F.replace(F.substring_index(l2a_body, ".COG", 1), F.lit("-cog-01"), F.lit("")))
+
+
+def quicklook_path(l2a_body: Column) -> Column:
+    """The quicklook image of an official index entry."""
+    safe = _safe_uri(l2a_body)
+    return F.concat(safe, F.lit("/"), F.replace(uri.last_segment(safe), F.lit(".SAFE"), F.lit("")), F.lit("-ql.jpg"))
+
+
 def counterpart_quicklooks(executions: DataFrame, locations: DataFrame) -> DataFrame:
     """Per job output: the counterpart's SAFE URI and its quicklook image path."""
     name = uri.last_segment(F.col("dst_path"))
@@ -36,11 +47,8 @@ def counterpart_quicklooks(executions: DataFrame, locations: DataFrame) -> DataF
         F.nullif(F.split_part(name, F.lit("_"), F.lit(6)), F.lit("")).alias("tile"),
     )
     joined = outputs.join(official_l2a(locations), ["stamp", "tile"], "left")
-    safe = F.concat(
-        F.lit("s3:"), F.replace(F.substring_index(F.col("l2a_body"), ".COG", 1), F.lit("-cog-01"), F.lit(""))
-    )
-    ql = F.concat(safe, F.lit("/"), F.replace(uri.last_segment(safe), F.lit(".SAFE"), F.lit("")), F.lit("-ql.jpg"))
-    return joined.select("job_id", safe.alias("l2a_uri"), ql.alias("quicklook_path"))
+    body = F.col("l2a_body")
+    return joined.select("job_id", _safe_uri(body).alias("l2a_uri"), quicklook_path(body).alias("quicklook_path"))
 
 
 def job_detail(executions: DataFrame, locations: DataFrame, logs: DataFrame) -> DataFrame:
