@@ -62,6 +62,27 @@ def rebuild_time_overviews(datasets: DataFrame, spatial: DataFrame) -> DataFrame
     return rows.groupBy("product_ref", "period_type", "start_time").agg(F.sum("n").alias("dataset_count"))
 
 
+def rebuild_counts(datasets: DataFrame, spatial: DataFrame) -> DataFrame:
+    """Datasets per type in all, by year, by month and by region, from one count per month and region."""
+    typed = datasets.where(F.col("dataset_type_ref").isNotNull()).select("id", F.col("dataset_type_ref").alias("product_ref"))
+    placed = typed.join(spatial.where(F.col("center_time").isNotNull()).select("id", "center_time", "region_code"), "id")
+    month = F.date_trunc("month", "center_time").cast("timestamp_ntz").alias("month")
+    cells = placed.groupBy("product_ref", month, "region_code").agg(F.count(F.lit(1)).alias("n"))
+    no_region, no_time = F.lit(None).cast("string"), F.lit(None).cast("timestamp_ntz")
+    kinds = {
+        "all": (no_region, no_time),
+        "year": (no_region, F.date_trunc("year", "month").cast("timestamp_ntz")),
+        "month": (no_region, F.col("month")),
+        "region": (F.col("region_code"), no_time),
+    }
+    groups = F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), region.alias("region_code"), start.alias("start_time"))
+        for kind, (region, start) in kinds.items()
+    ]))
+    rows = cells.select("product_ref", "n", groups.alias("g")).select("product_ref", "g.*", "n")
+    return rows.groupBy("product_ref", "kind", "region_code", "start_time").agg(F.sum("n").alias("dataset_count"))
+
+
 def purge_impact(datasets: DataFrame, lineage: DataFrame, purged: DataFrame) -> DataFrame:
     """Datasets that would lose an ancestor if ``purged`` (column ``id``) went, with the fewest steps to one.
 

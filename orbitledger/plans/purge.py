@@ -9,8 +9,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orbitledger import schemas
 from orbitledger.operators import purge as pg
+from orbitledger.operators import rebuild
+from orbitledger.operators.ordering import with_fresh_ids
 from orbitledger.plans.common import Tables
 from orbitledger.sources.tables import write_snapshot
 
@@ -37,16 +41,21 @@ def _catalog(t: Tables) -> dict[str, DataFrame]:
     }
 
 
+def _survivors(t: Tables, day: dt.date) -> dict[str, DataFrame]:
+    """What is left of every catalog table without the datasets added on or after ``day``."""
+    c = _catalog(t)
+    # The purged ids are read by several anti joins: write them once instead of rescanning.
+    purged = write_snapshot(pg.purged_since(c["datasets"], day).select("id", "dataset_type_ref"), "purged_datasets")
+    return pg.purge_since(c["datasets"], c["scene_locations"], c["dataset_lineage"], c["dataset_spatial"],
+                          c["product_summaries"], day, purged)
+
+
 def run_purge_since(
     spark: SparkSession, tables_dir: str, day: dt.date = PURGE_DAY, state_dir: str | None = None
 ) -> dict[str, DataFrame]:
     """Purge datasets added on or after ``day``; returns the surviving tables as published."""
     t = Tables(spark, tables_dir, state_dir)
-    c = _catalog(t)
-    # The purged ids are read by several anti joins: write them once instead of rescanning.
-    purged = write_snapshot(pg.purged_since(c["datasets"], day).select("id", "dataset_type_ref"), "purged_datasets")
-    out = pg.purge_since(c["datasets"], c["scene_locations"], c["dataset_lineage"], c["dataset_spatial"],
-                         c["product_summaries"], day, purged)
+    out = _survivors(t, day)
     t.publish(f"purge since {day}", out)
     return {name: t.read(name) for name in out}
 
@@ -89,6 +98,25 @@ def purge_since_counts(
     return pg.purge_counts(before, after, reset)
 
 
+def purge_and_rebuild(spark: SparkSession, tables_dir: str, day: dt.date = PURGE_DAY, state_dir: str | None = None) -> DataFrame:
+    """Purge everything added since a day and rebuild the browser's summaries and counts from the rest.
+
+    All tables become current together: after a stop, readers still see the old ones and the job
+    can run again. Summaries of types that lost datasets have no footprint. Returns the new counts.
+    """
+    t = Tables(spark, tables_dir, state_dir)
+    out = _survivors(t, day)
+    footprints = out["product_summaries"].groupBy(F.col("id").cast("int").alias("id")).agg(F.max("footprint").alias("footprint"))
+    summaries = rebuild.rebuild_product_summaries(t.dataset_types, out["datasets"], out["dataset_spatial"], out["dataset_lineage"])
+    summaries = summaries.join(footprints, "id", "left")
+    counts = rebuild.rebuild_counts(out["datasets"], out["dataset_spatial"])
+    order = [F.col(c).asc() for c in ("product_ref", "kind", "start_time", "region_code")]
+    out["product_summaries"] = summaries.select(*[F.col(f.name).cast(f.dataType) for f in schemas.PRODUCT_SUMMARIES])
+    out["product_counts"] = with_fresh_ids(counts, "count_id", 0, order).select(*schemas.PRODUCT_COUNTS.names)
+    t.publish(f"purge since {day} and rebuild", out)
+    return t.product_counts.select("product_ref", "kind", "region_code", "start_time", "dataset_count")
+
+
 def _purged_ids_sql(day: dt.date) -> str:
     return f"SELECT id FROM datasets WHERE CAST(added AS DATE) >= DATE '{day.isoformat()}'"
 
@@ -124,6 +152,27 @@ PURGE_SINCE_LINEAGE_SQL = _SINCE["dataset_lineage"]
 PURGE_SINCE_SPATIAL_SQL = _SINCE["dataset_spatial"]
 PURGE_SINCE_SUMMARIES_SQL = _SINCE["product_summaries"]
 
+
+def purge_and_rebuild_sql(day: dt.date) -> str:
+    """Reference SQL of the counts over what survives a purge since ``day``."""
+    kinds = {
+        "all": ("CAST(NULL AS VARCHAR)", "CAST(NULL AS TIMESTAMP)"),
+        "year": ("CAST(NULL AS VARCHAR)", "CAST(date_trunc('year', center_time) AS TIMESTAMP)"),
+        "month": ("CAST(NULL AS VARCHAR)", "CAST(date_trunc('month', center_time) AS TIMESTAMP)"),
+        "region": ("region_code", "CAST(NULL AS TIMESTAMP)"),
+    }
+    return f"""
+WITH d AS (SELECT d.dataset_type_ref AS product_ref, s.center_time, s.region_code
+           FROM ({purge_since_sql(day)['datasets']}) d JOIN dataset_spatial s ON s.id = d.id
+           WHERE d.dataset_type_ref IS NOT NULL AND s.center_time IS NOT NULL)
+""" + " UNION ALL ".join(
+        f"SELECT product_ref, '{kind}' AS kind, {region} AS region_code, {start} AS start_time, count(*) AS dataset_count FROM d GROUP BY 1, 3, 4"
+        for kind, (region, start) in kinds.items()
+    )
+
+
+PURGE_AND_REBUILD_SQL = purge_and_rebuild_sql(PURGE_DAY)
+
 PURGE_SINCE_COUNTS_SQL = f"""
 SELECT 'datasets' AS table_name, CAST((SELECT count(*) FROM datasets) - (SELECT count(*) FROM ({_SINCE['datasets']})) AS BIGINT) AS removed
 UNION ALL SELECT 'scene_locations', CAST((SELECT count(*) FROM scene_locations) - (SELECT count(*) FROM ({_SINCE['scene_locations']})) AS BIGINT)

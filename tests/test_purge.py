@@ -8,6 +8,10 @@ import pytest
 
 from orbitledger import schemas
 from orbitledger.operators import purge as pg
+from orbitledger.operators import rebuild
+from orbitledger.plans import purge as plan
+from orbitledger.plans.common import Tables
+from tests.helpers import duck, rows_of
 
 DAY = dt.date(2025, 6, 1)
 
@@ -80,3 +84,22 @@ def test_unknown_type_fails(catalog):
     c = catalog
     with pytest.raises(ValueError):
         pg.purge_product(c["types"], c["datasets"], c["locations"], c["lineage"], c["spatial"], c["summaries"], "nope")
+
+
+@pytest.mark.parametrize("day", [dt.date(2025, 6, 1), dt.date(2030, 1, 1)])
+def test_purge_and_rebuild_switches_all_tables_and_repeats_without_change(spark, small_dir, tmp_path, day):
+    state = str(tmp_path / "state")
+    counts = rows_of(plan.purge_and_rebuild(spark, small_dir, day, state).collect())
+    assert counts == rows_of(duck(small_dir).execute(plan.purge_and_rebuild_sql(day)).fetchall())
+    t = Tables(spark, small_dir, state)
+    assert len(t.jobs) == 1
+    kept = duck(small_dir).execute(plan.purge_since_sql(day)["dataset_lineage"]).fetchall()
+    assert rows_of(t.dataset_lineage.collect()) == rows_of(kept)
+    rebuilt = rebuild.rebuild_product_summaries(t.dataset_types, t.datasets, t.dataset_spatial, t.dataset_lineage)
+    summaries = rows_of(t.product_summaries.drop("footprint").collect())
+    assert summaries == rows_of(rebuilt.select(*t.product_summaries.drop("footprint").columns).collect())
+    footprints = {r.id: r.footprint for r in t.product_summaries.collect()}
+    expected = {r.id: r.footprint for r in plan.purge_since_summaries(spark, small_dir, day).collect()}
+    assert footprints == {n: expected.get(n) for n in footprints}
+    assert rows_of(plan.purge_and_rebuild(spark, small_dir, day, state).collect()) == counts
+    assert rows_of(Tables(spark, small_dir, state).product_summaries.drop("footprint").collect()) == summaries
