@@ -173,7 +173,8 @@ def _settle(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> It
                 if best is not None:
                     yield best.assign(reason=ledger.NOT_RUNNING)
                 best = first
-        yield frame.assign(reason=frame["reason"].fillna(ledger.NOT_RUNNING))
+        if len(frame):
+            yield frame.assign(reason=frame["reason"].fillna(ledger.NOT_RUNNING))
     if best is not None:
         yield best.assign(replaced=status)
         state.update((int(best["seq"].iloc[0]), best["status"].iloc[0]))
