@@ -180,15 +180,19 @@ def requeue_failed(executions: DataFrame, candidates: DataFrame, worker_id: str,
     return joined.select(*[updates.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS])
 
 
+def retry_text(old_worker: Column, new_worker: Column, attempt: Column) -> Column:
+    """The log text of a retry."""
+    return F.concat(
+        F.lit("Retrying job. Old worker ID: "), F.coalesce(old_worker, F.lit("")),
+        F.lit(", new worker ID: "), new_worker, F.lit(", attempt: "), attempt.cast("string"),
+    )
+
+
 def requeue_log_lines(executions: DataFrame, candidates: DataFrame, worker_id: str, now: dt.datetime) -> DataFrame:
     """The retry line written for each requeued job: old worker, new worker, new attempt."""
     c = candidates.select(F.col("job_id")).distinct()
     jobs = executions.select(F.col("id").alias("job_id"), "worker_id", "attempts").join(c, "job_id")
-    attempt = (F.coalesce(F.col("attempts"), F.lit(0)) + 1).cast("string")
-    message = F.concat(
-        F.lit("Retrying job. Old worker ID: "), F.coalesce(F.col("worker_id"), F.lit("")),
-        F.lit(", new worker ID: "), F.lit(worker_id), F.lit(", attempt: "), attempt,
-    )
+    message = retry_text(F.col("worker_id"), F.lit(worker_id), F.coalesce(F.col("attempts"), F.lit(0)) + 1)
     return jobs.select("job_id", _ts(now).alias("ts"), message.alias("message"))
 
 
