@@ -23,7 +23,7 @@ import sys
 from collections.abc import Callable
 
 PLAN_MODULES = (
-    "audits", "catalog", "tiles", "worksets", "ledger", "workers", "reports", "mining", "history", "clouds", "purge", "rebuild", "streams",
+    "audits", "catalog", "tiles", "worksets", "ledger", "runs", "workers", "reports", "mining", "history", "clouds", "purge", "rebuild", "streams",
 )
 
 
