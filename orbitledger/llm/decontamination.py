@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, repeat
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitledger.llm.batches import text_parts
+from orbitledger.sources.tables import write_snapshot
 
 WINDOW_WORDS = 10
 HITS_AT_ONCE = 1 << 21
@@ -146,17 +148,31 @@ def benchmark_blocks(benchmark: DataFrame, window: int = WINDOW_WORDS, block_byt
         yield BenchmarkIndex.build([(r.item_id, bytes(r.text)) for r in part.collect()], window)
 
 
-def benchmark_matches(text: Column, benchmark: DataFrame, window: int = WINDOW_WORDS) -> Column:
-    """``n_words`` and ``matches`` of a text: its longest verbatim matches with benchmark items.
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """Every row of ``docs`` as ``document``, with ``n_words`` and ``matches``: its longest verbatim matches with benchmark items.
 
     A match has at least ``window`` words, or all words of a shorter item. Each names the
     item, its first word in the item and in the text (from 0) and its number of words. A null
     text has no words; items without words match nothing. Without any items, no text has matches.
+
+    One block of the benchmark is in memory at a time. Of all but the last one, the documents
+    with matches are stored by row number and joined at the end.
     """
-    columns = [_search_column(text, index) for index in benchmark_blocks(benchmark, window)]
-    if len(columns) == 1:
-        return columns[0]
-    return F.struct(columns[0]["n_words"].alias("n_words"), F.concat(*[c["matches"] for c in columns]).alias("matches"))
+    rows = docs.select(F.struct("*").alias("document"))
+    blocks, earlier = benchmark_blocks(benchmark, window), []
+    index = next(blocks)
+    for following in blocks:
+        if not earlier:
+            rows = write_snapshot(rows.withColumn("row", F.monotonically_increasing_id()), "numbered_documents")
+        found = rows.select("row", _search_column(F.col("document.text"), index)["matches"].alias("matches"))
+        earlier.append(write_snapshot(found.where(F.size("matches") > 0), "block_matches"))
+        index = following
+    found = rows.withColumn("found", _search_column(F.col("document.text"), index))
+    if not earlier:
+        return found.select("document", "found.n_words", "found.matches")
+    known = reduce(DataFrame.unionAll, earlier).groupBy("row").agg(F.flatten(F.collect_list("matches")).alias("known"))
+    matches = F.concat("found.matches", F.coalesce("known", F.filter("found.matches", lambda m: F.lit(False))))
+    return found.join(known, "row", "left").select("document", "found.n_words", matches.alias("matches"))
 
 
 def _search_column(text: Column, index: BenchmarkIndex) -> Column:
@@ -184,13 +200,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
     Repeated rows are searched each, repeated items count once, and an empty table gives no rows.
     """
-    found = docs.select("doc_id", benchmark_matches(F.col("text"), benchmark, window).alias("found"))
-    return found.select(
-        "doc_id",
-        "found.n_words",
-        matched_words(F.col("found.matches")).alias("n_hit"),
-        F.array_compact(F.array_distinct(F.col("found.matches.item_id"))).alias("item_ids"),
-        "found.matches",
+    return benchmark_matches(docs, benchmark, window).select(
+        "document.doc_id",
+        "n_words",
+        matched_words(F.col("matches")).alias("n_hit"),
+        F.array_compact(F.array_distinct(F.col("matches.item_id"))).alias("item_ids"),
+        "matches",
     )
 
 
@@ -199,4 +214,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
     Null and empty texts stay, and so do repeated rows; an empty table gives no rows.
     """
-    return docs.where(F.size(benchmark_matches(F.col("text"), benchmark, window)["matches"]) == 0)
+    return benchmark_matches(docs, benchmark, window).where(F.size("matches") == 0).select("document.*")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import random
 import re
 import tracemalloc
+import weakref
 
 from pyspark.sql import functions as F
 
@@ -64,6 +66,24 @@ def test_a_benchmark_in_several_blocks_gives_the_same_words(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "benchmark_blocks", lambda b, w: blocks(b, w, block_bytes=300))
     got = decontamination.find_contamination(documents(spark, docs), benchmark).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_hit, sorted(r.item_ids)) for r in got) == _expected(items, docs)
+    kept = decontamination.drop_contaminated(documents(spark, docs), benchmark).collect()
+    assert sorted(str(r.doc_id) for r in kept) == [i for i, _, hit, _ in _expected(items, docs) if not hit]
+
+
+def test_one_block_of_the_benchmark_is_in_memory_at_a_time(spark, monkeypatch):
+    items, docs = _tables(random.Random(9))
+    benchmark, blocks, alive = spark.createDataFrame(items, "item_id bigint, text string"), decontamination.benchmark_blocks, []
+
+    def watched(table, window):
+        for index in blocks(table, window, block_bytes=300):
+            gc.collect()
+            alive.append(weakref.ref(index))
+            assert sum(r() is not None for r in alive) <= 3  # this one, the one searched last and the one before it
+            yield index
+
+    monkeypatch.setattr(decontamination, "benchmark_blocks", watched)
+    assert decontamination.find_contamination(documents(spark, docs), benchmark).count() == len(docs)
+    assert len(alive) > 3
 
 
 def test_only_clean_documents_stay_with_all_columns(spark):
