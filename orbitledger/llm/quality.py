@@ -80,19 +80,31 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float, steps: int = 50) -> np.ndarray:
-    """Newton's method; the last weight is the constant and is not penalised."""
+def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float, steps: int = 200) -> np.ndarray:
+    """Newton's method; the last weight is the constant and is hardly penalised.
+
+    A step that would make the fit worse is halved until it does not. Whole steps can run away
+    when the classes are nearly separable, and then every text gets the same score.
+    """
     x = np.column_stack([x, np.ones(len(x))])
     penalty = np.full(x.shape[1], ridge)
     penalty[-1] = 1e-6
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return float(np.sum(np.logaddexp(0, z) - y * z) + penalty @ w**2 / 2)
+
     w = np.zeros(x.shape[1])
+    now = loss(w)
     for _ in range(steps):
         p = _logistic(x @ w)
         curvature = (x.T * (p * (1 - p))) @ x + np.diag(penalty)
         step = np.linalg.solve(curvature, x.T @ (y - p) - penalty * w)
-        w += step
+        while (then := loss(w + step)) > now and np.abs(step).max() >= 1e-8:
+            step /= 2
         if np.abs(step).max() < 1e-8:
             break
+        w, now = w + step, then
     return w
 
 
