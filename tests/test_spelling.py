@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
+from orbitledger.operators import spelling
 from orbitledger.operators.spelling import misspelt_scene_names
 
 LOCATIONS = "id bigint, dataset_ref string, uri_scheme string, uri_body string, added timestamp_ntz"
@@ -34,3 +37,23 @@ def test_pairs_equal_comparing_all(spark):
     got = sorted(map(tuple, misspelt_scene_names(table, wanted).collect()))
     first = {name: n for n, name in enumerate(sorted(names))}
     assert got == sorted((a, n, _edits(a, n), first[n]) for a in asked for n in names if _edits(a, n) <= 2)
+
+
+def test_names_of_usual_length_need_few_keys_and_miss_nothing(spark):
+    draw = random.Random(8)
+    names = ["".join(draw.choices("0123456789ABT_", k=size)) for size in (15, 16, 17, 24, 55, 56, 57, 60, 60, 60, 63, 64, 65)]
+    asked = set()
+    for name in names * 25:  # made-up typing errors anywhere in the name
+        text = list(name)
+        for _ in range(2):
+            at = draw.randint(0, len(text))
+            text[at : at + draw.randint(0, 1)] = draw.choice(["", "7", "x"])
+        asked.add("".join(text))
+    table = spark.createDataFrame([(n, "d", "s3", f"//bucket/{name}.stac.json", None) for n, name in enumerate(names)], LOCATIONS)
+    wanted = spark.createDataFrame([(a,) for a in asked], "name string")
+    got = sorted(map(tuple, misspelt_scene_names(table, wanted).collect()))
+    assert got == sorted((a, name, _edits(a, name), n) for a in asked for n, name in enumerate(names) if _edits(a, name) <= 2)
+
+    usual = spark.createDataFrame([("S2A_MSIL1C_20990101T000000_N0511_R001_T00AAA_20990101T000000",)], "name string")
+    keys = usual.select(F.size(spelling._fixed_keys(F.col("name"))), F.size(spelling._possible_keys(F.col("name")))).first()
+    assert tuple(keys) == (6, 12)
