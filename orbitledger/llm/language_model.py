@@ -10,6 +10,9 @@ different word pairs as words. A shard sends each of its distinct words and pair
 64-bit hash with the number of occurrences, to the group that adds up that range of hashes;
 the totals come back in the same order. A frequent word therefore costs one entry per shard,
 no group depends on one key, and no table of the model has to fit on one machine.
+
+A shard is one row of some megabytes. Its long arrays are stored as compressed bytes, which only
+the task at work on that shard unpacks, so Spark's readers, writers and batches stay small.
 """
 
 from __future__ import annotations
@@ -32,13 +35,14 @@ KEYS_PER_GROUP = 1_000_000
 SHARD_TOKENS = 500_000  # a shard is closed once it has so many
 BUCKETS = 48  # contexts are grouped by the number of binary digits of their count
 BINS_PER_OCTAVE = 2
+SHARDS_PER_FILE = 16  # a file's rows may be in memory together, while it is written or read
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 
 
-def _stored(df: DataFrame, kind: str) -> DataFrame:
-    """Write number arrays compactly to the shared folder and read them back."""
+def _stored(df: DataFrame, kind: str, rows_per_file: int = 0) -> DataFrame:
+    """Write number arrays compactly to the shared folder and read them back; 0: files of any length."""
     location = fresh_location(df.sparkSession, kind)
-    df.write.option("compression", "zstd").parquet(location)
+    df.write.option("compression", "zstd").option("maxRecordsPerFile", rows_per_file).parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
@@ -57,19 +61,23 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # The last bit tells words (0) from pairs (1).
             hashes = np.array([xxhash.xxh64_intdigest(w) for w in numbers], dtype=np.uint64) & ~np.uint64(1)
             ids, held_out = (_one(pa.concat_arrays([batch.column(c).slice(start, len(sizes))])) for c in ("doc_id", "held_out"))
-            numbered = (np.array(sizes, dtype=np.int32), *_halves(np.asarray(tokens)), hashes.view(np.int64))
-            columns = [pa.array([uuid.uuid4().hex]), ids, held_out, *(_one(pa.array(v)) for v in numbered)]
-            yield pa.RecordBatch.from_arrays(columns, names=["shard", "doc_ids", "held_out", "sizes", "low", "high", "words"])
+            columns = [pa.array([uuid.uuid4().hex]), ids, held_out, _one(pa.array(sizes, pa.int32()))]
+            columns += [pa.array([v]) for v in (_packed(np.asarray(tokens)), hashes.tobytes())]
+            yield pa.RecordBatch.from_arrays(columns, names=["shard", "doc_ids", "held_out", "sizes", "tokens", "words"])
             start += len(sizes)
 
 
-def _halves(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The low and high 16 bits; the high ones are nearly all 0, so they compress to nothing."""
-    return (numbers & 0xFFFF).astype(np.uint16).view(np.int16), (numbers >> 16).astype(np.int16)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed bytes of whole numbers: all lowest bytes first, as the high ones are nearly all 0."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _joined(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    return low.view(np.uint16).astype(np.int64) | high.astype(np.int64) << 16
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    data = packed.as_buffer()
+    n = int.from_bytes(data[:8].to_pybytes(), "little")
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=8 * n, codec="zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<i8").reshape(n)
 
 
 def _one(values: pa.Array) -> pa.Array:
@@ -84,8 +92,8 @@ class _Shard:
         def values(name: str) -> np.ndarray:
             return row.column(name)[n].values.to_numpy(zero_copy_only=False)
 
-        self.sizes, self.tokens = values("sizes").astype(np.int64), _joined(values("low"), values("high"))
-        self.words = values("words").view(np.uint64)
+        self.sizes, self.tokens = values("sizes").astype(np.int64), _unpacked(row.column("tokens")[n])
+        self.words = np.frombuffer(row.column("words")[n].as_buffer(), dtype=np.uint64)
         self.learned = ~np.repeat(values("held_out").astype(bool), self.sizes)
         # The word before the first one is the end of a text, which is also the last token of the one before.
         self.context = np.concatenate([[0], self.tokens[:-1]]).astype(np.int64)
@@ -135,46 +143,39 @@ def _with_totals(shards: DataFrame, groups: int) -> tuple[DataFrame, int]:
         bounds = np.cumsum([0, *(len(v) for v in table["low"])]).astype(np.int32)
         known = np.zeros(table.num_rows, dtype=np.int64)
         known[0] = np.count_nonzero(totals[distinct & 1 == 0])
-        back = totals[place]
-        halves = ((back & 0xFFFF).astype(np.uint16).view(np.int16), back >> 16)  # most totals are small
-        columns = [table["shard"], table["group"], pa.array(known), *(pa.ListArray.from_arrays(bounds, pa.array(h)) for h in halves)]
-        return pa.table(columns, names=["shard", "group", "known_words", "low", "high"])
+        back = pa.array([_packed(v) for v in np.split(totals[place], bounds[1:-1])])
+        return pa.table([table["shard"], table["group"], pa.array(known), back], names=["shard", "group", "known_words", "totals"])
 
     def attach(shard: pa.Table, parts: pa.Table) -> pa.Table:
         own = _Shard(shard.combine_chunks(), 0)
         group = _groups(own.keys(), groups)
         parts = parts.sort_by("group").combine_chunks()
         totals = np.empty(len(group), dtype=np.int64)
-        low, high = (np.concatenate([v.values.to_numpy() for v in parts[c]]) for c in ("low", "high"))
-        totals[np.argsort(group, kind="stable")] = _joined(low, high)
-        columns = [*(shard[c].combine_chunks() for c in ("doc_ids", "held_out", "sizes", "low", "high"))]
-        columns += [_one(pa.array(totals[: len(own.words)])), _one(pa.array(totals[len(own.words) :][own.pair_of]))]
-        return pa.table(columns, names=["doc_ids", "held_out", "sizes", "low", "high", "word_totals", "pair_totals"])
+        totals[np.argsort(group, kind="stable")] = np.concatenate([_unpacked(v) for v in parts["totals"]])
+        columns = [*(shard[c].combine_chunks() for c in ("doc_ids", "held_out", "sizes", "tokens"))]
+        columns += [pa.array([_packed(v)]) for v in (totals[: len(own.words)], totals[len(own.words) :][own.pair_of])]
+        return pa.table(columns, names=["doc_ids", "held_out", "sizes", "tokens", "word_totals", "pair_totals"])
 
     kinds = dict(shards.dtypes)
     sent = shards.mapInArrow(send, "group bigint, shard string, low array<int>, high array<smallint>, seen array<int>")
-    summed = sent.groupBy("group").applyInArrow(
-        add_up, "shard string, group bigint, known_words bigint, low array<smallint>, high array<bigint>"
-    )
+    summed = sent.groupBy("group").applyInArrow(add_up, "shard string, group bigint, known_words bigint, totals binary")
     summed = _stored(summed, "ngram_totals")
     result = (
-        f"doc_ids {kinds['doc_ids']}, held_out array<boolean>, sizes array<int>, low array<smallint>, high array<smallint>, "
-        "word_totals array<bigint>, pair_totals array<bigint>"
+        f"doc_ids {kinds['doc_ids']}, held_out array<boolean>, sizes array<int>, tokens binary, "
+        "word_totals binary, pair_totals binary"
     )
     joined = shards.groupBy("shard").cogroup(summed.drop("known_words").groupBy("shard")).applyInArrow(attach, result)
-    return _stored(joined, "counted_shards"), summed.agg(F.sum("known_words")).first()[0] or 0
+    return _stored(joined, "counted_shards", SHARDS_PER_FILE), summed.agg(F.sum("known_words")).first()[0] or 0
 
 
 class _Counted:
     """Per token of a counted shard: totals of the pair, the context and the word."""
 
     def __init__(self, batch: pa.RecordBatch, n: int):
-        def values(name: str) -> np.ndarray:
-            return batch.column(name)[n].values.to_numpy(zero_copy_only=False)
-
-        self.ids, self.held_out = batch.column("doc_ids")[n].values, batch.column("held_out")[n].values
-        self.sizes, tokens, words = values("sizes").astype(np.int64), _joined(values("low"), values("high")), values("word_totals")
-        self.pair, self.word = values("pair_totals"), words[tokens]
+        self.ids, self.held_out, sizes = (batch.column(c)[n].values for c in ("doc_ids", "held_out", "sizes"))
+        self.sizes = sizes.to_numpy().astype(np.int64)
+        tokens, words, self.pair = (_unpacked(batch.column(c)[n]) for c in ("tokens", "word_totals", "pair_totals"))
+        self.word = words[tokens]
         self.context = words[np.concatenate([[0], tokens[:-1]])]
 
 
@@ -232,11 +233,10 @@ def score_texts(docs: DataFrame, held_out_folds: int = 10) -> DataFrame:
     held_out = F.coalesce(fold_of(F.col("doc_id"), held_out_folds) == 0, F.lit(False)).alias("held_out")
     kind = dict(docs.dtypes)["doc_id"]
     texts = docs.select("doc_id", held_out, F.col("text").cast("binary").alias("text"))
-    numbers = "sizes array<int>, low array<smallint>, high array<smallint>, words array<bigint>"
-    schema = f"shard string, doc_ids array<{kind}>, held_out array<boolean>, {numbers}"
-    shards = _stored(texts.mapInArrow(_shards, schema), "numbered_texts")
+    schema = f"shard string, doc_ids array<{kind}>, held_out array<boolean>, sizes array<int>, tokens binary, words binary"
+    shards = _stored(texts.mapInArrow(_shards, schema), "numbered_texts", SHARDS_PER_FILE)
     learned = F.zip_with("sizes", "held_out", lambda n, h: F.when(h, 0).otherwise(n))
-    sums = shards.select(F.size("low").alias("n"), F.aggregate(learned, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("l"))
+    sums = shards.select(*(F.aggregate(v, F.lit(0).cast("bigint"), lambda a, b: a + b).alias(c) for c, v in (("n", "sizes"), ("l", learned))))
     everything, tokens = (x or 0 for x in sums.agg(F.sum("n"), F.sum("l")).first())
     counted, words = _with_totals(shards, groups=1 + everything // KEYS_PER_GROUP)
     weights = _learn_weights(counted, tokens, words)

@@ -7,7 +7,10 @@ import random
 from collections import Counter
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from orbitledger.llm import language_model
 from tests.llm.helpers import ODD_ROWS, WORDS, documents
@@ -50,3 +53,20 @@ def test_equal_texts_score_equally_and_foreseeable_ones_highly(spark):
 
 def test_no_documents(spark):
     assert language_model.score_texts(documents(spark, ODD_ROWS).limit(0)).count() == 0
+
+
+def test_few_shards_are_in_memory_together(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 5)
+    stored, store = [], language_model._stored
+    monkeypatch.setattr(language_model, "_stored", lambda *args: stored.append(store(*args)) or stored[-1])
+    rows = [(n, "stone river stone lake hill") for n in range(200)]
+    assert language_model.score_texts(documents(spark, rows).coalesce(1)).count() == 200
+    shards = [df for df in stored if "doc_ids" in df.columns]
+    most = [df.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] for df in shards]
+    assert len(most) == 2 and max(most) <= 16
+    assert all(dict(df.dtypes)["tokens"] == "binary" for df in shards)
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [1, 70_000, 2**40, 3]])
+def test_packed_numbers_come_back(numbers):
+    assert language_model._unpacked(pa.scalar(language_model._packed(np.array(numbers, dtype=np.int64)))).tolist() == numbers
